@@ -1,0 +1,47 @@
+"""Exact positions of rows within groups, without one task per group.
+
+``row_number().over(Window.partitionBy(g).orderBy(o))`` sends every row of a
+group to one task.  When groups are few and large (a class label, a hot
+harbor) that task holds a large share of the data.  ``position_in_group``
+instead range-partitions on (group, order) so every task holds one contiguous
+slice, numbers rows inside each slice, and adds the row counts of the
+preceding slices, taken from a small per-slice count table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
+                      name: str = "position", num_partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row within its group.
+
+    ``order_cols`` must order the rows of a group totally (break every tie), so
+    that the positions do not depend on the input order or partitioning, and
+    group columns must not be null.  The broadcast offset table has at most
+    ``num_partitions + number of groups`` rows, because range partitioning
+    keeps each group contiguous; use it for few, large groups.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    keys = [F.col(g) for g in group_cols] + order
+    sliced = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        # Within a task the id counts rows in iteration (sorted) order.
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("bigint"), 33))
+    )
+    slices = sliced.groupBy("_slice", *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    # One row per (slice, group): a tiny table, so its running sum is cheap.
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = sliced.join(F.broadcast(offsets), on=["_slice", *group_cols], how="inner")
+    return joined.withColumn(
+        name, F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)
+    ).drop("_slice", "_row", "_first", "_offset")
