@@ -40,7 +40,7 @@ def running_sums(df: DataFrame, keys: list[str], order_col: str, weights: dict[s
     names = list(weights)
     tagged = df.withColumn("_blk", _block(order_col, block))
     for n in names:
-        tagged = tagged.withColumn(f"_w_{n}", weights[n].cast("bigint"))
+        tagged = tagged.withColumn(f"_w_{n}", F.coalesce(weights[n].cast("bigint"), F.lit(0)))
     totals = tagged.groupBy(*keys, "_blk").agg(*[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
