@@ -15,20 +15,23 @@ from tidewatch.sources.messages import WEATHER_MEASURES
 HOUR_KEYS = ["hour", "location"]
 
 
-def latest_weather_per_hour(weather: DataFrame) -> DataFrame:
+def latest_weather_per_hour(weather: DataFrame, tie_breakers: list[str] | None = None) -> DataFrame:
     """Newest observation per (hour, location).
 
-    ``weather`` holds decoded observations with ``value`` (the raw message
-    bytes) and the message keys.  Ties on ``ts`` are broken by the greatest
-    value bytes, then the lowest (kafka_partition, kafka_offset), so the pick
-    is deterministic.  Landed copies of one record are identical and tie
-    completely, so they need no removal first.  Spark plans this top-1 as a
-    group limit that runs before the shuffle as well as after it.
+    By default ``weather`` holds decoded observations with ``value`` (the raw
+    message bytes) and the message keys: ties on ``ts`` are broken by the
+    greatest value bytes, then the lowest (kafka_partition, kafka_offset), so
+    the pick is deterministic.  ``tie_breakers`` names other columns to break
+    ties with (descending), for inputs without message keys.  Landed copies of
+    one record are identical and tie completely, so they need no removal
+    first.  Spark plans this top-1 as a group limit that runs before the
+    shuffle as well as after it.
     """
-    order = Window.partitionBy(*HOUR_KEYS).orderBy(
-        F.col("ts").desc(), F.col("value").desc(),
-        F.col("kafka_partition").asc(), F.col("kafka_offset").asc(),
-    )
+    if tie_breakers is None:
+        ties = [F.col("value").desc(), F.col("kafka_partition").asc(), F.col("kafka_offset").asc()]
+    else:
+        ties = [F.col(c).desc_nulls_last() for c in tie_breakers]
+    order = Window.partitionBy(*HOUR_KEYS).orderBy(F.col("ts").desc(), *ties)
     return (
         weather.where(F.col("ts").isNotNull() & F.col("location").isNotNull())
         .withColumn("_pick", F.row_number().over(order))
@@ -36,6 +39,7 @@ def latest_weather_per_hour(weather: DataFrame) -> DataFrame:
         .select("hour", "location", "ts", *WEATHER_MEASURES)
     )
 
+
 # Columns of an enriched ship event, in output order.
 SHIP_WEATHER_COLUMNS = [
     "ts", "location", "event", "track_id", "zone_from", "zone_to",
