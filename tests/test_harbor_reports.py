@@ -34,3 +34,27 @@ def test_matches_reference_sql(spark, data_root, scale, query, sql):
 
 def test_enrichment_keeps_every_ship_row(spark, small):
     assert H.ship_weather(spark, small).count() == H.ships(spark, small).count()
+
+
+def test_batch_report_writes_all_tables(spark, small, tmp_path):
+    out = str(tmp_path / "report")
+    written = H.run_batch_report(spark, small, out)
+    assert set(written) == {"ships", "weather", "hourly_traffic", "occupancy", "ship_weather"}
+    assert_same(spark.read.parquet(written["hourly_traffic"]), H.HOURLY_TRAFFIC_SQL, small)
+    assert_same(spark.read.parquet(written["occupancy"]), H.HARBOR_OCCUPANCY_SQL, small)
+    assert spark.read.parquet(written["ship_weather"]).count() == spark.read.parquet(written["ships"]).count()
+    # Rerunning overwrites rather than appends.
+    H.run_batch_report(spark, small, out)
+    assert spark.read.parquet(written["ships"]).count() == H.ships(spark, small).count()
+
+
+def test_batch_report_without_weather(spark, small, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    os.symlink(os.path.join(small, "ship_messages.parquet"), landing / "ship_messages.parquet")
+    written = H.run_batch_report(spark, str(landing), str(tmp_path / "report"))
+    assert set(written) == {"ships", "hourly_traffic", "occupancy"}
+
+
+def test_batch_report_without_ships_writes_nothing(spark, tmp_path):
+    assert H.run_batch_report(spark, str(tmp_path), str(tmp_path / "report")) == {}

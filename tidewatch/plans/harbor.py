@@ -13,9 +13,9 @@ from tidewatch.functions.rules import DEFAULT_RULE, SuitabilityRule
 from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
-from tidewatch.session import use_utc
+from tidewatch.session import run_dir, use_utc
 from tidewatch.sources import messages as msg
-from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_table
+from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_table, table_path
 
 
 def decode_ship_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +126,65 @@ def stratified_holdout_split(spark: SparkSession, folder: str, test_share: float
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def run_batch_report(spark: SparkSession, folder: str, out_dir: str, show: bool = False) -> dict:
+    """Write the batch report tables, overwriting earlier outputs.
+
+    Tables: ``ships`` and ``weather`` (decoded records with ``ts``),
+    ``hourly_traffic``, ``occupancy`` and ``ship_weather``.  Decoded records
+    are written first and the reports read them back, so the JSON is parsed
+    once and later stages do not depend on the raw input's lineage.  With no
+    ship input nothing is written; with no weather input ``weather`` and
+    ``ship_weather`` are skipped.
+    """
+    use_utc(spark)
+    written: dict[str, str] = {}
+    if not _exists(spark, table_path(folder, SHIP_MESSAGES)):
+        return written
+
+    def out(name: str) -> str:
+        written[name] = f"{out_dir.rstrip('/')}/{name}"
+        return written[name]
+
+    decode_ship_messages(spark, folder).write.mode("overwrite").parquet(out("ships"))
+    ship_rows = spark.read.parquet(written["ships"]).drop("kafka_partition", "kafka_offset")
+    tr.hourly_traffic(ship_rows).select("hour", "location", "enters", "exits", "events").write.mode(
+        "overwrite").parquet(out("hourly_traffic"))
+    tr.occupancy(ship_rows).select("location", "enter_total", "exit_total", "occupancy").write.mode(
+        "overwrite").parquet(out("occupancy"))
+    if _exists(spark, table_path(folder, WEATHER_MESSAGES)):
+        raw = read_table(spark, folder, WEATHER_MESSAGES)
+        decoded = msg.decode_records(raw, msg.WEATHER_SCHEMA, msg.WEATHER_COLUMNS, extra=["value"])
+        msg.distinct_messages(decoded).drop("value").write.mode("overwrite").parquet(out("weather"))
+        hourly = wx.latest_weather_per_hour(decoded)
+        wx.enrich_ships(ship_rows, hourly).write.mode("overwrite").parquet(out("ship_weather"))
+    if show:
+        for name in ("hourly_traffic", "occupancy", "ship_weather"):
+            if name in written:
+                spark.read.parquet(written[name]).orderBy(*_display_order(name)).show(truncate=False)
+    return written
+
+
+def _display_order(name: str) -> list:
+    # Sorting is for display only; written tables are not sorted.
+    return {
+        "hourly_traffic": [F.col("hour").asc_nulls_last(), F.col("location").asc_nulls_last()],
+        "occupancy": [F.col("location").asc_nulls_last()],
+        "ship_weather": [F.col("ts").asc_nulls_last(), F.col("location").asc_nulls_last()],
+    }[name]
+
+
+def harbor_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch report into a fresh run folder; return its hourly traffic."""
+    written = run_batch_report(spark, folder, run_dir(spark, "batch_report"))
+    return spark.read.parquet(written["hourly_traffic"]).select("hour", "location", "enters", "exits", "events")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _DECODE_SHIPS_SQL = r"""
 WITH raw AS (
