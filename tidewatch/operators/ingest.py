@@ -28,22 +28,28 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_SITES) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def merged_current(payloads: DataFrame) -> DataFrame:
-    """One row per (poll_id, location) with the merged ``current`` map.
+def poll_bodies(payloads: DataFrame) -> DataFrame:
+    """One row per (poll_id, location) with its forecast and marine bodies.
 
-    Polls without a forecast ``current`` are dropped.  Repeated identical
-    rows collapse in the grouping, which combines partially before the
-    shuffle.
+    Repeated identical rows collapse in the grouping, which combines
+    partially before the shuffle.
     """
-    cur = F.from_json(F.col("body"), CURRENT_SCHEMA).getField("current")
-    polls = payloads.select("poll_id", "location", "kind", cur.alias("cur")).groupBy("poll_id", "location").agg(
-        F.first(F.when(F.col("kind") == "forecast", F.col("cur")), ignorenulls=True).alias("fc"),
-        F.first(F.when(F.col("kind") == "marine", F.col("cur")), ignorenulls=True).alias("mr"),
+    return payloads.groupBy("poll_id", "location").agg(
+        F.first(F.when(F.col("kind") == "forecast", F.col("body")), ignorenulls=True).alias("forecast_body"),
+        F.first(F.when(F.col("kind") == "marine", F.col("body")), ignorenulls=True).alias("marine_body"),
     )
+
+
+def merged_current(polls: DataFrame) -> DataFrame:
+    """The merged ``current`` map of each poll; polls without a forecast
+    ``current`` are dropped."""
+    fc = F.from_json(F.col("forecast_body"), CURRENT_SCHEMA).getField("current")
+    mr = F.from_json(F.col("marine_body"), CURRENT_SCHEMA).getField("current")
+    parsed = polls.select("poll_id", "location", fc.alias("fc"), mr.alias("mr"))
     marine = F.col("mr")
     keep = F.map_filter(F.col("fc"), lambda k, v: ~F.map_contains_key(marine, k))
     merged = F.when(marine.isNull(), F.col("fc")).otherwise(F.map_concat(keep, marine))
-    return polls.where(F.col("fc").isNotNull()).select("poll_id", "location", merged.alias("current"))
+    return parsed.where(F.col("fc").isNotNull()).select("poll_id", "location", merged.alias("current"))
 
 
 def local_time_to_instant(text: Column, zone: Column) -> Column:
@@ -66,7 +72,12 @@ def local_time_to_instant(text: Column, zone: Column) -> Column:
 
 def normalize_observations(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """One normalized weather observation per poll (see module docs)."""
-    polls = merged_current(payloads)
+    return observations_from_polls(poll_bodies(payloads), sites)
+
+
+def observations_from_polls(bodies: DataFrame, sites: DataFrame) -> DataFrame:
+    """Normalized observations from per-poll forecast and marine bodies."""
+    polls = merged_current(bodies)
     m = F.col("current")
     time = m.getItem("time")
     tz = small_side(sites.select("location", "timezone").dropDuplicates(["location"]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import run_dir, use_utc
+from tidewatch.streaming import ingest as stream_ingest
 from tidewatch.streaming import reports
 
 DRAIN = reports.DRAIN_TRIGGER
@@ -51,3 +52,17 @@ def harbor_streaming_report(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     paths = reports.run_report(spark, folder, run_dir(spark, "stream_report"), DRAIN)
     return reports.merged_traffic(spark, paths)
+
+
+def streaming_weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations appended by the streaming ingest once the feed is consumed."""
+    use_utc(spark)
+    paths = stream_ingest.run_ingest(spark, folder, run_dir(spark, "stream_ingest"), DRAIN)
+    return stream_ingest.observations(spark, paths)
+
+
+def log_then_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-log content written batch by batch before publishing."""
+    use_utc(spark)
+    paths = stream_ingest.run_ingest(spark, folder, run_dir(spark, "log_then_publish"), DRAIN)
+    return stream_ingest.log_lines(spark, paths)
