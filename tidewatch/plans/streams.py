@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import run_dir, use_utc
+from tidewatch.streaming import gate as stream_gate
 from tidewatch.streaming import ingest as stream_ingest
 from tidewatch.streaming import reports
 
@@ -66,3 +67,10 @@ def log_then_publish(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     paths = stream_ingest.run_ingest(spark, folder, run_dir(spark, "log_then_publish"), DRAIN)
     return stream_ingest.log_lines(spark, paths)
+
+
+def streaming_gate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate events of the streaming gate once frames and boxes are consumed."""
+    use_utc(spark)
+    paths = stream_gate.run_gate(spark, folder, run_dir(spark, "stream_gate"), DRAIN)
+    return stream_gate.events(spark, paths)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -55,3 +56,25 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Operators that run Python on executors (grouped pandas functions) call
+    this once.  Where the package is installed on the executors already, the
+    shipped copy is simply unused.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidewatch-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tidewatch"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tidewatch"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
