@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import frames as fr
-from tidewatch.operators import gate
+from tidewatch.operators import gate, tracking, vision
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.operators.zones import calibration_mismatches
 from tidewatch.session import use_utc
@@ -99,6 +99,18 @@ def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
     return gate.ship_records(tracks_to_ship_events(spark, folder))
 
 
+def merge_tile_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """Detector boxes with cross-tile duplicates merged per frame and class."""
+    return vision.merge_tile_detections(read_table(spark, folder, BOAT_DETECTIONS))
+
+
+def track_boats(spark: SparkSession, folder: str) -> DataFrame:
+    """Track ids for confident boat boxes, clip by clip per camera."""
+    boats = filter_detections(read_table(spark, folder, BOAT_DETECTIONS)).withColumn("class_id", F.lit(8))
+    frames = fr.distinct_frames(read_table(spark, folder, CAMERA_FRAMES), ["location", "tick", "reset"])
+    return tracking.track_boats(boats, frames)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 VALID_CAMERA_FRAMES_SQL = """
 SELECT location, tick, ts, reset, width, height
