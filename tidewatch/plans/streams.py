@@ -15,6 +15,7 @@ from tidewatch.session import run_dir, use_utc
 from tidewatch.streaming import gate as stream_gate
 from tidewatch.streaming import ingest as stream_ingest
 from tidewatch.streaming import reports
+from tidewatch.streaming import tracker as stream_tracker
 
 DRAIN = reports.DRAIN_TRIGGER
 
@@ -74,3 +75,10 @@ def streaming_gate_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     paths = stream_gate.run_gate(spark, folder, run_dir(spark, "stream_gate"), DRAIN)
     return stream_gate.events(spark, paths)
+
+
+def streaming_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks of the streaming tracker once frames and boxes are consumed."""
+    use_utc(spark)
+    paths = stream_tracker.run_tracker(spark, folder, run_dir(spark, "stream_tracker"), DRAIN)
+    return stream_tracker.tracks(spark, paths)
