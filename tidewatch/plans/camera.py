@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import frames as fr
-from tidewatch.operators import gate, tracking, vision
+from tidewatch.operators import detection, gate, tracking, vision
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.operators.zones import calibration_mismatches
-from tidewatch.session import use_utc
+from tidewatch.session import shared_dir, use_utc
 from tidewatch.sources.tables import (
     BOAT_DETECTIONS, BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, ZONE_CHECKPOINTS, read_table,
 )
@@ -111,6 +111,50 @@ def track_boats(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.track_boats(boats, frames)
 
 
+def frames_to_events(frames: DataFrame, zones: DataFrame, model_factory, rate: int = 15,
+                     tracker: tracking.TrackerSettings = tracking.TrackerSettings(),
+                     frame_index: DataFrame | None = None) -> DataFrame:
+    """Camera frames with pixels to ship event records.
+
+    Detection runs first, in place, on every frame with a complete buffer:
+    pixels are never shuffled, and landed copies of a frame give identical
+    boxes that the cross-tile merge removes.  Everything after works on
+    frame metadata (``frame_index``: location, tick, ts, reset, width, height,
+    data_len; taken from ``frames`` when not given): at most ``rate`` frames
+    per second are kept and renumbered, confident boats are tracked per
+    clip, foot points are brought to display coordinates and classified, and
+    the gate's events are formatted as wire records.  Frames whose detection
+    failed stay in the sequence as empty frames.  Detecting frames the rate
+    cap later drops costs model time but saves moving pixels across the
+    cluster.
+    """
+    spark = frames.sparkSession
+    use_utc(spark)
+    if frame_index is None:
+        frame_index = frames.withColumn("data_len", F.length("data")).drop("data")
+    index = fr.valid_frames(fr.distinct_frames(
+        frame_index, ["location", "tick", "ts", "reset", "width", "height", "data_len"]))
+    capped = fr.cap_frame_rate(index.select("location", "tick", "ts"), rate)
+    kept = capped.join(
+        index.select("location", F.col("tick").alias("source_tick"), "reset", "width"),
+        on=["location", "source_tick"], how="inner",
+    )
+    found = detection.boxes_only(detection.detect_frames(fr.valid_frames(frames), model_factory))
+    found = found.withColumnRenamed("tick", "source_tick").join(
+        kept.select("location", "source_tick", "tick"), on=["location", "source_tick"], how="inner"
+    ).drop("source_tick")
+    merged = vision.merge_tile_detections(found)
+    boats = filter_detections(merged, classes=(tracker.class_id,)).withColumn("class_id", F.lit(tracker.class_id))
+    shared_dir(spark)
+    # Detection and tracking run once: later stages read the tracks more than
+    # once, so the lineage is cut here with a reliable checkpoint.
+    tracks = tracking.track_boats(boats, kept.select("location", "tick", "reset"), tracker).checkpoint()
+    display = gate.rescale_to_display(gate.foot_points(tracks), kept.select("location", "tick", "width"))
+    segmented = gate.with_segments(gate.classify_tracks(display, zones))
+    events = gate.gate_events(segmented, kept.select("location", "tick", "ts"))
+    return gate.ship_records(events)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 VALID_CAMERA_FRAMES_SQL = """
 SELECT location, tick, ts, reset, width, height
