@@ -58,14 +58,16 @@ def run_starts(df: DataFrame, keys: list[str], tick_col: str = "tick", name: str
     """Add ``name``: the first tick of the maximal run of consecutive integer
     ticks of the same key that contains the row's tick.
 
-    Several rows of one key may share a tick.
+    Several rows of one key may share a tick; they belong to the same run.
+    The rows are shuffled once, by (key, block); the carry table is small.
     """
-    ticks = df.select(*keys, tick_col).distinct().withColumn("_blk", _block(tick_col, block))
+    tagged = df.withColumn("_blk", _block(tick_col, block))
     in_block = Window.partitionBy(*keys, "_blk").orderBy(tick_col)
     prev = F.lag(tick_col).over(in_block)
-    # A start inside the block other than its first row.
-    local = ticks.withColumn(
-        "_start", F.when(prev.isNotNull() & (prev != F.col(tick_col) - 1), F.col(tick_col))
+    # A start inside the block other than at its first tick.  A repeated
+    # tick (prev == tick) continues the run.
+    local = tagged.withColumn(
+        "_start", F.when(prev.isNotNull() & (prev < F.col(tick_col) - 1), F.col(tick_col))
     ).withColumn(
         "_local",
         F.last("_start", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
@@ -86,11 +88,11 @@ def run_starts(df: DataFrame, keys: list[str], tick_col: str = "tick", name: str
     )
     head = F.when(F.col("_continues"), F.lag("_tail").over(by_block)).otherwise(F.col("_first"))
     carry = summary.select(*keys, "_blk", head.alias("_head"))
-    starts = (
+    return (
         local.join(carry, on=[*keys, "_blk"], how="inner")
-        .select(*keys, tick_col, F.coalesce("_local", "_head").alias(name))
+        .withColumn(name, F.coalesce("_local", "_head"))
+        .drop("_blk", "_start", "_local", "_head")
     )
-    return df.join(starts, on=[*keys, tick_col], how="inner")
 
 
 def previous_value(df: DataFrame, keys: list[str], tick_col: str, value_col: str,
