@@ -21,7 +21,8 @@ from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_table
 def decode_ship_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ship event rows, one per broker record, with ``ts`` and ``hour``."""
     use_utc(spark)
-    return msg.decode_ship_messages(read_table(spark, folder, SHIP_MESSAGES))
+    decoded = msg.decode_ship_messages(read_table(spark, folder, SHIP_MESSAGES))
+    return decoded.select("kafka_partition", "kafka_offset", *msg.SHIP_COLUMNS, "ts", "hour")
 
 
 def decode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +31,16 @@ def decode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode_weather_messages(read_table(spark, folder, WEATHER_MESSAGES))
 
 
-def ships(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded ship events without the message keys."""
-    return decode_ship_messages(spark, folder).drop("kafka_partition", "kafka_offset")
+def ships(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded ship events (``columns`` of them, default all) with ``hour``,
+    one per broker record, without the message keys."""
+    use_utc(spark)
+    decoded = msg.decode_ship_messages(read_table(spark, folder, SHIP_MESSAGES), columns)
+    return decoded.drop("kafka_partition", "kafka_offset")
+
+
+# Ship fields the traffic counts need.
+TRAFFIC_FIELDS = ["location", "event"]
 
 
 def hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +53,8 @@ def hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, exits and all events per harbor and UTC hour."""
-    return tr.hourly_traffic(ships(spark, folder)).select("hour", "location", "enters", "exits", "events")
+    return tr.hourly_traffic(ships(spark, folder, TRAFFIC_FIELDS)).select(
+        "hour", "location", "enters", "exits", "events")
 
 
 def harbor_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def harbor_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_departures_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Departures and arrivals per harbor and UTC hour."""
-    return tr.hourly_departures_arrivals(ships(spark, folder)).select(
+    return tr.hourly_departures_arrivals(ships(spark, folder, TRAFFIC_FIELDS)).select(
         "hour", "location", "departures", "arrivals"
     )
 
@@ -71,7 +80,7 @@ def ship_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_traffic_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """How many boats entered and left each harbor each hour, and in what weather."""
-    traffic = tr.hourly_traffic(ships(spark, folder))
+    traffic = tr.hourly_traffic(ships(spark, folder, TRAFFIC_FIELDS))
     return wx.traffic_with_weather(traffic, hourly_weather(spark, folder))
 
 
@@ -92,7 +101,7 @@ def suitability_features(spark: SparkSession, folder: str) -> DataFrame:
 def weather_hours_with_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather hour with its rule label, departures and arrivals."""
     labeled = rule_labels(spark, folder)
-    traffic = tr.hourly_departures_arrivals(ships(spark, folder))
+    traffic = tr.hourly_departures_arrivals(ships(spark, folder, TRAFFIC_FIELDS))
     return suit.hours_with_traffic(labeled, traffic).select(
         "hour", "location", "rule_suitable", "departures", "arrivals"
     )
@@ -100,7 +109,8 @@ def weather_hours_with_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_ships_with_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched ship events that keep their ``hour`` for hour filters."""
-    return wx.join_hour_weather(ships(spark, folder), hourly_weather(spark, folder))
+    fields = ["ts", "location", "event", "track_id", "zone_from", "zone_to"]
+    return wx.join_hour_weather(ships(spark, folder, fields), hourly_weather(spark, folder))
 
 
 def departures_in_rule_suitable_hours(spark: SparkSession, folder: str) -> DataFrame:

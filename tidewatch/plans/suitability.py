@@ -86,7 +86,7 @@ def run_suitability_report(spark: SparkSession, folder: str, out_dir: str) -> di
     the paths and the evaluation metrics.
     """
     trained = Trained(spark, folder)
-    traffic = tr.hourly_departures_arrivals(harbor.ships(spark, folder))
+    traffic = tr.hourly_departures_arrivals(harbor.ships(spark, folder, harbor.TRAFFIC_FIELDS))
     hourly = suit.hours_with_traffic(trained.scored, traffic).select(*HOURLY_SUITABILITY_COLUMNS)
     hourly_path = os.path.join(out_dir, "hourly_suitability")
     hourly.write.mode("overwrite").parquet(hourly_path)

@@ -94,31 +94,43 @@ def decode_records(messages: DataFrame, schema: T.StructType, columns: list[str]
     return with_event_time(decoded)
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
+def distinct_messages(df: DataFrame, cluster: list[str] | None = None) -> DataFrame:
     """One row per (kafka_partition, kafka_offset).
 
-    Rows with equal partition and offset are copies of one broker record, so
-    any one of them may stand for the record.  Apply after projecting to the
-    needed columns so the shuffle carries only those.
+    Rows with equal partition and offset are copies of one broker record and
+    decode to identical rows, so a plain ``distinct`` over the projected
+    columns (which include the message keys) keeps one of each: a hash
+    aggregate on the columns, where de-duplicating on the keys alone would
+    need a sort-based ``first`` of every string column.  With ``cluster``,
+    the rows are first hash-partitioned on those columns, so the one shuffle
+    also serves later aggregates and joins on them.
     """
-    return df.dropDuplicates(MESSAGE_KEYS)
+    if cluster:
+        df = df.repartition(*cluster)
+    return df.distinct()
 
 
-def decode_ship_messages(messages: DataFrame) -> DataFrame:
-    """Typed ship event rows with ``ts`` and ``hour``, one per broker record."""
-    decoded = decode_records(messages, SHIP_SCHEMA, SHIP_COLUMNS)
-    return distinct_messages(decoded).select(
+def decode_ship_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed ship event rows with ``ts`` and ``hour``, one per broker record.
+
+    ``columns`` limits the record fields kept (default: all), so that the
+    de-duplicating shuffle carries only what the caller uses.
+    """
+    keep = [c for c in [*SHIP_COLUMNS, "ts"] if columns is None or c in columns]
+    decoded = decode_records(messages, SHIP_SCHEMA, SHIP_COLUMNS).select(
         F.col("kafka_partition").cast("int").alias("kafka_partition"),
         F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
-        *SHIP_COLUMNS, "ts", "hour",
+        *keep, "hour",
     )
+    # Reports group and join ship events by (hour, location).
+    return distinct_messages(decoded, cluster=["hour", "location"])
 
 
 def decode_weather_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Typed weather observation rows with ``ts`` and ``hour``, one per broker record."""
-    decoded = decode_records(messages, WEATHER_SCHEMA, WEATHER_COLUMNS, extra=extra)
-    return distinct_messages(decoded).select(
+    decoded = decode_records(messages, WEATHER_SCHEMA, WEATHER_COLUMNS, extra=extra).select(
         F.col("kafka_partition").cast("int").alias("kafka_partition"),
         F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
         *WEATHER_COLUMNS, *(extra or []), "ts", "hour",
     )
+    return distinct_messages(decoded, cluster=["hour", "location"])
