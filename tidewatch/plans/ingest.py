@@ -45,7 +45,10 @@ def keyed_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 def weather_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each harbor's latest weather record in the landed topic."""
     use_utc(spark)
-    decoded = msg.decode_weather_messages(read_table(spark, folder, WEATHER_MESSAGES), extra=["broker_ts"])
+    # The latest record in log order is the same with or without landed
+    # copies, so the records need no de-duplication.
+    decoded = msg.decode_records(read_table(spark, folder, WEATHER_MESSAGES), msg.WEATHER_SCHEMA,
+                                 msg.WEATHER_COLUMNS, extra=["broker_ts"])
     return ingest.feed_audit(
         decoded, read_table(spark, folder, HARBOR_SITES), ["broker_ts", "kafka_partition", "kafka_offset"]
     )
