@@ -151,3 +151,16 @@ def test_block_split_scans_equal_unsplit(spark, seed):
         return sorted(tuple(r) for r in prev.select("g", "k", "tick", "run_start", "n", "a", "previous").collect())
 
     assert run(3) == run(7) == run(1 << 30)
+
+
+def test_ship_records_are_logged_and_publish_failure_is_reported(spark, medium, tmp_path):
+    import json
+
+    out = camera.run_ship_event_records(spark, medium, str(tmp_path / "ships"))
+    assert not out["published"].ok
+    lines = [json.loads(r.value) for r in spark.read.text(out["log"]).collect()]
+    records = spark.read.parquet(out["records"]).collect()
+    assert len(lines) == len(records) > 0
+    assert list(lines[0]) == ["stream", "location", "timestamp", "event", "track_id", "zone_from", "zone_to",
+                              "enter_total", "exit_total"]
+    assert all(line["stream"] == "ships" and line["timestamp"].endswith("+00:00") for line in lines)

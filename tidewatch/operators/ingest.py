@@ -127,7 +127,7 @@ def _first_non_empty(*cols: Column) -> Column:
 
 
 def route_messages(records: DataFrame, sites: DataFrame, value_columns: list[str],
-                   id_col: str = "poll_id") -> tuple[DataFrame, DataFrame]:
+                   id_col: str | None = "poll_id") -> tuple[DataFrame, DataFrame]:
     """Keyed broker messages for ship and weather records, and the rejects.
 
     A record goes to its harbor's ship or weather topic by ``stream``; the key
@@ -142,8 +142,9 @@ def route_messages(records: DataFrame, sites: DataFrame, value_columns: list[str
         F.col("stream") == "weather", F.col("weather_topic")
     )
     staged = staged.withColumn("topic", topic)
+    ids = [id_col] if id_col else []
     messages = staged.where(F.col("topic").isNotNull()).select(
-        id_col,
+        *ids,
         "topic",
         F.encode(_first_non_empty(F.col("location"), F.col("stream")), "UTF-8").alias("key"),
         F.encode(json_line(value_columns), "UTF-8").alias("value"),
@@ -151,7 +152,7 @@ def route_messages(records: DataFrame, sites: DataFrame, value_columns: list[str
     reason = F.when(~F.col("stream").isin("ships", "weather"), F.lit("unknown stream")).otherwise(
         F.lit("unknown harbor")
     )
-    rejects = staged.where(F.col("topic").isNull()).select(id_col, "stream", "location", reason.alias("reason"))
+    rejects = staged.where(F.col("topic").isNull()).select(*ids, "stream", "location", reason.alias("reason"))
     return messages, rejects
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import frames as fr
 from tidewatch.operators import detection, gate, tracking, vision
+from tidewatch.operators.ingest import json_line, route_messages
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.operators.zones import calibration_mismatches
 from tidewatch.session import shared_dir, use_utc
+from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
 from tidewatch.sources.tables import (
-    BOAT_DETECTIONS, BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, ZONE_CHECKPOINTS, read_table,
+    BOAT_DETECTIONS, BOAT_TRACKS, CAMERA_FRAMES, HARBOR_SITES, HARBOR_ZONES, ZONE_CHECKPOINTS, read_table,
 )
 
 
@@ -99,6 +103,26 @@ def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
     return gate.ship_records(tracks_to_ship_events(spark, folder))
 
 
+def run_ship_event_records(spark: SparkSession, folder: str, out_dir: str, bootstrap: str | None = None,
+                           batch_id: int | str = 0) -> dict:
+    """Write the gate's events as ship records, log them, then publish them.
+
+    Records are written to ``out_dir/ship_records``, appended to the ship
+    event log as JSON lines (nulls kept) and published keyed by location to
+    the harbor's ship topic.  A publish failure is reported, not raised.
+    """
+    records_dir = os.path.join(out_dir, "ship_records")
+    ship_event_records(spark, folder).write.mode("overwrite").parquet(records_dir)
+    records = spark.read.parquet(records_dir)
+    log_dir = os.path.join(out_dir, "ship_log")
+    append_log_lines(records.select(json_line(gate.SHIP_RECORD_COLUMNS).alias("line")), log_dir, batch_id)
+    messages, rejects = route_messages(records, read_table(spark, folder, HARBOR_SITES), gate.SHIP_RECORD_COLUMNS,
+                                       id_col=None)
+    report_rejects(rejects)
+    published = publish(messages, bootstrap)
+    return {"records": records_dir, "log": log_dir, "published": published}
+
+
 def merge_tile_detections(spark: SparkSession, folder: str) -> DataFrame:
     """Detector boxes with cross-tile duplicates merged per frame and class."""
     return vision.merge_tile_detections(read_table(spark, folder, BOAT_DETECTIONS))

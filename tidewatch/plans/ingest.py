@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import ingest
 from tidewatch.session import run_dir, use_utc
 from tidewatch.sources import messages as msg
-from tidewatch.sources.sinks import append_log_lines, publish
+from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
 from tidewatch.sources.tables import HARBOR_SITES, WEATHER_MESSAGES, WEATHER_PAYLOADS, read_table
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,14 @@ def weather_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed broker messages of the normalized observations."""
-    messages, _ = ingest.route_messages(
+    messages, rejects = ingest.route_messages(
         weather_observations(spark, folder), read_table(spark, folder, HARBOR_SITES), msg.WEATHER_COLUMNS
     )
+    report_rejects(rejects)
     return messages
 
 
+
 def weather_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each harbor's latest weather record in the landed topic."""
     use_utc(spark)
@@ -81,9 +83,7 @@ def run_weather_ingest(spark: SparkSession, folder: str, out_dir: str, bootstrap
     append_log_lines(ingest.weather_log_lines(written), log_dir, batch_id)
     sites = read_table(spark, folder, HARBOR_SITES)
     messages, rejects = ingest.route_messages(written, sites, msg.WEATHER_COLUMNS)
-    n_rejects = rejects.count()
-    if n_rejects:
-        log.warning("%d weather record(s) rejected for publishing", n_rejects)
+    n_rejects = report_rejects(rejects)
     published = publish(messages, bootstrap)
     if not published.ok:
         log.warning("weather publish failed: %s", published.error)

@@ -67,6 +67,15 @@ def publish(messages: DataFrame, bootstrap: str | None) -> PublishResult:
         return PublishResult(False, 0, str(exc).splitlines()[0][:500])
 
 
+def report_rejects(rejects: DataFrame, limit: int = 20) -> int:
+    """Log how many records cannot be routed to a topic, with a sample."""
+    count = rejects.count()
+    if count:
+        sample = [r.asDict() for r in rejects.limit(limit).collect()]
+        log.warning("%d record(s) not routed to any topic, e.g. %s", count, sample)
+    return count
+
+
 def append_log_lines(lines: DataFrame, log_dir: str, batch_id: int | str) -> None:
     """Write one batch of ``line`` rows to the event log, idempotently."""
     target = os.path.join(log_dir, f"batch={batch_id}")
