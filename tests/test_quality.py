@@ -37,3 +37,14 @@ def test_reconciliation_adds_up(spark, medium):
         assert r.topic_enters == (t.enters if t else 0) and r.topic_exits == (t.exits if t else 0)
         assert r.enter_gap == r.gate_enters - r.topic_enters
     assert sum(r.topic_enters + r.topic_exits for r in rows) == sum(t.enters + t.exits for t in topic.values())
+
+
+def test_occupancy_by_gate_follows_the_last_event_of_the_hour(spark, medium):
+    from pyspark.sql import functions as F
+
+    events = camera.tracks_to_ship_events(spark, medium).withColumn("hour", utc_hour(F.col("ts"))).collect()
+    last = {}
+    for e in sorted(events, key=lambda e: e.tick):
+        last[(e.hour, e.location)] = e.enter_total - e.exit_total
+    got = {(r.hour, r.location): r.occupancy for r in quality.occupancy_by_gate(spark, medium).collect()}
+    assert got == last

@@ -41,6 +41,26 @@ def gate_traffic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def occupancy_by_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Boats inside each harbor at the end of every UTC hour with gate events.
+
+    Taken from the gate's own running totals (entries minus exits after the
+    hour's last event), which unlike the topic's producer counters do not
+    restart.  The totals are read from the last event tick of the hour.
+    """
+    use_utc(spark)
+    events = camera.tracks_to_ship_events(spark, folder).withColumn("hour", utc_hour(F.col("ts")))
+    last = events.groupBy(*HOUR_KEYS).agg(
+        F.max_by(F.struct("enter_total", "exit_total"), "tick").alias("t"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return last.select(
+        *HOUR_KEYS, "events",
+        F.col("t.enter_total").alias("enter_total"), F.col("t.exit_total").alias("exit_total"),
+        (F.col("t.enter_total") - F.col("t.exit_total")).alias("occupancy"),
+    )
+
+
 def weather_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per harbor, the span of hours with weather and the hours missing in it.
 
