@@ -58,3 +58,52 @@ def test_batch_report_without_weather(spark, small, tmp_path):
 
 def test_batch_report_without_ships_writes_nothing(spark, tmp_path):
     assert H.run_batch_report(spark, str(tmp_path), str(tmp_path / "report")) == {}
+
+
+def test_event_log_reads_back_like_the_topic(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewatch.sources import messages as msg
+
+    # Made-up log lines: a good record, a blank line, a broken line and a bad int.
+    lines = [
+        '{"location": "A", "timestamp": "2026-06-01T10:05:00+00:00", "event": "enter", "track_id": 1}',
+        "",
+        "{bad",
+        '{"location": "A", "timestamp": "junk", "event": "exit", "track_id": 3.0}',
+    ]
+    path = str(tmp_path / "log")
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    rows = msg.read_event_log(spark, path, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS).collect()
+    assert len(rows) == 4
+    good = [r for r in rows if r.event == "enter"][0]
+    assert good.ts is not None and good.hour.minute == 0 and good.track_id == 1
+    bad_int = [r for r in rows if r.event == "exit"][0]
+    assert bad_int.track_id is None and bad_int.ts is None and bad_int.location == "A"
+    assert sum(1 for r in rows if r.location is None) == 2
+
+
+def test_report_ship_events_fall_back_to_ships(spark, small, tmp_path):
+    from tidewatch.plans import suitability
+
+    written = H.run_batch_report(spark, small, str(tmp_path / "r"))
+    assert "wave_height" in suitability.report_ship_events(spark, str(tmp_path / "r")).columns
+    import shutil
+
+    shutil.rmtree(written["ship_weather"])
+    assert "wave_height" not in suitability.report_ship_events(spark, str(tmp_path / "r")).columns
+    with pytest.raises(FileNotFoundError):
+        suitability.report_ship_events(spark, str(tmp_path / "nothing"))
+
+
+def test_envelope_defaults(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from tidewatch.operators.ingest import envelope_defaults
+
+    df = spark.createDataFrame([(None, None), ("ships", "2026-06-01T10:00:00+00:00")], "stream string, timestamp string")
+    now = F.lit(datetime(2026, 6, 1, 12, 0, 0)).cast("timestamp")
+    got = sorted((r.stream, r.timestamp) for r in envelope_defaults(df, "weather", now).collect())
+    assert got == [("ships", "2026-06-01T10:00:00+00:00"), ("weather", "2026-06-01T12:00:00+00:00")]

@@ -110,6 +110,18 @@ def observations_from_polls(bodies: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def envelope_defaults(records: DataFrame, stream: str, now: Column | None = None) -> DataFrame:
+    """Fill what a published record must carry: a missing ``timestamp`` gets
+    the publishing time (``now``, default the query's current time, as
+    ISO-8601 UTC) and a missing ``stream`` the stream's name.  Null counts as
+    missing."""
+    clock = now if now is not None else F.current_timestamp()
+    out = records.withColumn("stream", F.coalesce(F.col("stream"), F.lit(stream)))
+    if "timestamp" in records.columns:
+        out = out.withColumn("timestamp", F.coalesce(F.col("timestamp"), iso_utc(clock)))
+    return out
+
+
 def json_line(columns: list[str]) -> Column:
     """One-line JSON object of ``columns`` in order, nulls written as null,
     non-ASCII text written as UTF-8."""

@@ -48,7 +48,13 @@ def departures_in_hours(enriched: DataFrame, flagged_hours: DataFrame, flag: str
     """
     good = flagged_hours.where(F.col(flag) == 1).select(*HOUR_KEYS)
     exits = enriched.where(F.col("event") == "exit")
-    return exits.join(good, on=HOUR_KEYS, how="left_semi").select(*DEPARTURE_COLUMNS)
+    return select_present(exits.join(good, on=HOUR_KEYS, how="left_semi"), DEPARTURE_COLUMNS)
+
+
+def select_present(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep whichever of ``columns`` the frame has, in that order; ship
+    events read without weather still list their departures."""
+    return df.select(*[c for c in columns if c in df.columns])
 
 
 def suitable_hours_summary(labeled: DataFrame, flag: str = "rule_suitable") -> DataFrame:

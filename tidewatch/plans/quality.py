@@ -1,4 +1,5 @@
-"""Feed quality reports: gate versus topic traffic, and weather feed gaps."""
+"""Feed quality reports: gate versus topic traffic, occupancy from the gate,
+and weather feed gaps."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
 from tidewatch.plans import harbor
 from tidewatch.session import run_dir
+from tidewatch.sources.tables import read_first_present
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +79,12 @@ def departures_in_predicted_suitable_hours(spark: SparkSession, folder: str) ->
     return _departures(spark, folder, Trained(spark, folder).scored)
 
 
+def report_ship_events(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Ship events of an earlier batch report: the enriched table when it was
+    written, else the decoded ships; raises when neither holds data."""
+    return read_first_present(spark, [os.path.join(report_dir, "ship_weather"), os.path.join(report_dir, "ships")])
+
+
 def run_suitability_report(spark: SparkSession, folder: str, out_dir: str) -> dict:
     """Train, score, join traffic and write the report tables and the model.
 

@@ -134,3 +134,14 @@ def decode_weather_messages(messages: DataFrame, extra: list[str] | None = None)
         *WEATHER_COLUMNS, *(extra or []), "ts", "hour",
     )
     return distinct_messages(decoded, cluster=["hour", "location"])
+
+
+def read_event_log(spark, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
+    """Typed records with ``ts`` and ``hour`` from a JSON-lines event log.
+
+    Each line is decoded like a broker value; blank or malformed lines give
+    rows of nulls, as they do on the topic.
+    """
+    lines = spark.read.text(path)
+    rec = parse_record(F.col("value"), schema).alias("rec")
+    return with_event_time(lines.select(rec).select(*[F.col(f"rec.{c}").alias(c) for c in columns]))

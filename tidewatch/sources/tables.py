@@ -29,3 +29,32 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one data file."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return False
+    if fs.isFile(jvm_path):
+        return True
+    files = fs.listFiles(jvm_path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
+def read_first_present(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
+    """Read the first of ``paths`` that holds data; raise if none does.
+
+    Reports prefer a richer table and fall back to a plainer one, such as
+    enriched ship events before bare ship events.
+    """
+    for path in paths:
+        if has_data(spark, path):
+            reader = spark.read.schema(schema) if schema is not None else spark.read
+            return reader.parquet(path)
+    raise FileNotFoundError(f"none of {paths} holds data")
