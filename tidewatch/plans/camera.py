@@ -78,8 +78,15 @@ def zone_calibration_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _segmented(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.with_segments(zone_classification(spark, folder))
+def _segmented(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
+    segmented = gate.with_segments(zone_classification(spark, folder))
+    if materialize:
+        # The gate reads the segmented rows in several scans; a reliable
+        # checkpoint in the shared folder computes them once and cuts the
+        # lineage back to the landed tables.
+        shared_dir(spark)
+        segmented = segmented.checkpoint()
+    return segmented
 
 
 def presence_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +102,7 @@ def zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def tracks_to_ship_events(spark: SparkSession, folder: str) -> DataFrame:
     """Gate entry and exit events with running totals per harbor."""
     use_utc(spark)
-    return gate.gate_events(_segmented(spark, folder), frame_index(spark, folder))
+    return gate.gate_events(_segmented(spark, folder, materialize=True), frame_index(spark, folder))
 
 
 def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
