@@ -13,7 +13,7 @@ from tidewatch.functions.rules import DEFAULT_RULE, SuitabilityRule
 from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
-from tidewatch.session import run_dir, use_utc
+from tidewatch.session import run_dir, size_for_input, use_utc
 from tidewatch.sources import messages as msg
 from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_table, table_path
 
@@ -153,6 +153,7 @@ def run_batch_report(spark: SparkSession, folder: str, out_dir: str, show: bool
     ``ship_weather`` are skipped.
     """
     use_utc(spark)
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
     written: dict[str, str] = {}
     if not _exists(spark, table_path(folder, SHIP_MESSAGES)):
         return written

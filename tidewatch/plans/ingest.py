@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import ingest
-from tidewatch.session import run_dir, use_utc
+from tidewatch.session import run_dir, size_for_input, use_utc
 from tidewatch.sources import messages as msg
 from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
-from tidewatch.sources.tables import HARBOR_SITES, WEATHER_MESSAGES, WEATHER_PAYLOADS, read_table
+from tidewatch.sources.tables import HARBOR_SITES, WEATHER_MESSAGES, WEATHER_PAYLOADS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ def run_weather_ingest(spark: SparkSession, folder: str, out_dir: str, bootstrap
     does not stop the job; the audit covers the records just logged, in poll
     order, and its non-ok harbors are reported.
     """
+    size_for_input(spark, [table_path(folder, WEATHER_PAYLOADS)])
     observations = weather_observations(spark, folder)
     obs_dir = os.path.join(out_dir, "observations")
     observations.write.mode("overwrite").parquet(obs_dir)

@@ -13,8 +13,8 @@ from tidewatch.operators import model as tree
 from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
 from tidewatch.plans import harbor
-from tidewatch.session import run_dir
-from tidewatch.sources.tables import read_first_present
+from tidewatch.session import run_dir, size_for_input
+from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_first_present, table_path
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,7 @@ def run_suitability_report(spark: SparkSession, folder: str, out_dir: str) -> di
     even when empty, overwriting earlier runs) and the saved model; returns
     the paths and the evaluation metrics.
     """
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
     trained = Trained(spark, folder)
     traffic = tr.hourly_departures_arrivals(harbor.ships(spark, folder, harbor.TRAFFIC_FIELDS))
     hourly = suit.hours_with_traffic(trained.scored, traffic).select(*HOURLY_SUITABILITY_COLUMNS)

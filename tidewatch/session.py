@@ -78,3 +78,51 @@ def ship_package(spark: SparkSession) -> None:
     )
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+# Target bytes per input split and per shuffle partition.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Upper bound on the initial shuffle partitions; adaptive execution coalesces
+# partitions that turn out small.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (missing paths count 0)."""
+    total = 0
+    for path in paths:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(jvm_path):
+            total += fs.getContentSummary(jvm_path).getLength()
+    return total
+
+
+def size_for_input(spark: SparkSession, paths: list[str], expansion: float = 1.0) -> dict[str, str]:
+    """Size partitions for the input, setting only what the session leaves unset.
+
+    Input splits and shuffle partitions aim at ``TARGET_PARTITION_BYTES`` so a
+    task's data fits executor memory and spills gracefully otherwise; the
+    initial shuffle partition count follows the input size (times
+    ``expansion`` for shuffles wider than the input), at least Spark's usual
+    200 and at most ``MAX_SHUFFLE_PARTITIONS``.  Adaptive execution stays on,
+    with skew-join splitting and partition coalescing.  Streaming jobs call
+    this before their first checkpoint, which fixes the shuffle partitions.
+    Returns the settings applied.
+    """
+    total = input_bytes(spark, paths)
+    wanted = max(200, min(MAX_SHUFFLE_PARTITIONS, int(total * expansion // TARGET_PARTITION_BYTES) + 1))
+    settings = {
+        "spark.sql.shuffle.partitions": str(wanted),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+    }
+    applied = {k: v for k, v in settings.items() if spark.conf.get(k, None) is None}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    if applied:
+        log.info("sized for %d input bytes: %s", total, applied)
+    return applied

@@ -30,7 +30,8 @@ from tidewatch.functions.time import utc_hour
 from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
 from tidewatch.sources import messages as msg
-from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES
+from tidewatch.session import size_for_input
+from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, table_path
 from tidewatch.streaming import topics
 
 log = logging.getLogger(__name__)
@@ -145,6 +146,7 @@ def run_report(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
     return; weather is archived first so that enrichment can see it.
     """
     trig = trigger or DEFAULT_TRIGGER
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
     paths = ReportPaths(out_dir)
     ships_raw = topics.landed_stream(spark, folder, SHIP_MESSAGES, topics.LANDED_TOPIC_SCHEMA, max_files_per_trigger)
     weather_raw = topics.landed_stream(spark, folder, WEATHER_MESSAGES, topics.LANDED_TOPIC_SCHEMA,
