@@ -73,3 +73,15 @@ def test_restart_picks_up_new_files(spark, small, tmp_path):
                                max_files_per_trigger=1)
     cols = ["hour", "location", "enters", "exits", "events"]
     assert _rows(reports.merged_traffic(spark, paths), cols) == _rows(harbor.hourly_traffic(spark, small), cols)
+
+
+def test_one_failing_query_stops_all(spark, small, tmp_path, monkeypatch):
+    import pytest
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("analysis failed")
+
+    monkeypatch.setattr(reports, "analyze_batch", broken)
+    with pytest.raises(Exception):
+        reports.run_report(spark, small, str(tmp_path / "r"), {"processingTime": "1 second"})
+    assert not any(q.isActive for q in spark.streams.active)
