@@ -49,3 +49,23 @@ def test_reset_starts_new_ids_and_new_tracks_wait_for_confirmation(spark):
     assert by[(3, 500.0)] is None and by[(4, 500.0)] == 2
     # Tick 6 starts a new clip: ids restart and its first frame confirms at once.
     assert by[(6, 300.0)] == 1 and by[(8, 300.0)] == 1
+
+
+def test_ids_continue_across_a_quiet_gap_in_one_clip(spark):
+    boxes = [("A", t, 100.0, 200.0, 140.0, 230.0, 0.9, 8) for t in range(1, 6)]
+    boxes += [("A", t, 500.0, 200.0, 540.0, 230.0, 0.9, 8) for t in range(40, 46)]
+    dets = spark.createDataFrame(boxes, "location string, tick long, x1 double, y1 double, x2 double, y2 double, "
+                                        "score double, class_id int")
+    out = track_boats(dets, _frames(spark, range(1, 60))).collect()
+    by = {r.tick: r.track_id for r in out}
+    assert by[1] == 1 and by[5] == 1
+    # The second boat appears after every track expired: a new burst, same clip.
+    assert by[40] is None and by[41] == 2 and by[45] == 2
+
+
+def test_batch_tracking_equals_the_streaming_tracker(spark, small):
+    from tidewatch.plans import camera, streams
+
+    batch = sorted((tuple(r) for r in camera.track_boats(spark, small).collect()), key=repr)
+    streamed = sorted((tuple(r) for r in streams.streaming_tracker(spark, small).collect()), key=repr)
+    assert batch == streamed
