@@ -122,14 +122,24 @@ def start_console(decoded: DataFrame, label: str, trigger: dict) -> StreamingQue
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for the queries; when one ends with an error, stop all and raise."""
+    """Wait for the queries; when one ends with an error, stop all and raise.
+
+    Only these queries count: terminations of other queries in the session
+    (earlier runs, other jobs) neither end the wait nor raise here.
+    """
+    spark.streams.resetTerminated()
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            failed = [q for q in queries if q.exception() is not None]
+        while True:
+            failed = [q for q in queries if not q.isActive and q.exception() is not None]
             if failed:
                 raise failed[0].exception()
+            if not any(q.isActive for q in queries):
+                return
+            try:
+                spark.streams.awaitAnyTermination(10)
+            except Exception:  # the failing query is found and raised above
+                pass
+            spark.streams.resetTerminated()
     finally:
         for q in queries:
             if q.isActive:
