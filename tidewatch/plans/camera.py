@@ -12,7 +12,7 @@ from tidewatch.operators import detection, gate, tracking, vision
 from tidewatch.operators.ingest import json_line, route_messages
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.operators.zones import calibration_mismatches
-from tidewatch.session import shared_dir, use_utc
+from tidewatch.session import materialize, use_utc
 from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
 from tidewatch.sources.tables import (
     BOAT_DETECTIONS, BOAT_TRACKS, CAMERA_FRAMES, HARBOR_SITES, HARBOR_ZONES, ZONE_CHECKPOINTS, read_table,
@@ -78,14 +78,13 @@ def zone_calibration_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _segmented(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
+def _segmented(spark: SparkSession, folder: str, written: bool = False) -> DataFrame:
     segmented = gate.with_segments(zone_classification(spark, folder))
-    if materialize:
-        # The gate reads the segmented rows in several scans; a reliable
-        # checkpoint in the shared folder computes them once and cuts the
-        # lineage back to the landed tables.
-        shared_dir(spark)
-        segmented = segmented.checkpoint()
+    if written:
+        # The gate reads the segmented rows in several scans; a table in the
+        # shared folder computes them once and cuts the lineage back to the
+        # landed tables.
+        segmented = materialize(segmented, "segmented_tracks")
     return segmented
 
 
@@ -102,7 +101,7 @@ def zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def tracks_to_ship_events(spark: SparkSession, folder: str) -> DataFrame:
     """Gate entry and exit events with running totals per harbor."""
     use_utc(spark)
-    return gate.gate_events(_segmented(spark, folder, materialize=True), frame_index(spark, folder))
+    return gate.gate_events(_segmented(spark, folder, written=True), frame_index(spark, folder))
 
 
 def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,11 +174,13 @@ def frames_to_events(frames: DataFrame, zones: DataFrame, model_factory, rate: i
         kept.select("location", "source_tick", "tick"), on=["location", "source_tick"], how="inner"
     ).drop("source_tick")
     merged = vision.merge_tile_detections(found)
-    boats = filter_detections(merged, classes=(tracker.class_id,)).withColumn("class_id", F.lit(tracker.class_id))
-    shared_dir(spark)
-    # Detection and tracking run once: later stages read the tracks more than
-    # once, so the lineage is cut here with a reliable checkpoint.
-    tracks = tracking.track_boats(boats, kept.select("location", "tick", "reset"), tracker).checkpoint()
+    # Detection runs once: tracking reads the boxes in several scans, so the
+    # boxes, and then the tracks, are written to the shared folder and read
+    # back, which also cuts the lineage back to the pixels.
+    boats = materialize(filter_detections(merged, classes=(tracker.class_id,)).withColumn(
+        "class_id", F.lit(tracker.class_id)), "frame_boxes")
+    tracks = materialize(tracking.track_boats(boats, kept.select("location", "tick", "reset"), tracker),
+                         "frame_tracks")
     display = gate.rescale_to_display(gate.foot_points(tracks), kept.select("location", "tick", "width"))
     segmented = gate.with_segments(gate.classify_tracks(display, zones))
     events = gate.gate_events(segmented, kept.select("location", "tick", "ts"))

@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -126,3 +126,16 @@ def size_for_input(spark: SparkSession, paths: list[str], expansion: float = 1.0
     if applied:
         log.info("sized for %d input bytes: %s", total, applied)
     return applied
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it back.
+
+    Later stages that scan the result several times read the files instead
+    of recomputing the plan, and the lineage back to the input is cut, so a
+    lost executor does not replay the work before this point.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
