@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = [
-    "harbor_sites", "harbor_zones", "zone_checkpoints", "ship_messages", "weather_messages",
-    "weather_payloads", "camera_frames", "boat_tracks", "boat_detections",
-]
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
