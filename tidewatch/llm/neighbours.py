@@ -44,8 +44,8 @@ class PrefixForest:
         bits = ((vectors - self.centre) @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return bits @ (np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64))
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """Per query the numbers of all vectors in the matching ranges."""
+    def candidates(self, queries: np.ndarray, enough: float, least: int = 1):
+        """Per query the numbers of all vectors in the matching ranges, ``least`` of them if there are so many."""
         n, strings = len(self.order), self.strings(queries)
         low, high = np.zeros((2, len(queries), TREES), dtype=np.int64)
         open_queries = np.arange(len(queries))
@@ -56,8 +56,8 @@ class PrefixForest:
                 high[open_queries, tree] = np.searchsorted(
                     self.sorted[:, tree], prefix + np.uint64((1 << dropped) - 1), side="right"
                 )
-            held = (high[open_queries] - low[open_queries]).sum(1)
-            open_queries = open_queries[held < enough * n]
+            held = high[open_queries] - low[open_queries]
+            open_queries = open_queries[(held.sum(1) < enough * n) | (held.max(1) < least)]
             if not len(open_queries):
                 break
         for query in range(len(queries)):
@@ -70,7 +70,7 @@ class PrefixForest:
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest candidates of every query in one block, ties to the smaller id."""
     forest, rows = PrefixForest(vectors), []
-    for query_id, query, found in zip(query_ids, queries, forest.candidates(queries, ENOUGH)):
+    for query_id, query, found in zip(query_ids, queries, forest.candidates(queries, ENOUGH, k + 1)):
         found = found[ids[found] != query_id]
         distance = np.sqrt(((vectors[found] - query) ** 2).sum(1))
         if len(found) > k:

@@ -34,6 +34,7 @@ EPOCHS = 12
 BATCH_TEXTS = 64
 LEARNING_RATE = 0.05
 TABLE_STEP = 10
+WORDLESS_LOGIT = -5.0
 
 # Bytes that belong to words: ASCII letters and digits and all non-ASCII bytes.
 _WORD_BYTE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -99,8 +100,8 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """Probability of being toxic per text; a text without words gets the bias alone."""
-        logits = np.full(len(texts), self.bias)
+        """Probability of being toxic per text; one without words has nothing toxic in it."""
+        logits = np.full(len(texts), WORDLESS_LOGIT)
         parts = split_passages(texts)
         if len(parts.text):
             passage = self.bias + _means(self.weights[parts.grams], parts)
