@@ -38,7 +38,7 @@ PAIRED_CLASSES = 24
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 8 << 20
 # Shingles that draw hash values at the same time; bounds the working memory.
-DEALT_TOGETHER = 200_000
+DEALT_TOGETHER = 100_000
 
 _BYTE_VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x5851F42D4C957F2D)

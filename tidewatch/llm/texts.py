@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Characters handled at a time, so that numpy's working arrays stay small
 # whatever the number of rows in an Arrow batch.  Texts are never cut.
-BATCH_CHARACTERS = 1_000_000
+BATCH_CHARACTERS = 400_000
 
 
 def in_batches(texts: Iterable[str], characters: int = BATCH_CHARACTERS) -> Iterator[list[str]]:
