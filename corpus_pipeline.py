@@ -39,12 +39,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as packed token ids, with a check that they decode to the text."""
-    path = rank_file()
-    encode, decode = byte_bpe.encoder(spark, path), byte_bpe.decoder(spark, path)
-    encoded = docs.withColumn("ids", encode(F.col("text")))
-    intact = decode("ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("intact", intact).select(
-        "doc_id", "source", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), "ids", "intact"
+    convert = byte_bpe.round_trip(spark, rank_file())
+    encoded = docs.withColumn("tokens", convert(F.col("text")))
+    intact = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select(
+        "doc_id", "source", byte_bpe.token_count(F.col("tokens.ids")).alias("n_tokens"), "tokens.ids", intact.alias("intact")
     )
 
 

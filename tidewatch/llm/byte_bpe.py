@@ -4,7 +4,8 @@ A text is cut by the split pattern, and each piece is merged on its own.  A
 segment tree over the byte positions of the piece holds, in every node, the
 leftmost pair of lowest rank; a merge changes three leaves, so a piece of n
 bytes takes O(n log n) steps even when it is one very long run of letters.
-Pieces repeat, so each worker remembers those it has merged.
+Words are short and many: their trees are the rows of one array and take their
+merges together.  Pieces repeat, so each worker remembers those it has merged.
 
 Token ids travel as packed little-endian unsigned 32-bit integers, the layout
 that training jobs map into memory.
@@ -22,9 +23,12 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.texts import in_batches
+
 # The pattern that byte-level vocabularies of this kind are made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 100_000
+LONGEST_TOGETHER = 64
 _NO_PAIR = 1 << 62
 
 
@@ -87,18 +91,80 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(parts)
 
 
-class _Pieces(dict):
-    """Remembers merged pieces; starts afresh when full."""
+class PieceMerger:
+    """Merges many pieces of up to ``LONGEST_TOGETHER`` bytes at a time."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self[piece] = merge_piece(piece.encode("utf-8"), self.ranks)
-        return ids
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.base = max(ranks.values()) + 1
+        joins = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    joins[left * self.base + right] = rank
+        self.pairs = np.array(sorted(joins), dtype=np.int64)
+        self.joined = np.array([joins[pair] for pair in self.pairs.tolist()], dtype=np.int64)
+
+    def leaf_values(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, leaves: int) -> np.ndarray:
+        """Rank and position of each pair of tokens in one number, so that the smallest is the next merge."""
+        pair = left * self.base + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.joined[at] * leaves + place, _NO_PAIR)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece."""
+        out: list[bytes] = [b""] * len(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        low = 0
+        for leaves in (8, 16, 32, LONGEST_TOGETHER):
+            chosen = np.flatnonzero((lengths > low) & (lengths <= leaves))
+            low = leaves
+            if len(chosen):
+                for i, packed in zip(chosen.tolist(), self._merge_rows([pieces[i] for i in chosen], lengths[chosen], leaves)):
+                    out[i] = packed
+        for i in np.flatnonzero(lengths > low).tolist():
+            out[i] = np.array(merge_piece(pieces[i], self.ranks), dtype="<u4").tobytes()
+        return out
+
+    def _merge_rows(self, pieces: list[bytes], lengths: np.ndarray, leaves: int) -> list[bytes]:
+        text = np.frombuffer(b"".join(piece.ljust(leaves, b"\0") for piece in pieces), dtype=np.uint8)
+        ids = self.byte_ids[text].reshape(len(pieces), leaves)
+        places = np.arange(leaves)
+        alive = places < lengths[:, None]
+        after = np.tile(np.arange(1, leaves + 2), (len(pieces), 1))
+        before = after - 2
+        tree = np.full((len(pieces), 2 * leaves), _NO_PAIR)
+        first = self.leaf_values(ids[:, :-1], ids[:, 1:], places[:-1], leaves)
+        tree[:, leaves:-1] = np.where(alive[:, 1:], first, _NO_PAIR)
+        node = leaves
+        while node > 1:
+            tree[:, node // 2 : node] = np.minimum(tree[:, node : 2 * node : 2], tree[:, node + 1 : 2 * node : 2])
+            node //= 2
+        rows = np.flatnonzero(tree[:, 1] != _NO_PAIR)
+        while len(rows):
+            at, token = tree[rows, 1] % leaves, tree[rows, 1] // leaves
+            gone = after[rows, at]
+            following = after[rows, gone]
+            after[rows, at], before[rows, following] = following, at
+            ids[rows, at], alive[rows, gone] = token, False
+            more = following < lengths[rows]
+            right = ids[rows, np.where(more, following, at)]
+            changed = np.where(more, self.leaf_values(token, right, at, leaves), _NO_PAIR)
+            previous = before[rows, at]
+            left = np.maximum(previous, 0)
+            earlier = np.where(previous >= 0, self.leaf_values(ids[rows, left], token, left, leaves), changed)
+            for leaf, value in ((gone, _NO_PAIR), (at, changed), (np.where(previous >= 0, previous, at), earlier)):
+                node = leaf + leaves
+                tree[rows, node] = value
+                while node[0] > 1:
+                    node = node >> 1
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            rows = rows[tree[rows, 1] != _NO_PAIR]
+        packed = ids[alive].astype("<u4").tobytes()
+        ends = np.cumsum(alive.sum(1)) * 4
+        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
 class ByteBpe:
@@ -110,11 +176,21 @@ class ByteBpe:
         self.ranks = parse_ranks(content)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.pieces = _Pieces(self.ranks)
-
-    def encode(self, text: str) -> bytes:
-        ids = chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))
-        return np.fromiter(ids, dtype="<u4").tobytes()
+        self.merger = PieceMerger(self.ranks)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of every text."""
+        split = [self.split(text) for text in texts]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known = {}
+        new = [piece for piece in set(chain.from_iterable(split)) if piece not in self.known]
+        coded = [piece.encode("utf-8") for piece in new]
+        whole = [self.ranks.get(piece) for piece in coded]
+        self.known.update((p, np.uint32(rank).tobytes()) for p, rank in zip(new, whole) if rank is not None)
+        open_pieces = [i for i, rank in enumerate(whole) if rank is None]
+        self.known.update(zip([new[i] for i in open_pieces], self.merger.merge([coded[i] for i in open_pieces])))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
@@ -138,7 +214,8 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(content.value, pattern)
         for batch in batches:
-            yield pd.Series([codec.encode(text) for text in batch], dtype=object)
+            for texts in in_batches(batch):
+                yield pd.Series(codec.encode(texts), dtype=object)
 
     return lambda text: encode(F.coalesce(text, F.lit("")))
 
@@ -156,6 +233,24 @@ def decoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
     return decode
 
 
+def round_trip(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
+    """A function from a text column to a struct of its packed ``ids`` and the bytes ``decoded`` from them.
+
+    Both directions run in one Python worker, which halves the workers of a task.
+    """
+    content = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(content.value, pattern)
+        for batch in batches:
+            for texts in in_batches(batch):
+                ids = codec.encode(texts)
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(packed) for packed in ids]}, dtype=object)
+
+    return lambda text: convert(F.coalesce(text, F.lit("")))
+
+
 def token_count(ids: Column) -> Column:
     """Number of tokens in packed ids."""
     return (F.octet_length(ids) / 4).cast("bigint")

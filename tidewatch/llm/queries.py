@@ -51,11 +51,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digest of every document's ids, and of the bytes they decode to."""
-    path = rank_file()
-    encode, decode = byte_bpe.encoder(spark, path), byte_bpe.decoder(spark, path)
-    encoded = _table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
-    return decoded.select(
+    convert = byte_bpe.round_trip(spark, rank_file())
+    tokens = _table(spark, folder, "documents").select("doc_id", convert(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
