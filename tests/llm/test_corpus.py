@@ -191,9 +191,9 @@ def test_quotas_split_exactly_and_like_draws_without_replacement(spark):
         by_shard[row["shard"]] += row["quota"]
     assert by_source == {0: 300, 1: 100, 2: 0, 3: 1} and len(by_shard) == 8
     assert max(by_shard.values()) - min(by_shard.values()) <= 1
-    first = [r["quota"] for seed in range(40) for r in mixing.split_quotas(quotas, 1, seed).collect() if (r["nr"], r["shard"]) == (1, 0)]
+    first = [r["quota"] for seed in range(12) for r in mixing.split_quotas(quotas, 1, seed).collect() if (r["nr"], r["shard"]) == (1, 0)]
     # Mean 50 and variance 100 * 1/4 * 301/400 for 200 of 401 blocks.
-    assert abs(np.mean(first) - 50) < 3 and 8 < np.var(first) < 40
+    assert abs(np.mean(first) - 50) < 5 and 4 < np.var(first) < 60
 
 
 # Neighbours

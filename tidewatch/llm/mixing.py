@@ -29,11 +29,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def document_sizes(documents: DataFrame, seed: int) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size`` in words, its ``block`` and its ``place`` in the random order."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return documents.select("doc_id", "source", size.alias("size"), *_position(seed))
+
+
+def _position(seed: int) -> list[Column]:
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    return documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        place.alias("place"), F.shiftrightunsigned(place, 64 - BLOCK_BITS).cast("int").alias("block"),
-    )
+    return [place.alias("place"), F.shiftrightunsigned(place, 64 - BLOCK_BITS).cast("int").alias("block")]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
@@ -111,16 +113,13 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes.select("shard", F.posexplode("quotas").alias("nr", "quota"))
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
+def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
                 shard_levels: int = 4, seed: int = 17) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (both its source's) and
-    ``shards``, the output shard of every copy that the mix takes.
+    """One row per source and block that says which copies of its documents go to which shard.
 
-    A source's copies meet its target to within half of one document.  Null and
-    empty texts have no words; null sources form one source, the last.  Rows
-    that repeat an id count as documents of their own.
+    Documents are taken ``passes`` times, and once more when their place is at most ``cut``;
+    ``shards`` has the shard of every pass.
     """
-    sizes = materialize(document_sizes(documents, seed), "document-sizes")
     sources = materialize(source_targets(sizes, weights, repeats), "source-targets")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     sources = sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
@@ -143,20 +142,49 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, repe
     dealt = numbered.join(places, ["nr", "draw"]).groupBy("nr", "block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("copy", "shard"))), lambda c: c["shard"]).alias("shards")
     )
-    plan = materialize(planned.join(dealt, ["nr", "block"], "left"), "dealt-blocks").withColumnRenamed("source", "_source")
-    within = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "block").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sizes.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    same = placed["source"].eqNullSafe(plan["_source"]) & (placed["block"] == plan["block"])
+    limits = planned.select(F.col("source").alias("_source"), "nr", "block", "before", "rest")
+    same = placed["source"].eqNullSafe(limits["_source"]) & (placed["block"] == limits["block"])
     # In the partial pass a document is in when most of it lies before the target.
-    extra = F.col("before") + F.col("earlier") + F.col("size") / 2 < F.col("rest")
-    copies = F.col("passes") + extra.cast("int")
-    shards = F.when(copies > 0, F.slice("shards", F.lit(1), copies)).otherwise(F.array().cast("array<int>"))
-    return placed.join(plan, same).select("doc_id", "size", "source_size", "target", shards.alias("shards"))
-
-
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: the documents' own columns, one row per copy taken, shuffled within each shard."""
-    drawn = mix_sources(documents, **options).select("doc_id", F.posexplode("shards").alias("_copy", "_shard")).distinct()
-    mixed = documents.join(materialize(drawn, "drawn-documents"), "doc_id")
-    shuffled = mixed.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "_copy"))
-    return shuffled.select(*documents.columns)
+    reached = F.col("before") + F.col("earlier") + F.col("size") / 2 < F.col("rest")
+    cuts = placed.join(limits, same).filter(reached).groupBy("nr", limits["block"]).agg(F.max("place").alias("cut"))
+    plan = planned.join(dealt, ["nr", "block"], "left").join(cuts, ["nr", "block"], "left")
+    return materialize(plan.select("source", "block", "source_size", "target", "passes", "cut", "shards"), "mixing-plan")
+
+
+def _with_shards(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows with ``source``, ``block`` and ``place`` get the ``shards`` of their copies from the plan."""
+    plan = plan.withColumnsRenamed({"source": "_source", "block": "_block", "shards": "_shards"})
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    copies = F.col("passes") + F.coalesce(F.col("place") <= F.col("cut"), F.lit(False)).cast("int")
+    shards = F.when(copies > 0, F.slice("_shards", F.lit(1), copies)).otherwise(F.array().cast("array<int>"))
+    return rows.join(plan, same).withColumn("shards", shards)
+
+
+def mix_sources(documents: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (both its source's) and
+    ``shards``, the output shard of every copy that the mix takes.
+
+    A source's copies meet its target to within half of one document.  Null and
+    empty texts have no words; null sources form one source, the last.  Rows
+    that repeat an id are taken together.  ``options`` are those of ``mixing_plan``.
+    """
+    sizes = materialize(document_sizes(documents, seed), "document-sizes")
+    mixed = _with_shards(sizes, mixing_plan(sizes, seed=seed, **options))
+    return mixed.select("doc_id", "size", "source_size", "target", "shards")
+
+
+def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The mix itself: the documents' own columns, one row per copy taken, shuffled within each shard.
+
+    A document's copies follow from its id and the small plan, so whole texts
+    move only once, to their shards.
+    """
+    plan = mixing_plan(materialize(document_sizes(documents, seed), "document-sizes"), seed=seed, **options)
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), "source", "doc_id", *_position(seed))
+    drawn = _with_shards(rows, plan).select("_row", "doc_id", F.posexplode("shards").alias("_copy", "_shard"))
+    # Each shard is spread over several tasks by the copies' hashes.
+    order = F.xxhash64(F.lit(seed), "doc_id", "_copy")
+    spread = drawn.withColumn("_order", order).repartition("_shard", F.pmod("_order", F.lit(64)))
+    return spread.sortWithinPartitions("_shard", "_order").select("_row.*")
