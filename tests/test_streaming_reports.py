@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def test_partials_merge_to_batch_result_across_restart(spark, small, tmp_path):
     assert reports.merged_ship_weather(spark, paths).count() == harbor.ships(spark, small).count()
 
 
+def test_late_records_and_copies_count_once_in_any_order(spark, small, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "report")
+    shuffled = [F.xxhash64("kafka_offset", "kafka_partition", "broker_ts")]
+    folder = _land_in_parts(spark, small, landing, "ship_messages", 4, shuffled)
+    _land_in_parts(spark, small, landing, "weather_messages", 2, shuffled)
+    held = str(tmp_path / "held")
+    os.rename(os.path.join(folder, "part001.parquet"), held)
+    reports.run_report(spark, landing, out, reports.DRAIN_TRIGGER, max_files_per_trigger=1)
+    os.rename(held, os.path.join(folder, "part001.parquet"))
+    # A file landed twice brings nothing new.
+    shutil.copy(os.path.join(folder, "part002.parquet"), os.path.join(folder, "part009.parquet"))
+    paths = reports.run_report(spark, landing, out, reports.DRAIN_TRIGGER, max_files_per_trigger=1)
+    cols = ["hour", "location", "enters", "exits", "events"]
+    assert _rows(reports.merged_traffic(spark, paths), cols) == _rows(harbor.hourly_traffic(spark, small), cols)
+    cols = ["location", "timestamp", "event", "track_id", "enter_total", "exit_total", "ts"]
+    assert _rows(reports.ship_archive(spark, paths), cols) == _rows(harbor.ships(spark, small), cols)
+
+
 def test_replayed_batch_replaces_its_partials(spark, small, tmp_path):
     paths = reports.ReportPaths(str(tmp_path / "r"))
     ships = harbor.ships(spark, small)

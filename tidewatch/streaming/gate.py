@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatch.operators.gate import DISPLAY_WIDTH
 from tidewatch.operators.zones import INNER, MOUTH, UNKNOWN, zone_lists
-from tidewatch.session import ship_package
+from tidewatch.session import ship_package, use_utc
 from tidewatch.sources.tables import BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, read_table
 from tidewatch.streaming import topics
 from tidewatch.streaming.reports import await_all
@@ -219,6 +219,7 @@ def run_gate(spark: SparkSession, folder: str, out_dir: str, trigger: dict | Non
     """Run the streaming gate over frames and boxes landing in ``folder``."""
     ship_package(spark)
     paths = GatePaths(out_dir)
+    use_utc(spark)
     trig = trigger or {"processingTime": "30 seconds"}
     zones = zones_for_gate(read_table(spark, folder, HARBOR_ZONES))
     frames = topics.landed_stream(spark, folder, CAMERA_FRAMES, max_files_per_trigger=max_files_per_trigger)

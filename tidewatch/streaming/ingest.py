@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import ingest
+from tidewatch.session import use_utc
 from tidewatch.sources import messages as msg
 from tidewatch.sources.sinks import append_log_lines, publish
 from tidewatch.sources.tables import HARBOR_SITES, WEATHER_PAYLOADS, read_table, table_path
@@ -99,6 +100,7 @@ def run_ingest(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
                drain: bool = True) -> IngestPaths:
     """Run the streaming ingest over the payloads landing in ``folder``."""
     paths = IngestPaths(out_dir)
+    use_utc(spark)
     trig = trigger or {"processingTime": "30 seconds"}
     sites = read_table(spark, folder, HARBOR_SITES)
     payloads = topics.landed_stream(spark, folder, WEATHER_PAYLOADS, max_files_per_trigger=max_files_per_trigger)

@@ -30,7 +30,7 @@ from tidewatch.functions.time import utc_hour
 from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
 from tidewatch.sources import messages as msg
-from tidewatch.session import size_for_input
+from tidewatch.session import size_for_input, use_utc
 from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, table_path
 from tidewatch.streaming import topics
 
@@ -102,10 +102,19 @@ def analyze_batch(batch: DataFrame, batch_id: int, paths: ReportPaths,
         ships.unpersist()
 
 
-def start_analysis(decoded_ships: DataFrame, paths: ReportPaths, trigger: dict,
+def start_analysis(ships_raw: DataFrame, paths: ReportPaths, trigger: dict,
                    parts: tuple[str, ...] = ("traffic", "occupancy", "ship_weather")) -> StreamingQuery:
+    """Analyse every micro-batch of raw ship records, each record in one batch only."""
+
+    def analyze(batch: DataFrame, batch_id: int) -> None:
+        with topics.kept(batch) as rows:
+            # Maxima alone need no de-duplication.
+            once = rows if parts == ("occupancy",) or rows.isEmpty() else topics.new_records(
+                rows, batch_id, f"{paths.analysis_checkpoint}-seen")
+            analyze_batch(topics.decoded_ship_stream(once), batch_id, paths, parts)
+
     return (
-        decoded_ships.writeStream.foreachBatch(lambda df, bid: analyze_batch(df, bid, paths, parts))
+        ships_raw.writeStream.foreachBatch(analyze)
         .option("checkpointLocation", paths.analysis_checkpoint)
         .trigger(**trigger)
         .queryName(f"harbor_analysis_{abs(hash(paths.root)) % 10**8}")
@@ -155,6 +164,7 @@ def run_report(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
     fails.  With ``{"availableNow": True}`` they consume what has landed and
     return; weather is archived first so that enrichment can see it.
     """
+    use_utc(spark)
     trig = trigger or DEFAULT_TRIGGER
     size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
     paths = ReportPaths(out_dir)
@@ -164,15 +174,15 @@ def run_report(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
     queries: list[StreamingQuery] = []
     drain = "availableNow" in trig
     if "archive" in parts:
-        queries.append(topics.start_archive(topics.decoded_weather_stream(weather_raw), topics.WEATHER_ARCHIVE_COLUMNS,
+        queries.append(topics.start_archive(weather_raw, topics.decoded_weather_stream, topics.WEATHER_ARCHIVE_COLUMNS,
                                             paths.weather_archive, paths.weather_checkpoint, trig))
         if drain:
             await_all(spark, queries)
-        queries.append(topics.start_archive(topics.decoded_ship_stream(ships_raw), topics.SHIP_ARCHIVE_COLUMNS,
+        queries.append(topics.start_archive(ships_raw, topics.decoded_ship_stream, topics.SHIP_ARCHIVE_COLUMNS,
                                             paths.ship_archive, paths.ship_checkpoint, trig))
     analysis_parts = tuple(p for p in parts if p != "archive")
     if analysis_parts:
-        queries.append(start_analysis(topics.decoded_ship_stream(ships_raw), paths, trig, analysis_parts))
+        queries.append(start_analysis(ships_raw, paths, trig, analysis_parts))
     if console:
         queries.append(start_console(topics.decoded_ship_stream(ships_raw), "ships", trig))
         queries.append(start_console(topics.decoded_weather_stream(weather_raw), "weather", trig))

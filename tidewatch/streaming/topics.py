@@ -3,21 +3,25 @@
 A topic arrives either from the broker (``sources.sinks.read_topic_stream``)
 or, offline, as Parquet files landing in a folder with the same columns.
 Landed copies of one broker record (same partition and offset) are dropped
-with streaming de-duplication bounded by a watermark on the broker append
-time, so state holds only the offsets of the last ``dedup_window``.
+exactly, however late they arrive: every micro-batch writes the keys it brought
+to a table, by partition and block of offsets, and later batches look their own
+keys up in the blocks they touch.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.sources import messages as msg
-from tidewatch.sources.tables import table_path
+from tidewatch.sources.tables import has_data, table_path
 
 # Columns of a landed topic table.
 LANDED_TOPIC_SCHEMA = T.StructType(
@@ -30,7 +34,9 @@ LANDED_TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_DEDUP_WINDOW = "3 days"
+# Broker offsets whose keys are looked up together.
+OFFSETS_PER_BLOCK = 1_000_000
+SEEN_SCHEMA = "kafka_partition int, kafka_offset long, batch_id long, offset_block long"
 
 SHIP_ARCHIVE_COLUMNS = [*msg.SHIP_COLUMNS, "ts"]
 WEATHER_ARCHIVE_COLUMNS = [*msg.WEATHER_COLUMNS, "ts"]
@@ -53,19 +59,34 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.Struct
     return reader.parquet(path)
 
 
-def distinct_records(stream: DataFrame, dedup_window: str = DEFAULT_DEDUP_WINDOW) -> DataFrame:
-    """Drop landed copies of a broker record across micro-batches."""
-    return stream.withWatermark("broker_ts", dedup_window).dropDuplicatesWithinWatermark(msg.MESSAGE_KEYS)
+def new_records(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The records of a micro-batch that no earlier batch brought, each once.
+
+    Their keys are written below ``seen`` under the batch's id, which a replay
+    of the batch replaces and otherwise ignores.
+    """
+    spark = batch.sparkSession
+    block = F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK).cast("bigint").alias("offset_block")
+    records = batch.dropDuplicates(msg.MESSAGE_KEYS)
+    if has_data(spark, seen):
+        known = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("batch_id") != batch_id)
+        # Batches cover few blocks: broker partitions times the blocks between their offsets.
+        touched = [row.offset_block for row in batch.select(block).distinct().collect()]
+        known = known.where(F.col("offset_block").isin(touched))
+        records = records.join(known.select(*msg.MESSAGE_KEYS).distinct(), on=msg.MESSAGE_KEYS, how="left_anti")
+    keys = records.select(*msg.MESSAGE_KEYS, block)
+    keys.write.mode("overwrite").partitionBy("offset_block").parquet(f"{seen}/batch_id={batch_id}")
+    return records
 
 
-def decoded_ship_stream(stream: DataFrame, dedup_window: str = DEFAULT_DEDUP_WINDOW) -> DataFrame:
-    """Ship records decoded from a topic stream, each offset once."""
-    return msg.decode_records(distinct_records(stream, dedup_window), msg.SHIP_SCHEMA, msg.SHIP_COLUMNS)
+def decoded_ship_stream(stream: DataFrame) -> DataFrame:
+    """Ship records decoded from a topic stream, landed copies included."""
+    return msg.decode_records(stream, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS)
 
 
-def decoded_weather_stream(stream: DataFrame, dedup_window: str = DEFAULT_DEDUP_WINDOW) -> DataFrame:
-    """Weather records decoded from a topic stream, each offset once."""
-    return msg.decode_records(distinct_records(stream, dedup_window), msg.WEATHER_SCHEMA, msg.WEATHER_COLUMNS)
+def decoded_weather_stream(stream: DataFrame) -> DataFrame:
+    """Weather records decoded from a topic stream, landed copies included."""
+    return msg.decode_records(stream, msg.WEATHER_SCHEMA, msg.WEATHER_COLUMNS)
 
 
 def _archive_rows(decoded: DataFrame, columns: list[str]) -> DataFrame:
@@ -73,16 +94,30 @@ def _archive_rows(decoded: DataFrame, columns: list[str]) -> DataFrame:
     return decoded.select(*columns, F.to_date(F.col("hour")).alias("day"))
 
 
-def start_archive(decoded: DataFrame, columns: list[str], path: str, checkpoint: str,
-                  trigger: dict, name: str | None = None) -> StreamingQuery:
-    """Append decoded rows to a Parquet archive under its own checkpoint."""
-    writer = (
-        _archive_rows(decoded, columns).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).partitionBy("day").trigger(**trigger)
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start(path)
+def start_archive(stream: DataFrame, decode, columns: list[str], path: str, checkpoint: str,
+                  trigger: dict) -> StreamingQuery:
+    """Append the decoded records of a topic to a Parquet archive, each once.
+
+    A batch has a folder of its own by its id, so a replay replaces it.
+    """
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch) as rows:
+            if not rows.isEmpty():
+                fresh = decode(new_records(rows, batch_id, f"{checkpoint}-seen"))
+                _archive_rows(fresh, columns).write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch_id={batch_id}")
+
+    return stream.writeStream.foreachBatch(archive).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while several actions read it."""
+    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def read_archive(spark: SparkSession, path: str, columns: list[str], schema: T.StructType) -> DataFrame:
@@ -90,7 +125,7 @@ def read_archive(spark: SparkSession, path: str, columns: list[str], schema: T.S
     reads as empty instead of failing schema inference."""
     fields = [f for f in schema.fields if f.name in columns]
     full = T.StructType([*fields, T.StructField("ts", T.TimestampType()), T.StructField("day", T.DateType())])
-    if not os.path.isdir(path) and "://" not in path:
+    if not has_data(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 

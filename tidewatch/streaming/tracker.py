@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatch.operators.tracking import TRACK_COLUMNS, TRACK_SCHEMA, BoxTracker, TrackerSettings
 from tidewatch.operators.vision_filters import filter_detections
-from tidewatch.session import ship_package
+from tidewatch.session import ship_package, use_utc
 from tidewatch.sources.tables import BOAT_DETECTIONS, CAMERA_FRAMES
 from tidewatch.streaming import topics
 from tidewatch.streaming.reports import await_all
@@ -94,6 +94,7 @@ def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict |
     """Track confident boat boxes of the frames landing in ``folder``."""
     ship_package(spark)
     paths = TrackerPaths(out_dir)
+    use_utc(spark)
     trig = trigger or {"processingTime": "30 seconds"}
     frames = topics.landed_stream(spark, folder, CAMERA_FRAMES, max_files_per_trigger=max_files_per_trigger)
     dets = filter_detections(
