@@ -31,6 +31,20 @@ def _split_rows(df):
     return sorted((r.hour, r.location, r.split) for r in df.collect())
 
 
+def test_split_of_many_hours_ignores_other_columns(spark):
+    hours = spark.range(300_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("hour"), F.lit("A").alias("location"),
+        (F.col("id") % 13 < 12).cast("int").alias("rule_suitable"), F.rand(1).alias("other"),
+    )
+    split = stratified_split(hours)
+    sizes = {(r.rule_suitable, r.split): r["count"] for r in split.groupBy("rule_suitable", "split").count().collect()}
+    for k in (0, 1):
+        n = sizes[k, "test"] + sizes[k, "train"]
+        assert sizes[k, "test"] == math.ceil(0.25 * n)
+    narrow = stratified_split(hours.drop("other")).where("split = 'test'").select("hour")
+    assert split.where("split = 'test'").select("hour").exceptAll(narrow).count() == 0
+
+
 def test_split_of_tiny_classes(spark):
     df = spark.createDataFrame([("2026-06-01 10:00:00", "A", 1), ("2026-06-01 11:00:00", "A", 0),
                                 ("2026-06-01 12:00:00", "A", 0)], "hour string, location string, rule_suitable int")

@@ -40,7 +40,8 @@ def cap_frame_rate(frames: DataFrame, rate: int = 15) -> DataFrame:
     """
     from tidewatch.operators.sequences import running_count
 
-    bucket = F.floor(F.unix_micros("ts") * F.lit(rate) / F.lit(1_000_000))
+    scaled = F.unix_micros("ts") * F.lit(rate)
+    bucket = F.call_function("div", scaled - F.pmod(scaled, F.lit(1_000_000)), F.lit(1_000_000))  # exact in integers
     first = Window.partitionBy("location", "_bucket").orderBy(F.col("ts"), F.col("tick"))
     kept = (
         frames.withColumn("_bucket", bucket)

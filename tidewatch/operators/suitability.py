@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.rules import DEFAULT_RULE, SuitabilityRule, feature_vector, rule_suitable
-from tidewatch.operators.ordering import position_in_group
 
 HOUR_KEYS = ["hour", "location"]
 
+# Leading hash bits by which hours are counted for the split.
+SPLIT_BITS = 12
+
 
 def label_hours(hourly: DataFrame, rule: SuitabilityRule = DEFAULT_RULE) -> DataFrame:
     """Add ``rule_suitable`` (0/1) to hourly weather rows."""
@@ -72,20 +74,24 @@ def stratified_split(labeled: DataFrame, label: str = "rule_suitable", test_shar
 
     Within each class of n hours exactly ``min(ceil(test_share * n), n - 1)``
     hours are test (none when n = 1): those with the smallest seeded hash of
-    (hour, location).  The hash, not the input order, decides, so the split is
-    the same for any partitioning.  Positions come from ``position_in_group``,
-    so a large class is not gathered into one task.
+    (hour, location).  Hours are counted per class and leading hash bits; a
+    running sum over those counts gives each hour's position from its position
+    among the few hours with the same bits.  The hash alone decides, so the
+    split is the same for any partitioning and any other columns.
     """
-    keyed = labeled.withColumn("_draw", F.xxhash64(F.lit(seed), F.col("hour"), F.col("location")))
-    ranked = position_in_group(keyed, [label], ["_draw", "hour", "location"], name="_pos")
-    sizes = labeled.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    quota = F.when(
-        F.col("_n") >= 2, F.least(F.ceil(F.col("_n") * F.lit(float(test_share))), F.col("_n") - 1)
-    ).otherwise(F.lit(0))
-    sizes = sizes.select(label, quota.alias("_quota"))
-    # One row per class: a broadcast of fixed size.
+    draw = F.xxhash64(F.lit(seed), F.col("hour"), F.col("location"))
+    keyed = labeled.withColumn("_draw", draw).withColumn("_bin", F.shiftright("_draw", 64 - SPLIT_BITS))
+    by_class = Window.partitionBy(label)
+    counts = keyed.groupBy(label, "_bin").agg(F.count(F.lit(1)).alias("_in_bin"))
+    size = F.sum("_in_bin").over(by_class)
+    quota = F.when(size >= 2, F.least(F.ceil(size * F.lit(float(test_share))), size - 1)).otherwise(F.lit(0))
+    before = F.sum("_in_bin").over(by_class.orderBy("_bin")) - F.col("_in_bin")
+    bins = counts.select(label, "_bin", before.alias("_before"), quota.alias("_quota"))
+    in_bin = Window.partitionBy(label, "_bin").orderBy("_draw", "hour", "location")
+    # At most 2 ** SPLIT_BITS rows per class.
     return (
-        ranked.join(F.broadcast(sizes), on=label, how="inner")
-        .withColumn("split", F.when(F.col("_pos") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")))
-        .drop("_draw", "_pos", "_quota")
+        keyed.withColumn("_pos", F.row_number().over(in_bin))
+        .join(F.broadcast(bins), on=[label, "_bin"], how="inner")
+        .withColumn("split", F.when(F.col("_before") + F.col("_pos") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")))
+        .drop("_draw", "_bin", "_pos", "_before", "_quota")
     )

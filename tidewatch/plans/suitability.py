@@ -13,7 +13,7 @@ from tidewatch.operators import model as tree
 from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
 from tidewatch.plans import harbor
-from tidewatch.session import run_dir, size_for_input
+from tidewatch.session import materialize, run_dir, size_for_input
 from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_first_present, table_path
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,9 @@ class Trained:
         self.spark = spark
         self.settings = settings
         labeled = suit.hour_features(harbor.rule_labels(spark, folder))
-        self.hours = suit.stratified_split(labeled, "rule_suitable", settings.test_share, settings.seed)
+        # Written once: training, scoring and metrics all read the same split.
+        split = suit.stratified_split(labeled, "rule_suitable", settings.test_share, settings.seed)
+        self.hours = materialize(split, "split_hours")
         self.model = tree.fit_tree(self.hours.where(F.col("split") == "train"), settings)
         self.scored = tree.score(self.model, self.hours)
 
