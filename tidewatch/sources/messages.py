@@ -94,20 +94,18 @@ def decode_records(messages: DataFrame, schema: T.StructType, columns: list[str]
     return with_event_time(decoded)
 
 
-def distinct_messages(df: DataFrame, cluster: list[str] | None = None) -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (kafka_partition, kafka_offset).
 
     Rows with equal partition and offset are copies of one broker record and
     decode to identical rows, so a plain ``distinct`` over the projected
     columns (which include the message keys) keeps one of each: a hash
     aggregate on the columns, where de-duplicating on the keys alone would
-    need a sort-based ``first`` of every string column.  With ``cluster``,
-    the rows are first hash-partitioned on those columns, so the one shuffle
-    also serves later aggregates and joins on them.
+    need a sort-based ``first`` of every string column.  Rows are shuffled by
+    message key, which is even; malformed records, which all lack hour and
+    location, spread like the others.
     """
-    if cluster:
-        df = df.repartition(*cluster)
-    return df.distinct()
+    return df.repartition(*MESSAGE_KEYS).distinct()
 
 
 def decode_ship_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -122,8 +120,7 @@ def decode_ship_messages(messages: DataFrame, columns: list[str] | None = None)
         F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
         *keep, "hour",
     )
-    # Reports group and join ship events by (hour, location).
-    return distinct_messages(decoded, cluster=["hour", "location"])
+    return distinct_messages(decoded)
 
 
 def decode_weather_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -133,7 +130,7 @@ def decode_weather_messages(messages: DataFrame, extra: list[str] | None = None)
         F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
         *WEATHER_COLUMNS, *(extra or []), "ts", "hour",
     )
-    return distinct_messages(decoded, cluster=["hour", "location"])
+    return distinct_messages(decoded)
 
 
 def read_event_log(spark, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
