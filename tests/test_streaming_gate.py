@@ -1,5 +1,5 @@
-"""The streaming gate equals the batch gate for any tick-range micro-batches
-and across a stop and restart."""
+"""The streaming gate equals the batch gate for rows landing in any order and
+across a stop and restart."""
 
 from __future__ import annotations
 
@@ -11,40 +11,35 @@ from tidewatch.plans import camera
 from tidewatch.streaming import gate as stream_gate
 
 
-def _land(spark, source, target, bounds):
-    """Land frames and boxes in files cut at the given tick bounds."""
-    os.makedirs(target, exist_ok=True)
-    os.symlink(os.path.join(source, "harbor_zones.parquet"), os.path.join(target, "harbor_zones.parquet"))
-    for table in ("camera_frames", "boat_tracks"):
-        df = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
-        folder = os.path.join(target, f"{table}.parquet")
-        os.makedirs(folder)
-        edges = [0, *bounds, 1 << 60]
-        for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
-            staging = os.path.join(target, "_staging", table, str(i))
-            df.where((F.col("tick") > lo) & (F.col("tick") <= hi)).coalesce(1).write.parquet(staging)
-            (name,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
-            os.rename(os.path.join(staging, name), os.path.join(folder, f"part{i:03d}.parquet"))
+def _land(spark, source, target, table, part, parts):
+    """Land a table in ``parts`` files by the number that ``part`` gives a row."""
+    folder = os.path.join(target, f"{table}.parquet")
+    os.makedirs(folder)
+    df = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+    for i in range(parts):
+        staging = os.path.join(target, "_staging", table, str(i))
+        df.where(part == i).coalesce(1).write.parquet(staging)
+        (name,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+        os.rename(os.path.join(staging, name), os.path.join(folder, f"part{i:03d}.parquet"))
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*stream_gate.EVENT_COLUMNS).collect())
 
 
-def test_streaming_gate_equals_batch_across_restart(spark, medium, tmp_path):
+def test_streaming_gate_equals_batch_in_any_order_and_across_a_restart(spark, medium, tmp_path):
     landing = str(tmp_path / "landing")
-    _land(spark, medium, landing, [40, 41, 150, 400])
-    held = os.path.join(landing, "camera_frames.parquet", "part004.parquet")
-    held_boxes = os.path.join(landing, "boat_tracks.parquet", "part004.parquet")
-    os.rename(held, str(tmp_path / "frames.hold"))
-    os.rename(held_boxes, str(tmp_path / "boxes.hold"))
-    out = str(tmp_path / "gate")
-    # The first run stops mid-feed; exits may still be pending in the state.
-    stream_gate.run_gate(spark, landing, out, {"availableNow": True}, max_files_per_trigger=1, finish=False)
-    first = stream_gate.events(spark, stream_gate.GatePaths(out)).count()
-    os.rename(str(tmp_path / "frames.hold"), held)
-    os.rename(str(tmp_path / "boxes.hold"), held_boxes)
+    os.makedirs(landing)
+    os.symlink(os.path.join(medium, "harbor_zones.parquet"), os.path.join(landing, "harbor_zones.parquet"))
+    # Frames come in stretches, the later one first; boxes are torn out of their runs.
+    _land(spark, medium, landing, "camera_frames", F.when(F.col("tick") > 150, 0).otherwise(1), 2)
+    _land(spark, medium, landing, "boat_tracks", F.pmod(F.xxhash64("tick", "track_id"), F.lit(3)), 3)
+    held_back = os.path.join(landing, "boat_tracks.parquet", "part002.parquet")
+    os.rename(held_back, str(tmp_path / "boxes.hold"))
+    out = "file://" + str(tmp_path / "gate")
+    stream_gate.run_gate(spark, landing, out, {"availableNow": True}, max_files_per_trigger=1)
+    os.rename(str(tmp_path / "boxes.hold"), held_back)
     paths = stream_gate.run_gate(spark, landing, out, {"availableNow": True}, max_files_per_trigger=1)
     expected = _rows(camera.tracks_to_ship_events(spark, medium))
-    assert first < len(expected)
+    assert expected
     assert _rows(stream_gate.events(spark, paths)) == expected

@@ -3,8 +3,8 @@ and across a restart; log lines are written once per record."""
 
 from __future__ import annotations
 
-import json
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def _land(spark, source, target, parts):
     os.makedirs(target, exist_ok=True)
     os.symlink(os.path.join(source, "harbor_sites.parquet"), os.path.join(target, "harbor_sites.parquet"))
     df = spark.read.parquet(os.path.join(source, "weather_payloads.parquet"))
-    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("fetched_at", "poll_id", "kind")))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.xxhash64("fetched_at", "poll_id", "kind"))))
     folder = os.path.join(target, "weather_payloads.parquet")
     os.makedirs(folder)
     for i in range(1, parts + 1):
@@ -29,21 +29,27 @@ def _land(spark, source, target, parts):
     return folder
 
 
-def test_streamed_observations_equal_batch(spark, small, tmp_path):
+def test_responses_in_any_order_give_the_batch_observations(spark, small, tmp_path):
     landing = str(tmp_path / "landing")
-    folder = _land(spark, small, landing, 6)
+    folder = _land(spark, small, landing, 4)
     held = str(tmp_path / "held")
-    os.rename(os.path.join(folder, "part006.parquet"), held)
-    out = str(tmp_path / "ingest")
-    # The first run stops with part of the feed landed, without draining.
-    stream_ingest.run_ingest(spark, landing, out, {"availableNow": True}, max_files_per_trigger=2, drain=False)
-    os.rename(held, os.path.join(folder, "part006.parquet"))
+    os.rename(os.path.join(folder, "part004.parquet"), held)
+    out = "file://" + str(tmp_path / "ingest")
+    # The first run pauses with part of the feed landed; polls with one response stay open.
+    stream_ingest.run_ingest(spark, landing, out, {"availableNow": True}, max_files_per_trigger=2, feed_ends=False)
+    os.rename(held, os.path.join(folder, "part004.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     paths = stream_ingest.run_ingest(spark, landing, out, {"availableNow": True}, max_files_per_trigger=2)
-    # A replay with nothing new adds nothing.
+    # A run with nothing new adds nothing.
     stream_ingest.run_ingest(spark, landing, out, {"availableNow": True}, max_files_per_trigger=2)
-    obs = stream_ingest.observations(spark, paths)
-    assert obs.count() == obs.select("poll_id").distinct().count()
-    assert_same(obs, batch_ingest.WEATHER_INGEST_SQL, small)
-    logged = [json.loads(r.value) for r in spark.read.text(paths.log).collect()]
-    expected = [json.loads(r.line) for r in stream_ingest.log_lines(spark, paths).collect()]
-    assert sorted(map(json.dumps, logged)) == sorted(map(json.dumps, expected))
+    assert_same(stream_ingest.observations(spark, paths), batch_ingest.WEATHER_INGEST_SQL, small)
+    assert stream_ingest.late_responses(spark, paths).isEmpty()
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("poll_id", "line").collect())
+
+    expected = rows(batch_ingest.weather_log_lines(spark, small))
+    assert rows(stream_ingest.log_lines(spark, paths)) == expected
+    # The lines come from the log itself: without one of its parts they are incomplete.
+    shutil.move(os.path.join(str(tmp_path / "ingest"), "weather_log", "batch=0"), str(tmp_path / "lost"))
+    assert len(rows(stream_ingest.log_lines(spark, paths))) < len(expected)

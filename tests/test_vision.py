@@ -23,6 +23,20 @@ def test_merge_keeps_best_of_overlapping_tile_boxes(spark):
     assert got == [(1, 8, 10.0, 0.8), (1, 8, 200.0, 0.9), (1, 14, 200.0, 0.6), (2, 8, 200.0, 0.5)]
 
 
+def test_no_two_merged_boxes_reach_the_threshold(spark):
+    rows = [
+        # The weakest box joins the first, which then covers most of the second.
+        ("A", 1, 0, 0, 0.0, 0.0, 40.0, 10.0, 0.9, 8, "boat"),
+        ("A", 1, 0, 0, 50.0, 0.0, 80.0, 10.0, 0.8, 8, "boat"),
+        ("A", 1, 0, 0, 15.0, 0.0, 70.0, 10.0, 0.7, 8, "boat"),
+        # Two boats side by side stay two.
+        ("A", 1, 0, 0, 200.0, 0.0, 240.0, 10.0, 0.6, 8, "boat"),
+        ("A", 1, 0, 0, 230.0, 0.0, 270.0, 10.0, 0.5, 8, "boat"),
+    ]
+    out = merge_tile_detections(spark.createDataFrame(rows, DET)).collect()
+    assert sorted((r.x1, r.x2, r.score) for r in out) == [(0.0, 80.0, 0.9), (200.0, 240.0, 0.6), (230.0, 270.0, 0.5)]
+
+
 def _frames(spark, ticks, resets=(1,)):
     return spark.createDataFrame([("A", t, t in resets) for t in ticks], "location string, tick long, reset boolean")
 

@@ -31,6 +31,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path``, on any storage that Spark reads, is a single file."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.isFile(jvm_path)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one data file."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

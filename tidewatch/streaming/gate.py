@@ -1,249 +1,135 @@
 """Streaming gate: frames and tracker boxes in, entry and exit events out.
 
-Frames and boxes of every camera are unioned into one stream of *items* and
-grouped by harbor.  ``applyInPandasWithState`` keeps, per harbor, the phase
-and last known zone of every visible track, both running totals, the last
-processed tick and the items of ticks not processed yet.  The state is
-checkpointed with the query, so a restart resumes with pending exits intact,
-and the Parquet sink commits each micro-batch once.
-
-A tick is processed when a frame with a later tick has arrived: the tracker's
-boxes of a tick land no later than the camera's next frame.  Ticks at or
-before the last processed tick are ignored.  When a feed ends, an
-``end`` punctuation item per harbor flushes the remaining ticks.
-
-The per-tick rules are those of the batch gate (``tidewatch.operators.gate``):
-``enter`` when a track that was first seen at the mouth reaches the inner
-zone, ``exit`` when a track that went from inner to mouth disappears, with
-totals read after the whole tick.
+Frames and boxes land in any order and in different micro-batches, and nothing
+tells when a tick is complete.  The gate therefore keeps *presence segments* as
+its state: one row per unbroken run of a track at a harbor, with the zones it
+saw.  Every micro-batch
+
+1. adds its frames and boxes to the landed items;
+2. finds the boxes whose tick it touched, and the known segments next to them;
+3. summarizes only those rows again and writes the segments that result, along
+   with a mark for each segment they replace.
+
+A batch writes below its own id, so a replay replaces its rows.  ``events`` reads
+the segments in force and gives the same events as the batch gate on everything
+that has landed so far; a row that arrives late changes only its own segment.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.operators.gate import DISPLAY_WIDTH
-from tidewatch.operators.zones import INNER, MOUTH, UNKNOWN, zone_lists
-from tidewatch.session import ship_package, use_utc
-from tidewatch.sources.tables import BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, read_table
+from tidewatch.operators import gate
+from tidewatch.operators.frames import distinct_frames
+from tidewatch.operators.sequences import DEFAULT_BLOCK
+from tidewatch.session import use_utc
+from tidewatch.sources.tables import BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, has_data, read_table
 from tidewatch.streaming import topics
 from tidewatch.streaming.reports import await_all
 
-# Largest number of harbors whose zones are shipped with the gate function.
-MAX_ZONE_HARBORS = 100_000
-
 ITEM_SCHEMA = (
-    "location string, tick long, kind string, ts timestamp, width int, track_id int, "
-    "x1 double, y1 double, x2 double, y2 double"
+    "location string, tick long, is_frame boolean, ts timestamp, width int, track_id int, "
+    "x1 double, y1 double, x2 double, y2 double, score double"
 )
-EVENT_SCHEMA = (
-    "location string, tick long, ts timestamp, event string, track_id int, zone_from string, "
-    "zone_to string, enter_total long, exit_total long"
+SEGMENT_SCHEMA = (
+    "location string, track_id int, first_tick long, last_tick long, first_known_zone string, "
+    "last_known_zone string, visited_inner boolean, first_inner_tick long"
 )
-STATE_SCHEMA = "blob string"
-EVENT_COLUMNS = [f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")]
+SEGMENT_KEYS = [*gate.TRACK_KEYS, "first_tick"]
+SEGMENT_VALUES = ["last_tick", "first_known_zone", "last_known_zone", "visited_inner", "first_inner_tick"]
+EVENT_COLUMNS = gate.EVENT_COLUMNS
 
 
 class GatePaths:
     def __init__(self, root: str):
         self.root = root
-        self.events = os.path.join(root, "events")
+        self.items = os.path.join(root, "items")
+        self.segments = os.path.join(root, "segments")
         self.checkpoint = os.path.join(root, "checkpoints", "gate")
-        self.control = os.path.join(root, "control")
-
-
-def _inside(poly: np.ndarray, px: np.ndarray, py: np.ndarray) -> np.ndarray:
-    """Point in polygon for many points; edges and vertices count as inside."""
-    x1, y1 = poly[:, 0][:, None], poly[:, 1][:, None]
-    x2, y2 = np.roll(poly[:, 0], -1)[:, None], np.roll(poly[:, 1], -1)[:, None]
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    on_edge = (
-        (cross == 0) & (px >= np.minimum(x1, x2)) & (px <= np.maximum(x1, x2))
-        & (py >= np.minimum(y1, y2)) & (py <= np.maximum(y1, y2))
-    ).any(axis=0)
-    straddles = (y1 > py) != (y2 > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x_at = np.where(straddles, (x2 - x1) * (py - y1) / np.where(y2 == y1, 1, y2 - y1) + x1, np.inf)
-    crossings = (straddles & (px < x_at)).sum(axis=0)
-    return on_edge | (crossings % 2 == 1)
-
-
-def classify(zones: list[tuple[str, np.ndarray]], px: np.ndarray, py: np.ndarray) -> np.ndarray:
-    out = np.full(px.shape, UNKNOWN, dtype=object)
-    undecided = np.ones(px.shape, dtype=bool)
-    for name, poly in zones:
-        hit = undecided & _inside(poly, px, py)
-        out[hit] = name
-        undecided &= ~hit
-    return out
-
-
-def _foot_points(boxes: pd.DataFrame, width) -> tuple[np.ndarray, np.ndarray]:
-    x1, x2, y2 = (np.trunc(boxes[c].to_numpy(dtype=float)) for c in ("x1", "x2", "y2"))
-    fx, fy = (x1 + x2) / 2.0, y2
-    if width is not None and not pd.isna(width) and width > DISPLAY_WIDTH:
-        k = float(DISPLAY_WIDTH) / float(width)
-        fx, fy = fx * k, fy * k
-    return fx, fy
-
-
-def _new_state() -> dict:
-    return {"last": None, "tracks": {}, "enters": 0, "exits": 0, "pending": []}
-
-
-def gate_function(zones_by_location: dict[str, list[tuple[str, list]]]):
-    """The per-harbor state function for ``applyInPandasWithState``."""
-    polys = {loc: [(name, np.asarray(v, dtype=float)) for name, v in zs] for loc, zs in zones_by_location.items()}
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (location,) = key
-        st = json.loads(state.get[0]) if state.exists else _new_state()
-        items = [b for b in batches]
-        new = pd.concat(items, ignore_index=True) if items else pd.DataFrame(columns=ITEM_COLUMNS)
-        if st["last"] is not None:
-            new = new[(new["kind"] == "end") | (new["tick"] > st["last"])]
-        pending = pd.DataFrame(st["pending"], columns=ITEM_COLUMNS)
-        buf = pd.concat([pending, new], ignore_index=True) if len(pending) else new
-        ended = bool((buf["kind"] == "end").any())
-        buf = buf[buf["kind"] != "end"]
-        frames = buf[buf["kind"] == "frame"].drop_duplicates("tick")
-        horizon = frames["tick"].max() if len(frames) else None
-        ready_ticks = sorted(t for t in frames["tick"].tolist() if ended or (horizon is not None and t < horizon))
-        zones = polys.get(location, [])
-        rows = []
-        for t in ready_ticks:
-            frame = frames[frames["tick"] == t].iloc[0]
-            boxes = buf[(buf["kind"] == "box") & (buf["tick"] == t) & buf["track_id"].notna()]
-            boxes = boxes.drop_duplicates("track_id")
-            fx, fy = _foot_points(boxes, frame["width"])
-            seen = dict(zip(boxes["track_id"].astype(int).tolist(), classify(zones, fx, fy).tolist()))
-            emitted = []
-            for track, zone in seen.items():
-                phase, last = st["tracks"].get(str(track), (None, None))
-                if zone != UNKNOWN and zone != last:
-                    if phase is None:
-                        phase = "approaching" if zone == MOUTH else "inside"
-                    elif phase == "approaching" and zone == INNER:
-                        phase = "inside"
-                        emitted.append(("enter", track, MOUTH, INNER))
-                    elif phase == "inside" and zone == MOUTH:
-                        phase = "leaving"
-                    elif phase == "leaving" and zone == INNER:
-                        phase = "inside"
-                    last = zone
-                st["tracks"][str(track)] = (phase, last)
-            for track in [k for k in st["tracks"] if int(k) not in seen]:
-                if st["tracks"][track][0] == "leaving":
-                    emitted.append(("exit", int(track), INNER, MOUTH))
-                del st["tracks"][track]
-            st["enters"] += sum(1 for e in emitted if e[0] == "enter")
-            st["exits"] += sum(1 for e in emitted if e[0] == "exit")
-            rows.extend(
-                (location, int(t), frame["ts"], e, tr, zf, zt, st["enters"], st["exits"]) for e, tr, zf, zt in emitted
-            )
-            st["last"] = int(t)
-        if st["last"] is not None:
-            buf = buf[buf["tick"] > st["last"]]
-        st["pending"] = json.loads(buf.to_json(orient="values", date_format="iso", date_unit="us"))
-        state.update((json.dumps(st),))
-        out = pd.DataFrame(rows, columns=EVENT_COLUMNS)
-        if len(out):
-            out["ts"] = pd.to_datetime(out["ts"], utc=True)
-        yield out
-
-    return step
-
-
-ITEM_COLUMNS = [f.split(" ")[0] for f in ITEM_SCHEMA.split(", ")]
-
-
-def items_stream(frames: DataFrame, boxes: DataFrame, control: DataFrame | None = None) -> DataFrame:
-    """Frames, boxes and punctuation as one stream of items."""
-    f = frames.select(
-        "location", "tick", F.lit("frame").alias("kind"), "ts", "width",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("track_id", "int"), ("x1", "double"), ("y1", "double"),
-                                                      ("x2", "double"), ("y2", "double"))],
-    )
-    b = boxes.select(
-        "location", "tick", F.lit("box").alias("kind"), F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("int").alias("width"), "track_id", "x1", "y1", "x2", "y2",
-    )
-    out = f.unionByName(b)
-    if control is not None:
-        out = out.unionByName(control.select(*ITEM_COLUMNS))
-    return out
-
-
-def zones_for_gate(zones: DataFrame) -> dict[str, list[tuple[str, list]]]:
-    """Zone polygons per harbor in priority order, for the gate function.
-
-    Zones are configuration; their harbor count is checked before they are
-    brought to the driver.
-    """
-    lists = zone_lists(zones)
-    if lists.count() > MAX_ZONE_HARBORS:
-        raise ValueError("too many harbors to ship zones with the streaming gate")
-    return {
-        r["location"]: [(z["zone"], [(v["x"], v["y"]) for v in z["vertices"]]) for z in r["_zones"]]
-        for r in lists.collect()
-    }
-
-
-def _control_stream(spark: SparkSession, paths: GatePaths) -> DataFrame:
-    if "://" not in paths.control:
-        os.makedirs(paths.control, exist_ok=True)
-    return spark.readStream.schema(ITEM_SCHEMA).parquet(paths.control)
-
-
-def end_feed(spark: SparkSession, paths: GatePaths, locations: DataFrame) -> None:
-    """Write an ``end`` punctuation item for every harbor."""
-    control = locations.select(
-        "location", F.lit(None).cast("long").alias("tick"), F.lit("end").alias("kind"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (("ts", "timestamp"), ("width", "int"), ("track_id", "int"),
-                                                      ("x1", "double"), ("y1", "double"), ("x2", "double"),
-                                                      ("y2", "double"))],
+
+
+def items_stream(frames: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Frames and tracked boxes as one stream."""
+    return frames.select("location", "tick", F.lit(True).alias("is_frame"), "ts", "width").unionByName(
+        boxes.where(F.col("track_id").isNotNull()).select(
+            "location", "tick", F.lit(False).alias("is_frame"), "track_id", "x1", "y1", "x2", "y2", "score"),
+        allowMissingColumns=True,
     )
-    control.write.mode("append").parquet(paths.control)
+
+
+def _block(tick: Column) -> Column:
+    return F.floor(tick / DEFAULT_BLOCK).cast("long")
+
+
+def _by_block(segments: DataFrame) -> DataFrame:
+    """Segments once per block of ticks that they, or the ticks next to them, lie in."""
+    blocks = F.sequence(_block(F.col("first_tick") - 1), _block(F.col("last_tick") + 1))
+    return segments.select(*gate.TRACK_KEYS, "first_tick", "last_tick", F.explode(blocks).alias("block"))
+
+
+def segments_in_force(spark: SparkSession, paths: GatePaths, before: int | None = None) -> DataFrame:
+    """The latest version of every segment, without replaced ones; ``before`` looks at earlier batches only."""
+    if not has_data(spark, paths.segments):
+        return spark.createDataFrame([], SEGMENT_SCHEMA)
+    written = spark.read.schema(f"{SEGMENT_SCHEMA}, batch_id long").parquet(paths.segments)
+    if before is not None:
+        written = written.where(F.col("batch_id") < before)
+    # Within a batch a new segment outranks the mark that replaces an old one with the same start.
+    version = F.struct("batch_id", F.col("last_tick").isNotNull())
+    latest = written.groupBy(*SEGMENT_KEYS).agg(F.max_by(F.struct(*SEGMENT_VALUES), version).alias("latest"))
+    return latest.select(*SEGMENT_KEYS, "latest.*").where(F.col("last_tick").isNotNull())
+
+
+def update_segments(batch: DataFrame, batch_id: int, zones: DataFrame, paths: GatePaths) -> None:
+    """Add a micro-batch of frames and boxes to the landed items and the segments."""
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{paths.items}/batch_id={batch_id}")
+    landed = spark.read.schema(f"{ITEM_SCHEMA}, batch_id long").parquet(paths.items).where(
+        F.col("batch_id") <= batch_id)
+    ticks = landed.where(F.col("batch_id") == batch_id).select("location", "tick").distinct()
+    boxes = landed.where(~F.col("is_frame")).drop("ts", "width").withColumn("block", _block(F.col("tick")))
+    # A frame that lands after its boxes tells their width, so it touches them too.
+    touched = boxes.join(ticks, on=["location", "tick"], how="left_semi")
+
+    known = _by_block(segments_in_force(spark, paths, before=batch_id))
+    adjacent = F.col("tick").between(F.col("first_tick") - 1, F.col("last_tick") + 1)
+    replaced = known.join(touched.select(*gate.TRACK_KEYS, "block", "tick"), on=[*gate.TRACK_KEYS, "block"]).where(
+        adjacent).select(*gate.TRACK_KEYS, "first_tick", "last_tick").distinct()
+    within = F.col("tick").between(F.col("first_tick"), F.col("last_tick"))
+    earlier = boxes.join(_by_block(replaced), on=[*gate.TRACK_KEYS, "block"]).where(within).select(*boxes.columns)
+
+    widths = distinct_frames(landed.where("is_frame"), ["location", "tick", "width"])
+    points = gate.rescale_to_display(gate.foot_points(touched.unionByName(earlier)), widths)
+    segments = gate.segment_summaries(gate.with_segments(gate.classify_tracks(points, zones)))
+    marks = replaced.select(*SEGMENT_KEYS)
+    segments.select(*SEGMENT_KEYS, *SEGMENT_VALUES).unionByName(marks, allowMissingColumns=True).write.mode(
+        "overwrite").parquet(f"{paths.segments}/batch_id={batch_id}")
 
 
 def run_gate(spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None,
-             max_files_per_trigger: int | None = None, finish: bool = True) -> GatePaths:
+             max_files_per_trigger: int | None = None) -> GatePaths:
     """Run the streaming gate over frames and boxes landing in ``folder``."""
-    ship_package(spark)
     paths = GatePaths(out_dir)
     use_utc(spark)
-    trig = trigger or {"processingTime": "30 seconds"}
-    zones = zones_for_gate(read_table(spark, folder, HARBOR_ZONES))
+    zones = read_table(spark, folder, HARBOR_ZONES)
     frames = topics.landed_stream(spark, folder, CAMERA_FRAMES, max_files_per_trigger=max_files_per_trigger)
     boxes = topics.landed_stream(spark, folder, BOAT_TRACKS, max_files_per_trigger=max_files_per_trigger)
-
-    def start() -> None:
-        items = items_stream(frames, boxes, _control_stream(spark, paths))
-        query = (
-            items.groupBy("location")
-            .applyInPandasWithState(gate_function(zones), EVENT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout)
-            .writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", paths.checkpoint)
-            .trigger(**trig)
-            .start(paths.events)
-        )
-        await_all(spark, [query])
-
-    start()
-    if finish and "availableNow" in trig:
-        end_feed(spark, paths, read_table(spark, folder, CAMERA_FRAMES).select("location").distinct())
-        start()
+    query = (
+        items_stream(frames, boxes).writeStream
+        .foreachBatch(lambda batch, batch_id: update_segments(batch, batch_id, zones, paths))
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"processingTime": "30 seconds"}))
+        .start()
+    )
+    await_all(spark, [query])
     return paths
 
 
 def events(spark: SparkSession, paths: GatePaths) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(paths.events)
+    """Entry and exit events of everything landed so far, with running totals per harbor."""
+    landed = spark.read.schema(ITEM_SCHEMA).parquet(paths.items)
+    ticks = distinct_frames(landed.where("is_frame"), ["location", "tick", "ts"])
+    return gate.segment_events(segments_in_force(spark, paths), ticks)

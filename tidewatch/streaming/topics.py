@@ -10,7 +10,6 @@ keys up in the blocks they touch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.sources import messages as msg
-from tidewatch.sources.tables import has_data, table_path
+from tidewatch.sources.tables import has_data, is_file, table_path
 
 # Columns of a landed topic table.
 LANDED_TOPIC_SCHEMA = T.StructType(
@@ -53,7 +52,7 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.Struct
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         # The file source wants a folder or a pattern; the pattern matches the one file.
         path = path + "*"
     return reader.parquet(path)
