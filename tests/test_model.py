@@ -81,7 +81,7 @@ def test_missing_features_do_not_fail(spark):
 
 @pytest.fixture(scope="module")
 def trained(spark, medium):
-    return S.Trained(spark, medium)
+    return S.Trained(harbor.hourly_weather(spark, medium))
 
 
 def test_tree_imitates_rule(trained):

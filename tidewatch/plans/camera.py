@@ -12,7 +12,7 @@ from tidewatch.operators import detection, gate, tracking, vision
 from tidewatch.operators.ingest import json_line, route_messages
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.operators.zones import calibration_mismatches
-from tidewatch.session import materialize, use_utc
+from tidewatch.session import materialize, run_dir, use_utc
 from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
 from tidewatch.sources.tables import (
     BOAT_DETECTIONS, BOAT_TRACKS, CAMERA_FRAMES, HARBOR_SITES, HARBOR_ZONES, ZONE_CHECKPOINTS, read_table,
@@ -99,14 +99,15 @@ def zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracks_to_ship_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate entry and exit events with running totals per harbor."""
+    """Write the gate's entry and exit events, with running totals per harbor, to a table; return it."""
     use_utc(spark)
-    return gate.gate_events(_segmented(spark, folder, written=True), frame_index(spark, folder))
+    return materialize(
+        gate.gate_events(_segmented(spark, folder, written=True), frame_index(spark, folder)), "ship_events")
 
 
 def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate events as ship event wire records."""
-    return gate.ship_records(tracks_to_ship_events(spark, folder))
+    """Log and publish the gate's events as ship event records in a fresh run folder; return the records."""
+    return spark.read.parquet(run_ship_event_records(spark, folder, run_dir(spark, "ship_records"))["records"])
 
 
 def run_ship_event_records(spark: SparkSession, folder: str, out_dir: str, bootstrap: str | None = None,
@@ -118,7 +119,7 @@ def run_ship_event_records(spark: SparkSession, folder: str, out_dir: str, boots
     the harbor's ship topic.  A publish failure is reported, not raised.
     """
     records_dir = os.path.join(out_dir, "ship_records")
-    ship_event_records(spark, folder).write.mode("overwrite").parquet(records_dir)
+    gate.ship_records(tracks_to_ship_events(spark, folder)).write.mode("overwrite").parquet(records_dir)
     records = spark.read.parquet(records_dir)
     log_dir = os.path.join(out_dir, "ship_log")
     append_log_lines(records.select(json_line(gate.SHIP_RECORD_COLUMNS).alias("line")), log_dir, batch_id)

@@ -15,7 +15,7 @@ from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
 from tidewatch.session import run_dir, size_for_input, use_utc
 from tidewatch.sources import messages as msg
-from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_table, table_path
+from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, path_exists, read_table, table_path
 
 
 def decode_ship_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,44 +136,59 @@ def stratified_holdout_split(spark: SparkSession, folder: str, test_share: float
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def run_batch_report(spark: SparkSession, folder: str, out_dir: str, show: bool = False) -> dict:
+    """Write the batch report of the landed topics (see ``write_report``)."""
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
+    if not path_exists(spark, table_path(folder, SHIP_MESSAGES)):
+        return {}
+    weather = hourly = None
+    if path_exists(spark, table_path(folder, WEATHER_MESSAGES)):
+        weather, hourly = decode_weather_messages(spark, folder), hourly_weather(spark, folder)
+    return write_report(decode_ship_messages(spark, folder), weather, hourly, out_dir, show)
 
 
-def run_batch_report(spark: SparkSession, folder: str, out_dir: str, show: bool = False) -> dict:
-    """Write the batch report tables, overwriting earlier outputs.
+def run_event_log_report(spark: SparkSession, ship_log: str, weather_log: str, out_dir: str, show: bool = False) -> dict:
+    """Write the batch report of two JSON-lines event logs (see ``write_report``).
+
+    Every line counts, repeated ones too.  Of an hour's observations with the same
+    time, the one with the greatest line is used.
+    """
+    use_utc(spark)
+    size_for_input(spark, [ship_log, weather_log])
+    if not path_exists(spark, ship_log):
+        return {}
+    ships = msg.read_event_log(spark, ship_log, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS).drop("value")
+    weather = hourly = None
+    if path_exists(spark, weather_log):
+        lines = msg.read_event_log(spark, weather_log, msg.WEATHER_SCHEMA, msg.WEATHER_COLUMNS)
+        weather, hourly = lines.drop("value"), wx.latest_weather_per_hour(lines, tie_breakers=["value"])
+    return write_report(ships, weather, hourly, out_dir, show)
+
+
+def write_report(ships: DataFrame, weather: DataFrame | None, hourly: DataFrame | None, out_dir: str,
+                 show: bool = False) -> dict:
+    """Write the report tables of decoded records, overwriting earlier outputs.
 
     Tables: ``ships`` and ``weather`` (decoded records with ``ts``),
-    ``hourly_traffic``, ``occupancy`` and ``ship_weather``.  Decoded records
+    ``hourly_traffic``, ``occupancy`` and ``ship_weather``.  Decoded ships
     are written first and the reports read them back, so the JSON is parsed
-    once and later stages do not depend on the raw input's lineage.  With no
-    ship input nothing is written; with no weather input ``weather`` and
-    ``ship_weather`` are skipped.
+    once and later stages do not depend on the raw input's lineage.  Without
+    weather, ``weather`` and ``ship_weather`` are skipped.
     """
-    use_utc(spark)
-    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
+    spark = ships.sparkSession
     written: dict[str, str] = {}
-    if not _exists(spark, table_path(folder, SHIP_MESSAGES)):
-        return written
 
-    def out(name: str) -> str:
+    def write(name: str, table: DataFrame) -> None:
         written[name] = f"{out_dir.rstrip('/')}/{name}"
-        return written[name]
-
-    decode_ship_messages(spark, folder).write.mode("overwrite").parquet(out("ships"))
-    ship_rows = spark.read.parquet(written["ships"]).drop("kafka_partition", "kafka_offset")
-    tr.hourly_traffic(ship_rows).select("hour", "location", "enters", "exits", "events").write.mode(
-        "overwrite").parquet(out("hourly_traffic"))
-    tr.occupancy(ship_rows).select("location", "enter_total", "exit_total", "occupancy").write.mode(
-        "overwrite").parquet(out("occupancy"))
-    if _exists(spark, table_path(folder, WEATHER_MESSAGES)):
-        raw = read_table(spark, folder, WEATHER_MESSAGES)
-        decoded = msg.decode_records(raw, msg.WEATHER_SCHEMA, msg.WEATHER_COLUMNS, extra=["value"])
-        msg.distinct_messages(decoded).drop("value").write.mode("overwrite").parquet(out("weather"))
-        hourly = wx.latest_weather_per_hour(decoded)
-        wx.enrich_ships(ship_rows, hourly).write.mode("overwrite").parquet(out("ship_weather"))
+        table.write.mode("overwrite").parquet(written[name])
+
+    write("ships", ships)
+    ship_rows = spark.read.parquet(written["ships"])
+    write("hourly_traffic", tr.hourly_traffic(ship_rows).select("hour", "location", "enters", "exits", "events"))
+    write("occupancy", tr.occupancy(ship_rows).select("location", "enter_total", "exit_total", "occupancy"))
+    if weather is not None:
+        write("weather", weather)
+        write("ship_weather", wx.enrich_ships(ship_rows, hourly))
     if show:
         for name in ("hourly_traffic", "occupancy", "ship_weather"):
             if name in written:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import ingest
-from tidewatch.session import run_dir, size_for_input, use_utc
+from tidewatch.session import materialize, run_dir, size_for_input, use_utc
 from tidewatch.sources import messages as msg
 from tidewatch.sources.sinks import append_log_lines, publish, report_rejects
 from tidewatch.sources.tables import HARBOR_SITES, WEATHER_MESSAGES, WEATHER_PAYLOADS, read_table, table_path
@@ -29,21 +29,31 @@ def weather_observations(spark: SparkSession, folder: str) -> DataFrame:
     ).select(*ingest.OBSERVATION_COLUMNS)
 
 
-def weather_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The event-log line of every normalized observation."""
-    return ingest.weather_log_lines(weather_observations(spark, folder))
+def weather_log_lines(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    """Write the event-log line of every normalized observation to the log; return the lines with their polls.
 
+    Without ``log_dir`` the log is a new run folder.
+    """
+    lines = materialize(ingest.weather_log_lines(weather_observations(spark, folder)), "weather_lines")
+    append_log_lines(lines, log_dir or run_dir(spark, "weather_log"), 0)
+    return lines
+
+
+def keyed_topic_messages(spark: SparkSession, folder: str, bootstrap: str | None = None) -> DataFrame:
+    """Publish the normalized observations as keyed messages; return the messages.
 
-def keyed_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed broker messages of the normalized observations."""
+    Without a broker address, or when publishing fails, that is logged.
+    """
     messages, rejects = ingest.route_messages(
         weather_observations(spark, folder), read_table(spark, folder, HARBOR_SITES), msg.WEATHER_COLUMNS
     )
     report_rejects(rejects)
+    messages = materialize(messages, "weather_topic_messages")
+    published = publish(messages, bootstrap)
+    if not published.ok:
+        log.warning("weather publish failed: %s", published.error)
     return messages
 
-
-
 def weather_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each harbor's latest weather record in the landed topic."""
     use_utc(spark)

@@ -9,11 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.rules import DEFAULT_RULE
+from tidewatch.functions.time import utc_hour
 from tidewatch.operators import model as tree
 from tidewatch.operators import suitability as suit
 from tidewatch.operators import traffic as tr
+from tidewatch.operators import weather as wx
 from tidewatch.plans import harbor
-from tidewatch.session import materialize, run_dir, size_for_input
+from tidewatch.session import materialize, run_dir, size_for_input, use_utc
+from tidewatch.sources.messages import WEATHER_MEASURES
 from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, read_first_present, table_path
 
 log = logging.getLogger(__name__)
@@ -24,14 +28,15 @@ HOURLY_SUITABILITY_COLUMNS = [
     "suitability_prob", "departures", "arrivals",
 ]
 
+# Ship fields that the report counts or lists.
+SHIP_FIELDS = ["ts", "location", "event", "track_id", "zone_from", "zone_to"]
+
 
 class Trained:
     """The split hours, the fitted tree and the scored hours of one run."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: tree.TreeSettings = tree.DEFAULT_TREE):
-        self.spark = spark
-        self.settings = settings
-        labeled = suit.hour_features(harbor.rule_labels(spark, folder))
+    def __init__(self, hourly: DataFrame, settings: tree.TreeSettings = tree.DEFAULT_TREE):
+        labeled = suit.hour_features(suit.label_hours(hourly, DEFAULT_RULE))
         # Written once: training, scoring and metrics all read the same split.
         split = suit.stratified_split(labeled, "rule_suitable", settings.test_share, settings.seed)
         self.hours = materialize(split, "split_hours")
@@ -49,36 +54,33 @@ class Trained:
 
 def score_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather hour with the tree's class and class-1 probability."""
-    return Trained(spark, folder).scored.select(
+    return Trained(harbor.hourly_weather(spark, folder)).scored.select(
         "hour", "location", "rule_suitable", "predicted_suitable", "suitability_prob"
     )
 
 
 def evaluate_suitability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of the tree against the rule on held-out hours."""
-    trained = Trained(spark, folder)
+    trained = Trained(harbor.hourly_weather(spark, folder))
     log.info("suitability model metrics: %s", json.dumps(trained.metrics()))
     return trained.confusion()
 
 
 def explain_suitability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Named feature importances and the tree's rules as text."""
-    return tree.explain(Trained(spark, folder).model, spark)
+    return tree.explain(Trained(harbor.hourly_weather(spark, folder)).model, spark)
 
 
 def save_suitability_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Save the tree with its feature list and rule parameters; return the metadata row."""
     target = path or run_dir(spark, "suitability_model")
-    return tree.save_model(Trained(spark, folder).model, target, spark)
-
-
-def _departures(spark: SparkSession, folder: str, scored: DataFrame) -> DataFrame:
-    return suit.departures_in_hours(harbor.enriched_ships_with_hour(spark, folder), scored, "predicted_suitable")
+    return tree.save_model(Trained(harbor.hourly_weather(spark, folder)).model, target, spark)
 
 
 def departures_in_predicted_suitable_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Departing ships in hours the tree predicts suitable, with that hour's weather."""
-    return _departures(spark, folder, Trained(spark, folder).scored)
+    scored = Trained(harbor.hourly_weather(spark, folder)).scored
+    return suit.departures_in_hours(harbor.enriched_ships_with_hour(spark, folder), scored, "predicted_suitable")
 
 
 def report_ship_events(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -88,20 +90,43 @@ def report_ship_events(spark: SparkSession, report_dir: str) -> DataFrame:
 
 
 def run_suitability_report(spark: SparkSession, folder: str, out_dir: str) -> dict:
+    """Write the suitability report of the landed topics (see ``write_report``)."""
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
+    # Decoded once for the traffic counts and the list of departures.
+    ships = materialize(harbor.ships(spark, folder, SHIP_FIELDS), "suitability_ships")
+    return write_report(harbor.hourly_weather(spark, folder), ships, out_dir)
+
+
+def run_suitability_from_report(spark: SparkSession, report_dir: str, out_dir: str) -> dict:
+    """Write the suitability report from the tables that an earlier batch report saved.
+
+    Fails when the report has no weather, or neither of its ship tables.  Of an
+    hour's observations with the same time, the one with the greatest values is used.
+    """
+    use_utc(spark)
+    weather = read_first_present(spark, [os.path.join(report_dir, "weather")])
+    hourly = wx.latest_weather_per_hour(weather, tie_breakers=WEATHER_MEASURES)
+    ships = report_ship_events(spark, report_dir).select(*SHIP_FIELDS, utc_hour(F.col("ts")).alias("hour"))
+    return write_report(hourly, ships, out_dir)
+
+
+def write_report(hourly_weather: DataFrame, ships: DataFrame, out_dir: str) -> dict:
     """Train, score, join traffic and write the report tables and the model.
 
     Writes ``hourly_suitability`` and ``departures_suitable_weather`` (always,
     even when empty, overwriting earlier runs) and the saved model; returns
     the paths and the evaluation metrics.
     """
-    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
-    trained = Trained(spark, folder)
-    traffic = tr.hourly_departures_arrivals(harbor.ships(spark, folder, harbor.TRAFFIC_FIELDS))
+    spark = ships.sparkSession
+    trained = Trained(hourly_weather)
+    traffic = tr.hourly_departures_arrivals(ships)
     hourly = suit.hours_with_traffic(trained.scored, traffic).select(*HOURLY_SUITABILITY_COLUMNS)
     hourly_path = os.path.join(out_dir, "hourly_suitability")
     hourly.write.mode("overwrite").parquet(hourly_path)
     departures_path = os.path.join(out_dir, "departures_suitable_weather")
-    _departures(spark, folder, trained.scored).write.mode("overwrite").parquet(departures_path)
+    departures = suit.departures_in_hours(
+        wx.join_hour_weather(ships, trained.hours), trained.scored, "predicted_suitable")
+    departures.write.mode("overwrite").parquet(departures_path)
     model_path = os.path.join(out_dir, "model")
     tree.save_model(trained.model, model_path, spark)
     report = trained.metrics()

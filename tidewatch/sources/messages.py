@@ -137,8 +137,6 @@ def read_event_log(spark, path: str, schema: T.StructType, columns: list[str]) -
     """Typed records with ``ts`` and ``hour`` from a JSON-lines event log.
 
     Each line is decoded like a broker value; blank or malformed lines give
-    rows of nulls, as they do on the topic.
+    rows of nulls, as they do on the topic.  The line itself stays as ``value``.
     """
-    lines = spark.read.text(path)
-    rec = parse_record(F.col("value"), schema).alias("rec")
-    return with_event_time(lines.select(rec).select(*[F.col(f"rec.{c}").alias(c) for c in columns]))
+    return decode_records(spark.read.text(path).select("value"), schema, columns, keep_keys=False, extra=["value"])

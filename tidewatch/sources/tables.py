@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path``, on any storage that Spark reads, is there."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path``, on any storage that Spark reads, is a single file."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,9 +3,13 @@
 Frames (with their ``reset`` flag) and detector boxes are unioned into one
 item stream and grouped by camera.  ``applyInPandasWithState`` keeps the
 tracker of the current clip, the last processed tick and the items of ticks
-not processed yet; a reset frame replaces the tracker with a fresh one.  As
-in the streaming gate, a tick is processed once a later frame has arrived,
-and an ``end`` item flushes a finished feed.
+not processed yet; a reset frame replaces the tracker with a fresh one.
+
+Tracking follows the order of frames, so a tick has to be closed at some point:
+once a later frame and a later box have arrived, or ``MAX_WAIT`` later frames'
+worth of ticks where a camera sees no boats, or an ``end`` item that finishes the
+feed.  A box that lands after that, or whose frame does, comes out without a
+track id instead of being lost.
 """
 
 from __future__ import annotations
@@ -34,6 +38,10 @@ ITEM_SCHEMA = (
 ITEM_COLUMNS = [f.split(" ")[0] for f in ITEM_SCHEMA.split(", ")]
 
 
+# Ticks that a frame waits for later boxes: an hour at 15 frames per second.
+MAX_WAIT = 54_000
+
+
 class TrackerPaths:
     def __init__(self, root: str):
         self.tracks = os.path.join(root, "tracks")
@@ -44,17 +52,21 @@ class TrackerPaths:
 def tracker_function(settings: TrackerSettings):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (location,) = key
-        st = json.loads(state.get[0]) if state.exists else {"last": None, "tracker": None, "pending": []}
+        st = json.loads(state.get[0]) if state.exists else {"last": None, "last_box": -1, "tracker": None, "pending": []}
         parts = list(batches)
         new = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=ITEM_COLUMNS)
-        if st["last"] is not None:
-            new = new[(new["kind"] == "end") | (new["tick"] > st["last"])]
+        late_frame = (new["kind"] == "frame") & (new["tick"] <= (-1 if st["last"] is None else st["last"]))
+        new = new[~late_frame]
         pending = pd.DataFrame(st["pending"], columns=ITEM_COLUMNS)
         buf = pd.concat([pending, new], ignore_index=True) if len(pending) else new
         ended = bool((buf["kind"] == "end").any())
         buf = buf[buf["kind"] != "end"]
         frames = buf[buf["kind"] == "frame"].drop_duplicates("tick").sort_values("tick")
-        horizon = frames["tick"].max() if len(frames) else None
+        boxes_by_tick = dict(list(buf[buf["kind"] == "box"].groupby("tick")))
+        st["last_box"] = int(max([st["last_box"], *boxes_by_tick]))
+        newest = int(frames["tick"].max()) if len(frames) else -1
+        horizon = max(min(newest, st["last_box"]), newest - MAX_WAIT)
+        no_boxes = buf.iloc[:0]
         tracker = BoxTracker.from_dict(st["tracker"]) if st["tracker"] else BoxTracker(settings)
         rows = []
         for _, frame in frames.iterrows():
@@ -63,7 +75,7 @@ def tracker_function(settings: TrackerSettings):
                 break
             if bool(frame["reset"]):
                 tracker = BoxTracker(settings)
-            dets = buf[(buf["kind"] == "box") & (buf["tick"] == t)]
+            dets = boxes_by_tick.pop(t, no_boxes)
             dets = dets.sort_values(["score", "x1", "y1"], ascending=[False, True, True])
             boxes = dets[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float).reshape(-1, 4)
             scores = dets["score"].to_numpy(dtype=float)
@@ -71,6 +83,9 @@ def tracker_function(settings: TrackerSettings):
                 rows.append((location, t, track_id, *box, score, settings.class_id))
             st["last"] = t
         if st["last"] is not None:
+            for t in [t for t in boxes_by_tick if t <= st["last"]]:
+                late = boxes_by_tick[t][["x1", "y1", "x2", "y2", "score"]].to_numpy(dtype=float).tolist()
+                rows.extend((location, int(t), None, *box, settings.class_id) for box in late)
             buf = buf[buf["tick"] > st["last"]]
         st["tracker"] = json.loads(json.dumps(tracker.to_dict(), default=_plain))
         st["pending"] = json.loads(buf.to_json(orient="values"))
@@ -106,8 +121,8 @@ def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict |
                                 *[v.alias(k) for k, v in nulls.items()])
     box_items = dets.select("location", "tick", F.lit("box").alias("kind"), F.lit(None).cast("boolean").alias("reset"),
                             *[F.col(c).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")], "score")
-    if "://" not in paths.control:
-        os.makedirs(paths.control, exist_ok=True)
+    # An empty table makes the folder on any storage.
+    spark.createDataFrame([], ITEM_SCHEMA).write.mode("append").parquet(paths.control)
     control = spark.readStream.schema(ITEM_SCHEMA).parquet(paths.control)
 
     def start() -> None:
