@@ -77,10 +77,13 @@ def save_suitability_model(spark: SparkSession, folder: str, path: str | None =
     return tree.save_model(Trained(harbor.hourly_weather(spark, folder)).model, target, spark)
 
 
+def _departures(spark: SparkSession, folder: str, scored: DataFrame) -> DataFrame:
+    return suit.departures_in_hours(harbor.enriched_ships_with_hour(spark, folder), scored, "predicted_suitable")
+
+
 def departures_in_predicted_suitable_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Departing ships in hours the tree predicts suitable, with that hour's weather."""
-    scored = Trained(harbor.hourly_weather(spark, folder)).scored
-    return suit.departures_in_hours(harbor.enriched_ships_with_hour(spark, folder), scored, "predicted_suitable")
+    return _departures(spark, folder, Trained(harbor.hourly_weather(spark, folder)).scored)
 
 
 def report_ship_events(spark: SparkSession, report_dir: str) -> DataFrame:
