@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.sequences import previous_value, running_count
+from tidewatch.session import materialize
+
 FRAME_KEYS = ["location", "tick"]
 
 
@@ -38,8 +41,6 @@ def cap_frame_rate(frames: DataFrame, rate: int = 15) -> DataFrame:
     running count, so it is computed as a bucketed prefix count (see
     ``tidewatch.operators.sequences``) rather than one window per camera.
     """
-    from tidewatch.operators.sequences import running_count
-
     scaled = F.unix_micros("ts") * F.lit(rate)
     bucket = F.call_function("div", scaled - F.pmod(scaled, F.lit(1_000_000)), F.lit(1_000_000))  # exact in integers
     first = Window.partitionBy("location", "_bucket").orderBy(F.col("ts"), F.col("tick"))
@@ -78,3 +79,30 @@ def frame_tiles(frames: DataFrame, tile: int = 256, overlap: float = 0.5) -> Dat
             F.least(F.lit(tile), h).cast("int").alias("tile_h"),
         )
     )
+
+
+def clip_health(frames: DataFrame, exits: DataFrame) -> DataFrame:
+    """Per clip: its span, frames, truncated and failed frames, longest gap and exits at failed frames.
+
+    A clip starts at each frame with ``reset``; frames before a camera's first
+    reset form one too.  ``exits`` counts the gate's exits per (location, tick).
+    A failed frame has no boxes, so the gate takes the boats for departed.
+    """
+    need = F.col("width").cast("bigint") * F.col("height").cast("bigint") * F.lit(3)
+    failed = F.col("detector_error").isNotNull()
+    flagged = frames.join(exits, on=FRAME_KEYS, how="left").select(
+        *FRAME_KEYS, "ts", F.when(F.col("reset"), F.col("tick")).alias("starts"), (F.col("data_len") < need).alias("truncated"),
+        failed.alias("failed"), F.when(failed, F.col("exits")).alias("failure_exits"),
+    )
+    flagged = materialize(flagged, "flagged_frames")
+    clips = previous_value(flagged, ["location"], "tick", "starts", name="earlier").withColumn(
+        "clip", F.coalesce("starts", "earlier", F.lit(-1))
+    )
+    gaps = previous_value(materialize(clips, "clip_frames"), ["location", "clip"], "tick", "ts", name="last_ts")
+    return gaps.groupBy("location", "clip").agg(
+        F.min("tick").alias("first_tick"), F.min_by("ts", "tick").alias("started_at"), F.max_by("ts", "tick").alias("ended_at"),
+        F.count(F.lit(1)).alias("frames"), F.count_if("truncated").alias("truncated_frames"),
+        F.count_if("failed").alias("failed_frames"),
+        F.max(F.unix_micros("ts") - F.unix_micros("last_ts")).alias("longest_gap_us"),
+        F.coalesce(F.sum("failure_exits"), F.lit(0)).cast("bigint").alias("failure_exits"),
+    ).drop("clip")

@@ -17,17 +17,9 @@ from tidewatch.sources.messages import WEATHER_COLUMNS
 
 CURRENT_SCHEMA = "struct<current: map<string,string>>"
 
-# Largest number of harbor configuration rows that are broadcast.
-MAX_BROADCAST_SITES = 100_000
-
 OBSERVATION_COLUMNS = ["poll_id", "stream", "location", "timestamp", "ts", *WEATHER_COLUMNS[3:]]
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_SITES) -> DataFrame:
-    """Broadcast a configuration table once its row count is checked."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def poll_bodies(payloads: DataFrame) -> DataFrame:
     """One row per (poll_id, location) with its forecast and marine bodies.
 
@@ -80,7 +72,7 @@ def observations_from_polls(bodies: DataFrame, sites: DataFrame) -> DataFrame:
     polls = merged_current(bodies)
     m = F.col("current")
     time = m.getItem("time")
-    tz = small_side(sites.select("location", "timezone").dropDuplicates(["location"]))
+    tz = sites.select("location", "timezone").dropDuplicates(["location"])
     timed = (
         polls.where(time.isNotNull() & (time != ""))
         .join(tz, on="location", how="left")
@@ -147,7 +139,7 @@ def route_messages(records: DataFrame, sites: DataFrame, value_columns: list[str
     JSON.  Records of another stream, or whose location matches no harbor
     exactly, are returned as rejects with a reason.
     """
-    topics = small_side(sites.select("location", "ship_topic", "weather_topic").dropDuplicates(["location"]))
+    topics = sites.select("location", "ship_topic", "weather_topic").dropDuplicates(["location"])
     stream = F.coalesce(F.col("stream"), F.lit("weather"))
     staged = records.withColumn("stream", stream).join(topics, on="location", how="left")
     topic = F.when(F.col("stream") == "ships", F.col("ship_topic")).when(
@@ -178,7 +170,7 @@ def feed_audit(records: DataFrame, sites: DataFrame, order: list[str]) -> DataFr
     ``missing_fields`` (any audit field null; NaN counts as present) or
     ``ok``; ``missing`` lists the null fields in order.
     """
-    harbors = small_side(sites.select("location").distinct())
+    harbors = sites.select("location").distinct()
     seq = F.struct(*[F.col(c) for c in order])
     last = (
         records.join(harbors, on="location", how="left_semi")

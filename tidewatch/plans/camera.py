@@ -78,6 +78,17 @@ def zone_calibration_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def camera_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Camera and detector faults per recording clip, with the ship exits that failed frames set off."""
+    use_utc(spark)
+    columns = ["location", "tick", "ts", "reset", "width", "height", "data_len", "detector_error"]
+    frames = fr.distinct_frames(read_table(spark, folder, CAMERA_FRAMES), columns)
+    exits = tracks_to_ship_events(spark, folder).where(F.col("event") == "exit").groupBy("location", "tick").agg(
+        F.count(F.lit(1)).alias("exits")
+    )
+    return fr.clip_health(frames, exits)
+
+
 def _segmented(spark: SparkSession, folder: str, written: bool = False) -> DataFrame:
     segmented = gate.with_segments(zone_classification(spark, folder))
     if written:
