@@ -36,16 +36,16 @@ class PublishResult:
     error: str | None = None
 
 
-def kafka_source_options(bootstrap: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options of a Kafka stream scan of one topic."""
-    return {"kafka.bootstrap.servers": bootstrap, "subscribe": topic, "startingOffsets": starting_offsets}
+def kafka_source_options(bootstrap: str, topics: list[str], starting_offsets: str = "latest") -> dict[str, str]:
+    """Options of a Kafka stream scan of some topics; a restart goes on from its checkpoint instead."""
+    return {"kafka.bootstrap.servers": bootstrap, "subscribe": ",".join(topics), "startingOffsets": starting_offsets}
 
 
-def read_topic_stream(spark: SparkSession, bootstrap: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """Stream of one broker topic: partition, offset, timestamp, key, value."""
-    raw = spark.readStream.format("kafka").options(**kafka_source_options(bootstrap, topic, starting_offsets)).load()
+def read_topic_stream(spark: SparkSession, bootstrap: str, topics: list[str], starting_offsets: str = "latest") -> DataFrame:
+    """Stream of broker topics: topic, partition, offset, timestamp, key, value."""
+    raw = spark.readStream.format("kafka").options(**kafka_source_options(bootstrap, topics, starting_offsets)).load()
     return raw.selectExpr(
-        "partition AS kafka_partition", "offset AS kafka_offset", "timestamp AS broker_ts", "key", "value"
+        "topic", "partition AS kafka_partition", "offset AS kafka_offset", "timestamp AS broker_ts", "key", "value"
     )
 
 

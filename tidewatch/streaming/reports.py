@@ -31,6 +31,7 @@ from tidewatch.operators import traffic as tr
 from tidewatch.operators import weather as wx
 from tidewatch.sources import messages as msg
 from tidewatch.session import size_for_input, use_utc
+from tidewatch.sources.sinks import read_topic_stream
 from tidewatch.sources.tables import SHIP_MESSAGES, WEATHER_MESSAGES, table_path
 from tidewatch.streaming import topics
 
@@ -44,6 +45,7 @@ TRAFFIC_SCHEMA = T.StructType([
     T.StructField("enters", T.LongType()), T.StructField("exits", T.LongType()),
     T.StructField("events", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
+TOPIC_TRAFFIC_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), *[f for f in TRAFFIC_SCHEMA if f.name != "location"]])
 OCCUPANCY_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()), T.StructField("enter_total", T.IntegerType()),
     T.StructField("exit_total", T.IntegerType()), T.StructField("batch_id", T.LongType()),
@@ -61,6 +63,7 @@ class ReportPaths:
         self.weather_checkpoint = os.path.join(root, "checkpoints", "weather_archive")
         self.analysis_checkpoint = os.path.join(root, "checkpoints", "analysis")
         self.traffic = os.path.join(root, "partials", "hourly_traffic")
+        self.topic_traffic = os.path.join(root, "partials", "topic_traffic")
         self.occupancy = os.path.join(root, "partials", "occupancy")
         self.ship_weather = os.path.join(root, "partials", "ship_weather")
 
@@ -86,6 +89,9 @@ def analyze_batch(batch: DataFrame, batch_id: int, paths: ReportPaths,
         if "traffic" in parts:
             tr.hourly_traffic(ships).select("hour", "location", "enters", "exits", "events").write.mode(
                 "overwrite").parquet(_batch_dir(paths.traffic, batch_id))
+            if "topic" in ships.columns:
+                by_topic = tr.hourly_traffic(ships.withColumn("location", F.col("topic"))).withColumnRenamed("location", "topic")
+                by_topic.write.mode("overwrite").parquet(_batch_dir(paths.topic_traffic, batch_id))
         if "occupancy" in parts:
             ships.groupBy("location").agg(
                 F.max("enter_total").alias("enter_total"), F.max("exit_total").alias("exit_total")
@@ -130,9 +136,11 @@ def start_console(decoded: DataFrame, label: str, trigger: dict) -> StreamingQue
     )
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(spark: SparkSession, queries: list[StreamingQuery], drain: bool = True) -> None:
     """Wait for the queries; when one ends with an error, stop all and raise.
 
+    With ``drain`` every query ends by itself; otherwise one that ends stops the others.
+
     Only these queries count: terminations of other queries in the session
     (earlier runs, other jobs) neither end the wait nor raise here.
     """
@@ -142,7 +150,8 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
             failed = [q for q in queries if not q.isActive and q.exception() is not None]
             if failed:
                 raise failed[0].exception()
-            if not any(q.isActive for q in queries):
+            active = [q.isActive for q in queries]
+            if not any(active) or not (drain or all(active)):
                 return
             try:
                 spark.streams.awaitAnyTermination(10)
@@ -164,13 +173,39 @@ def run_report(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
     fails.  With ``{"availableNow": True}`` they consume what has landed and
     return; weather is archived first so that enrichment can see it.
     """
+    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
+    ships_raw, weather_raw = (
+        topics.landed_stream(spark, folder, table, topics.LANDED_TOPIC_SCHEMA, max_files_per_trigger)
+        for table in (SHIP_MESSAGES, WEATHER_MESSAGES)
+    )
+    return report_streams(spark, ships_raw, weather_raw, out_dir, trigger, parts, console)
+
+
+def run_broker_report(spark: SparkSession, sites: DataFrame, bootstrap: str, out_dir: str, starting_offsets: str = "latest",
+                      trigger: dict | None = None, console: bool = False) -> ReportPaths:
+    """Run the streaming report on the broker's topics, as each harbor's configuration names them.
+
+    A first start reads from ``starting_offsets``, a restart from its checkpoints.
+    """
+    # Configuration: a topic or two per harbor.
+    names = sites.select("ship_topic", "weather_topic").distinct().collect()
+    ships_raw, weather_raw = (
+        read_topic_stream(spark, bootstrap, sorted({row[kind] for row in names if row[kind]}), starting_offsets)
+        for kind in ("ship_topic", "weather_topic")
+    )
+    return report_streams(spark, ships_raw, weather_raw, out_dir, trigger, console=console)
+
+
+def report_streams(spark: SparkSession, ships_raw: DataFrame, weather_raw: DataFrame, out_dir: str, trigger: dict | None = None,
+                   parts: tuple[str, ...] = ("archive", "traffic", "occupancy", "ship_weather"),
+                   console: bool = False) -> ReportPaths:
+    """Archive and analyse a stream of ship records and one of weather records (see ``run_report``).
+
+    Where the ship stream has a ``topic``, traffic is counted per topic too.
+    """
     use_utc(spark)
     trig = trigger or DEFAULT_TRIGGER
-    size_for_input(spark, [table_path(folder, SHIP_MESSAGES), table_path(folder, WEATHER_MESSAGES)])
     paths = ReportPaths(out_dir)
-    ships_raw = topics.landed_stream(spark, folder, SHIP_MESSAGES, topics.LANDED_TOPIC_SCHEMA, max_files_per_trigger)
-    weather_raw = topics.landed_stream(spark, folder, WEATHER_MESSAGES, topics.LANDED_TOPIC_SCHEMA,
-                                       max_files_per_trigger)
     queries: list[StreamingQuery] = []
     drain = "availableNow" in trig
     if "archive" in parts:
@@ -186,7 +221,7 @@ def run_report(spark: SparkSession, folder: str, out_dir: str, trigger: dict | N
     if console:
         queries.append(start_console(topics.decoded_ship_stream(ships_raw), "ships", trig))
         queries.append(start_console(topics.decoded_weather_stream(weather_raw), "weather", trig))
-    await_all(spark, queries)
+    await_all(spark, queries, drain)
     return paths
 
 
@@ -198,6 +233,12 @@ def merged_traffic(spark: SparkSession, paths: ReportPaths) -> DataFrame:
     )
 
 
+def merged_topic_traffic(spark: SparkSession, paths: ReportPaths) -> DataFrame:
+    """Hourly traffic per ship topic, summed over all partials."""
+    partials = spark.read.schema(TOPIC_TRAFFIC_SCHEMA).parquet(paths.topic_traffic)
+    return partials.groupBy("topic", "hour").agg(*[F.sum(c).alias(c) for c in ("enters", "exits", "events")])
+
+
 def merged_occupancy(spark: SparkSession, paths: ReportPaths) -> DataFrame:
     """Occupancy from the maxima of the per-batch maxima."""
     partials = spark.read.schema(OCCUPANCY_SCHEMA).parquet(paths.occupancy)

@@ -35,12 +35,21 @@ LANDED_TOPIC_SCHEMA = T.StructType(
 
 # Broker offsets whose keys are looked up together.
 OFFSETS_PER_BLOCK = 1_000_000
-SEEN_SCHEMA = "kafka_partition int, kafka_offset long, batch_id long, offset_block long"
+SEEN_SCHEMA = "topic string, kafka_partition int, kafka_offset long, batch_id long, offset_block long"
 
 SHIP_ARCHIVE_COLUMNS = [*msg.SHIP_COLUMNS, "ts"]
 WEATHER_ARCHIVE_COLUMNS = [*msg.WEATHER_COLUMNS, "ts"]
 
 
+def _archive_schema(record: T.StructType, columns: list[str]) -> T.StructType:
+    fields = {f.name: f for f in [*record.fields, T.StructField("ts", T.TimestampType())]}
+    return T.StructType([fields[c] for c in columns])
+
+
+SHIP_ARCHIVE_SCHEMA = _archive_schema(msg.SHIP_SCHEMA, SHIP_ARCHIVE_COLUMNS)
+WEATHER_ARCHIVE_SCHEMA = _archive_schema(msg.WEATHER_SCHEMA, WEATHER_ARCHIVE_COLUMNS)
+
+
 def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a landed table.
@@ -58,6 +67,11 @@ def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.Struct
     return reader.parquet(path)
 
 
+def _topic(stream: DataFrame) -> list[str]:
+    """The column that tells topics apart, where a stream holds several."""
+    return ["topic"] if "topic" in stream.columns else []
+
+
 def new_records(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """The records of a micro-batch that no earlier batch brought, each once.
 
@@ -66,21 +80,22 @@ def new_records(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """
     spark = batch.sparkSession
     block = F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK).cast("bigint").alias("offset_block")
-    records = batch.dropDuplicates(msg.MESSAGE_KEYS)
+    message_keys = [*_topic(batch), *msg.MESSAGE_KEYS]  # offsets count per topic and partition
+    records = batch.dropDuplicates(message_keys)
     if has_data(spark, seen):
         known = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("batch_id") != batch_id)
         # Batches cover few blocks: broker partitions times the blocks between their offsets.
         touched = [row.offset_block for row in batch.select(block).distinct().collect()]
         known = known.where(F.col("offset_block").isin(touched))
-        records = records.join(known.select(*msg.MESSAGE_KEYS).distinct(), on=msg.MESSAGE_KEYS, how="left_anti")
-    keys = records.select(*msg.MESSAGE_KEYS, block)
+        records = records.join(known.select(*message_keys).distinct(), on=message_keys, how="left_anti")
+    keys = records.select(*message_keys, block)
     keys.write.mode("overwrite").partitionBy("offset_block").parquet(f"{seen}/batch_id={batch_id}")
     return records
 
 
 def decoded_ship_stream(stream: DataFrame) -> DataFrame:
     """Ship records decoded from a topic stream, landed copies included."""
-    return msg.decode_records(stream, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS)
+    return msg.decode_records(stream, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS, extra=_topic(stream))
 
 
 def decoded_weather_stream(stream: DataFrame) -> DataFrame:
