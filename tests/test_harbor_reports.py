@@ -56,6 +56,18 @@ def test_batch_report_without_weather(spark, small, tmp_path):
     assert set(written) == {"ships", "hourly_traffic", "occupancy"}
 
 
+def test_batch_report_rerun_without_weather_leaves_no_old_weather(spark, small, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "report")
+    landing.mkdir()
+    os.symlink(os.path.join(small, "ship_messages.parquet"), landing / "ship_messages.parquet")
+    H.run_batch_report(spark, small, out)
+    written = H.run_batch_report(spark, str(landing), out)
+    assert spark.read.parquet(written["weather"]).isEmpty()
+    events = spark.read.parquet(written["ship_weather"])
+    assert events.count() == H.ships(spark, small).count()
+    assert events.where("temperature_2m is not null").isEmpty()
+
+
 def test_batch_report_without_ships_writes_nothing(spark, tmp_path):
     assert H.run_batch_report(spark, str(tmp_path), str(tmp_path / "report")) == {}
 

@@ -94,6 +94,18 @@ def test_restart_picks_up_new_files(spark, small, tmp_path):
     assert _rows(reports.merged_traffic(spark, paths), cols) == _rows(harbor.hourly_traffic(spark, small), cols)
 
 
+def test_console_reads_the_whole_stream(spark, small):
+    from tidewatch.streaming import topics
+
+    stream = topics.decoded_ship_stream(topics.landed_stream(spark, small, "ship_messages"))
+    query = reports.start_console(stream.select("timestamp", "zone_from"), "printed_ships", reports.DRAIN_TRIGGER)
+    reports.await_all(spark, [query])
+    progress = query.recentProgress
+    assert query.name == "printed_ships" and "Console" in progress[0]["sink"]["description"]
+    landed = spark.read.parquet(os.path.join(small, "ship_messages.parquet")).count()
+    assert sum(p["numInputRows"] for p in progress) == landed
+
+
 def test_one_failing_query_stops_all(spark, small, tmp_path, monkeypatch):
     import pytest
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidewatch.operators.detection import boxes_only, detect_frames, failed_frames
 from tidewatch.operators.tracking import TrackerSettings, track_boats
 from tidewatch.operators.vision import merge_tile_detections
 
@@ -37,6 +38,23 @@ def test_no_two_merged_boxes_reach_the_threshold(spark):
     assert sorted((r.x1, r.x2, r.score) for r in out) == [(0.0, 80.0, 0.9), (200.0, 240.0, 0.6), (230.0, 270.0, 0.5)]
 
 
+def test_a_failing_frame_has_no_boxes(spark):
+    class BrightTile:
+        def predict(self, tile):
+            if tile.max() == 255:
+                raise ValueError("overexposed")
+            return [(0, 0, 2, 1, 0.9, 8, "boat")] if tile.max() else []
+
+    # Made-up frames of 2 x 2 pixels: a boat, an overexposed one, a truncated one and a dark one.
+    pixels = [bytes([9] * 12), bytes([255] * 12), bytes([9] * 5), bytes(12)]
+    frames = spark.createDataFrame(
+        [("A", tick, 2, 2, data) for tick, data in enumerate(pixels)], "location string, tick long, width int, height int, data binary")
+    found = detect_frames(frames, BrightTile)
+    assert [(r.tick, r.x2, r.label) for r in boxes_only(found).collect()] == [(0, 2.0, "boat")]
+    errors = {r.tick: r.error for r in failed_frames(found).collect()}
+    assert errors.keys() == {1, 2} and "overexposed" in errors[1]
+
+
 def _frames(spark, ticks, resets=(1,)):
     return spark.createDataFrame([("A", t, t in resets) for t in ticks], "location string, tick long, reset boolean")
 

@@ -173,10 +173,15 @@ def write_report(ships: DataFrame, weather: DataFrame | None, hourly: DataFrame
     ``hourly_traffic``, ``occupancy`` and ``ship_weather``.  Decoded ships
     are written first and the reports read them back, so the JSON is parsed
     once and later stages do not depend on the raw input's lineage.  Without
-    weather, ``weather`` and ``ship_weather`` are skipped.
+    weather, ``weather`` and ``ship_weather`` are skipped, but where an earlier
+    run left them, they are replaced by an empty table and events without weather.
     """
     spark = ships.sparkSession
     written: dict[str, str] = {}
+    earlier = f"{out_dir.rstrip('/')}/weather"
+    if weather is None and path_exists(spark, earlier):
+        weather = spark.createDataFrame([], spark.read.parquet(earlier).schema)
+        hourly = wx.latest_weather_per_hour(weather, tie_breakers=msg.WEATHER_MEASURES)
 
     def write(name: str, table: DataFrame) -> None:
         written[name] = f"{out_dir.rstrip('/')}/{name}"

@@ -82,8 +82,8 @@ def ship_package(spark: SparkSession) -> None:
 
 # Target bytes per input split and per shuffle partition.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-# Upper bound on the initial shuffle partitions; adaptive execution coalesces
-# partitions that turn out small.
+# Upper bound on the initial shuffle partitions, beyond which tracking their
+# blocks costs the driver more than larger, spilling partitions cost executors.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 
