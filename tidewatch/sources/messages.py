@@ -67,17 +67,20 @@ MESSAGE_KEYS = ["kafka_partition", "kafka_offset"]
 # emits ``NaN`` for a missing wave height).
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
+# A line that could be a JSON number, boolean, array or object.
+OTHER_JSON_TYPE = r"(?m)^(?:[-+0-9.eE]+$|true$|false$|[-+]?(?:NaN|INF|Infinity)$|[\[{])"
+
 
 def parse_record(value: Column, schema: T.StructType) -> Column:
     """UTF-8 JSON bytes or text -> struct; malformed input -> nulls.
 
     Spark reads a number or an object into a string field as text.  The few
-    records in which one may stand there are read again with their types.
+    records with such a text are read again with their types.
     """
     text = value.cast("string")
     record = F.from_json(text, schema, JSON_OPTIONS)
     names = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    suspect = text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[^"\sn]')
+    suspect = F.concat_ws("\n", *[record[n] for n in names]).rlike(OTHER_JSON_TYPE)
     typed = F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]), JSON_OPTIONS)
     checked = F.struct(*[
         (F.when(F.schema_of_variant(typed[f.name]) == "STRING", record[f.name]) if f.name in names else record[f.name]).alias(f.name)
