@@ -101,3 +101,18 @@ def test_batch_tracking_equals_the_streaming_tracker(spark, small):
     batch = sorted((tuple(r) for r in camera.track_boats(spark, small).collect()), key=repr)
     streamed = sorted((tuple(r) for r in streams.streaming_tracker(spark, small).collect()), key=repr)
     assert batch == streamed
+
+
+def test_one_camera_is_tracked_in_blocks_whatever_lands_at_once(spark, small, tmp_path, monkeypatch):
+    from tidewatch.operators import tracking
+    from tidewatch.plans import camera
+    from tidewatch.streaming import tracker
+
+    expected = sorted((tuple(r) for r in camera.track_boats(spark, small).collect()), key=repr)
+    monkeypatch.setattr(tracking, "BLOCK_TICKS", 40)
+    paths = tracker.run_tracker(spark, small, str(tmp_path), {"availableNow": True})
+    assert sorted((tuple(r) for r in tracker.tracks(spark, paths).collect()), key=repr) == expected
+    blocks = spark.read.parquet(paths.tracks).where("turn >= 0").groupBy("location", "batch_id", "turn")
+    spans = [r[0] for r in blocks.agg({"tick": "max"}).join(blocks.agg({"tick": "min"}), ["location", "batch_id", "turn"])
+             .selectExpr("`max(tick)` - `min(tick)`").collect() if r[0] is not None]
+    assert len(spans) > 2 and max(spans) < 40

@@ -1,9 +1,11 @@
 """Streaming tracker: tracker state carried between micro-batches per camera.
 
-Frames (with their ``reset`` flag) and detector boxes are unioned into one
-item stream and grouped by camera.  ``applyInPandasWithState`` keeps the
-tracker of the current clip, the last processed tick and the items of ticks
-not processed yet; a reset frame replaces the tracker with a fresh one.
+Frames (with their ``reset`` flag) and detector boxes are unioned into one item
+stream.  Every micro-batch adds the items that still waited, tracks the ticks
+that are closed now and writes the rest to a table for the next one, as well as
+a row per camera with its tracker and last tick.  However much lands at once,
+cameras are tracked side by side in blocks of ticks, so a task never holds more
+than one block of one camera.
 
 Tracking follows the order of frames, so a tick has to be closed at some point:
 once a later frame and a later box have arrived, or ``MAX_WAIT`` later frames'
@@ -14,20 +16,16 @@ track id instead of being lost.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.operators.tracking import TRACK_COLUMNS, TRACK_SCHEMA, BoxTracker, TrackerSettings
+from tidewatch.operators import tracking
+from tidewatch.operators.tracking import TRACK_COLUMNS, TRACK_SCHEMA, TrackerSettings
 from tidewatch.operators.vision_filters import filter_detections
-from tidewatch.session import ship_package, use_utc
-from tidewatch.sources.tables import BOAT_DETECTIONS, CAMERA_FRAMES
+from tidewatch.session import materialize, ship_package, use_utc
+from tidewatch.sources.tables import BOAT_DETECTIONS, CAMERA_FRAMES, has_data
 from tidewatch.streaming import topics
 from tidewatch.streaming.reports import await_all
 
@@ -36,10 +34,12 @@ ITEM_SCHEMA = (
     "score double"
 )
 ITEM_COLUMNS = [f.split(" ")[0] for f in ITEM_SCHEMA.split(", ")]
-
+CAMERA_SCHEMA = "location string, last long, newest_box long, state string"
 
 # Ticks that a frame waits for later boxes: an hour at 15 frames per second.
 MAX_WAIT = 54_000
+# Landed files of each table that one micro-batch takes.
+FILES_PER_BATCH = 64
 
 
 class TrackerPaths:
@@ -47,64 +47,72 @@ class TrackerPaths:
         self.tracks = os.path.join(root, "tracks")
         self.checkpoint = os.path.join(root, "checkpoints", "tracker")
         self.control = os.path.join(root, "control")
+        self.waiting = os.path.join(root, "waiting")
+        self.cameras = os.path.join(root, "cameras")
+
+
+def _left_by(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the micro-batch ``batch_id`` left in a table for the next one."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+
+
+def _closed(items: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Per camera: the ``last`` tick tracked so far, the ``first`` and ``upto``, the last, to track now, and ``newest_box``."""
+    none = F.lit(None).cast("long")
+    seen = items.select(
+        "location", F.when(F.col("kind") == "frame", F.col("tick")).alias("newest"),
+        F.when(F.col("kind") == "box", F.col("tick")).alias("newest_box"), (F.col("kind") == "end").alias("ended"), none.alias("last"),
+    ).unionByName(cameras.select("location", none.alias("newest"), "newest_box", F.lit(False).alias("ended"), "last"))
+    marks = seen.groupBy("location").agg(*[F.max(c).alias(c) for c in ("newest", "newest_box", "ended", "last")])
+    newest, newest_box = F.coalesce("newest", F.lit(-1)), F.coalesce("newest_box", F.lit(-1))
+    horizon = F.greatest(F.least(newest, newest_box), newest - MAX_WAIT)
+    marks = marks.withColumn("horizon", F.when(F.col("ended"), newest + 1).otherwise(horizon)).withColumnRenamed("location", "_location")
+    ready = (F.col("kind") == "frame") & (F.col("tick") > F.coalesce("last", F.lit(-1))) & (F.col("tick") < F.col("horizon"))
+    tick = F.when(ready, F.col("tick"))
+    # Marks have one row per camera, and a camera without new items keeps its own.
+    return marks.join(items, F.col("location").eqNullSafe(F.col("_location")), "left").groupBy("_location").agg(
+        F.first("last").alias("last"), F.first("newest_box").alias("newest_box"), F.min(tick).alias("first"),
+        F.coalesce(F.max(tick), F.first("last")).alias("upto"),
+    )
 
 
-def tracker_function(settings: TrackerSettings):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (location,) = key
-        st = json.loads(state.get[0]) if state.exists else {"last": None, "last_box": -1, "tracker": None, "pending": []}
-        parts = list(batches)
-        new = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=ITEM_COLUMNS)
-        late_frame = (new["kind"] == "frame") & (new["tick"] <= (-1 if st["last"] is None else st["last"]))
-        new = new[~late_frame]
-        pending = pd.DataFrame(st["pending"], columns=ITEM_COLUMNS)
-        buf = pd.concat([pending, new], ignore_index=True) if len(pending) else new
-        ended = bool((buf["kind"] == "end").any())
-        buf = buf[buf["kind"] != "end"]
-        frames = buf[buf["kind"] == "frame"].drop_duplicates("tick").sort_values("tick")
-        boxes_by_tick = dict(list(buf[buf["kind"] == "box"].groupby("tick")))
-        st["last_box"] = int(max([st["last_box"], *boxes_by_tick]))
-        newest = int(frames["tick"].max()) if len(frames) else -1
-        horizon = max(min(newest, st["last_box"]), newest - MAX_WAIT)
-        no_boxes = buf.iloc[:0]
-        tracker = BoxTracker.from_dict(st["tracker"]) if st["tracker"] else BoxTracker(settings)
-        rows = []
-        for _, frame in frames.iterrows():
-            t = int(frame["tick"])
-            if not ended and t >= horizon:
-                break
-            if bool(frame["reset"]):
-                tracker = BoxTracker(settings)
-            dets = boxes_by_tick.pop(t, no_boxes)
-            dets = dets.sort_values(["score", "x1", "y1"], ascending=[False, True, True])
-            boxes = dets[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float).reshape(-1, 4)
-            scores = dets["score"].to_numpy(dtype=float)
-            for track_id, box, score in tracker.step(boxes, scores):
-                rows.append((location, t, track_id, *box, score, settings.class_id))
-            st["last"] = t
-        if st["last"] is not None:
-            for t in [t for t in boxes_by_tick if t <= st["last"]]:
-                late = boxes_by_tick[t][["x1", "y1", "x2", "y2", "score"]].to_numpy(dtype=float).tolist()
-                rows.extend((location, int(t), None, *box, settings.class_id) for box in late)
-            buf = buf[buf["tick"] > st["last"]]
-        st["tracker"] = json.loads(json.dumps(tracker.to_dict(), default=_plain))
-        st["pending"] = json.loads(buf.to_json(orient="values"))
-        state.update((json.dumps(st),))
-        out = pd.DataFrame(rows, columns=TRACK_COLUMNS)
-        out["track_id"] = out["track_id"].astype("Int32")
-        yield out
-
-    return step
-
-
-def _plain(value):
-    if isinstance(value, np.generic):
-        return value.item()
-    raise TypeError(type(value))
+def _track_batch(batch: DataFrame, batch_id: int, paths: TrackerPaths, settings: TrackerSettings) -> None:
+    """Track the ticks that a micro-batch closes; a replay writes the same folders again."""
+    spark = batch.sparkSession
+    items = batch.unionByName(_left_by(spark, paths.waiting, batch_id - 1, ITEM_SCHEMA))
+    before = _left_by(spark, paths.cameras, batch_id - 1, CAMERA_SCHEMA)
+    closed = materialize(_closed(items, before), "tracker-closed")
+    placed = items.where("kind <> 'end'").join(closed, F.col("location").eqNullSafe(F.col("_location")))
+    waiting = placed.where("upto is null or tick > upto")
+    waiting.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{paths.waiting}/batch_id={batch_id}")
+
+    out = f"{paths.tracks}/batch_id={batch_id}"
+    late = placed.where("kind = 'box' and tick <= last").select(
+        "location", "tick", F.lit(None).cast("int").alias("track_id"), "x1", "y1", "x2", "y2", "score",
+        F.lit(settings.class_id).alias("class_id"),
+    )
+    late.write.mode("overwrite").parquet(f"{out}/turn=-1")
+    now = placed.where("tick <= upto and (last is null or tick > last)").select(
+        "location", "tick", (F.col("kind") == "frame").alias("is_frame"), F.coalesce("reset", F.lit(False)).alias("reset"),
+        "x1", "y1", "x2", "y2", "score",
+        # Boxes from before the first frame go with it.
+        F.floor(F.greatest(F.col("tick") - F.col("first"), F.lit(0)) / tracking.BLOCK_TICKS).alias("block"),
+    )
+    states = before.where("state is not null").select("location", "state")
+    tracked = tracking.track_in_blocks(now, ["location"], settings, out, states)
+    # The newest tracker of every camera, the one from before where it had no turn.
+    trackers = tracked.where("state is not null").select("location", "state", "turn").unionByName(
+        states.withColumn("turn", F.lit(-1))
+    ).groupBy("location").agg(F.max_by("state", "turn").alias("state"))
+    cameras = closed.join(trackers, F.col("location").eqNullSafe(F.col("_location")), "left")
+    cameras.select(F.col("_location").alias("location"), F.col("upto").alias("last"), "newest_box", "state").write.mode(
+        "overwrite").parquet(f"{paths.cameras}/batch_id={batch_id}")
 
 
 def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None,
-                settings: TrackerSettings = TrackerSettings(), max_files_per_trigger: int | None = None,
+                settings: TrackerSettings = TrackerSettings(), max_files_per_trigger: int | None = FILES_PER_BATCH,
                 finish: bool = True) -> TrackerPaths:
     """Track confident boat boxes of the frames landing in ``folder``."""
     ship_package(spark)
@@ -125,15 +133,13 @@ def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict |
     spark.createDataFrame([], ITEM_SCHEMA).write.mode("append").parquet(paths.control)
     control = spark.readStream.schema(ITEM_SCHEMA).parquet(paths.control)
 
+    def track(batch: DataFrame, batch_id: int) -> None:
+        with topics.kept(batch) as fresh:
+            _track_batch(fresh, batch_id, paths, settings)
+
     def start() -> None:
         items = frame_items.unionByName(box_items).unionByName(control)
-        query = (
-            items.groupBy("location")
-            .applyInPandasWithState(tracker_function(settings), TRACK_SCHEMA, "blob string", "append",
-                                    GroupStateTimeout.NoTimeout)
-            .writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", paths.checkpoint).trigger(**trig).start(paths.tracks)
-        )
+        query = items.writeStream.foreachBatch(track).option("checkpointLocation", paths.checkpoint).trigger(**trig).start()
         await_all(spark, [query])
 
     start()
@@ -147,4 +153,7 @@ def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict |
 
 
 def tracks(spark: SparkSession, paths: TrackerPaths) -> DataFrame:
-    return spark.read.schema(TRACK_SCHEMA).parquet(paths.tracks)
+    if not has_data(spark, paths.tracks):
+        return spark.createDataFrame([], TRACK_SCHEMA)
+    rows = spark.read.schema(f"{TRACK_SCHEMA}, state string").parquet(paths.tracks)
+    return rows.where("state is null").select(*TRACK_COLUMNS)
