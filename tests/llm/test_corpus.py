@@ -97,6 +97,19 @@ def test_lines_shared_with_the_neighbouring_page_go(spark):
     assert found == {i: f"Story {i}\nMore {i}" for i in range(6)} | {9: "Kept here"}
 
 
+def test_pages_of_a_large_host_meet_their_true_neighbours(spark):
+    count = 45_000
+    pages = spark.range(count).selectExpr("id", "concat('https://big.org/', lpad(id, 6, '0')) as url", "true as has_open")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that the host is cut into ranges
+    try:
+        pairs = page_text._paired(pages.repartition(7)).cache()
+        wrong = pairs.filter("other <> if(id = 0, 1, id - 1)").count()
+    finally:
+        spark.conf.unset(coalesce)
+    assert (pairs.count(), wrong) == (count, 0)
+
+
 def test_alignment_keeps_lines_outside_the_common_subsequence():
     assert page_text.unshared(["a", "x", "b", "c"], ["a", "c", "b", "y"]).count(True) == 2
     assert page_text.unshared([], ["a"]) == [] and page_text.unshared(["a"], []) == [True]

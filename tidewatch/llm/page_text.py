@@ -41,8 +41,6 @@ _MARKED = re.compile(
 )
 _ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert menu menubar toolbar".split())
 _SPACE = re.compile(r"\s+")
-# Pages of one host that are put in order together; larger hosts are dealt into several such parts.
-PAGES_IN_ORDER = 20_000
 
 
 class _Lines(HTMLParser):
@@ -127,18 +125,27 @@ def unshared(lines: list[str], other: list[str]) -> list[bool]:
 
 
 def _paired(pages: DataFrame) -> DataFrame:
-    """(id, other): for each page with open lines the page next to it by URL path on its host."""
+    """(id, other): for each page with open lines the page next to it by URL path on its host.
+
+    That is the page before it, or for a host's first page the one after it.
+    Pages are cut into ranges of the whole order, and each range gets the last
+    page before it and the first one after it, so a host of any size is spread
+    over many tasks and every page still meets its true neighbour.
+    """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    keys = pages.filter("has_open and url is not null").select("id", host.alias("host"), path.alias("path"))
-    hosts = materialize(keys.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_IN_ORDER).alias("parts")), "host-sizes")
-    part = F.pmod(F.xxhash64("path", "id"), F.col("parts"))
-    order = Window.partitionBy("host", "part").orderBy("path", "id")
-    return (
-        keys.join(hosts, "host").withColumn("part", part)
-        .select("id", F.coalesce(F.lag("id").over(order), F.lead("id").over(order)).alias("other"))
-        .filter("other is not null and other <> id").dropDuplicates(["id"])
+    keys = pages.filter("has_open and url is not null").select(host.alias("host"), path.alias("path"), "id")
+    ranged = materialize(keys.repartitionByRange("host", "path", "id").withColumn("range", F.spark_partition_id()), "page-order")
+    page = F.struct("host", "path", "id")
+    ranges = Window.orderBy("range")  # one row per range
+    edges = ranged.groupBy("range").agg(F.min(page).alias("first"), F.max(page).alias("last")).select(
+        "range", F.lag("last").over(ranges).alias("earlier"), F.lead("first").over(ranges).alias("later")
     )
+    order = Window.partitionBy("range").orderBy("host", "path", "id")
+    near = ranged.withColumn("before", F.lag(page).over(order)).withColumn("after", F.lead(page).over(order)).join(edges, "range")
+    sides = [F.coalesce("before", "earlier"), F.coalesce("after", "later")]
+    other = F.coalesce(*[F.when(side["host"] == F.col("host"), side["id"]) for side in sides])
+    return near.select("id", other.alias("other")).filter("other is not null and other <> id").dropDuplicates(["id"])
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
