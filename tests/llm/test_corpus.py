@@ -99,7 +99,7 @@ def test_lines_shared_with_the_neighbouring_page_go(spark):
 
 def test_pages_of_a_large_host_meet_their_true_neighbours(spark):
     count = 45_000
-    pages = spark.range(count).selectExpr("id", "concat('https://big.org/', lpad(id, 6, '0')) as url", "true as has_open")
+    pages = spark.range(count).selectExpr("id", "concat('https://big.org/', lpad(id, 6, '0')) as url", "true as has_open", "array('Menu', concat('Text ', id)) as lines")
     coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalesce, "false")  # so that the host is cut into ranges
     try:
@@ -110,6 +110,22 @@ def test_pages_of_a_large_host_meet_their_true_neighbours(spark):
     assert (pairs.count(), wrong) == (count, 0)
 
 
+def test_copies_on_neighbouring_paths_keep_their_text(spark):
+    def story(name, more=""):
+        return page(f"<div>Our site</div><p>{f'What {name} did at sea. ' * 9}</p>{more}<div>All rights reserved</div>")
+
+    texts = {name: f"What {name} did at sea. " * 9 for name in ("Ada", "Bo")}
+    rows = [
+        (1, "https://d.org/ada", story("Ada")), (2, "https://d.org/ada?print=1", story("Ada")),
+        (3, "https://d.org/ada/amp", story("Ada", "<p>Short</p>")), (4, "https://d.org/bo", story("Bo")),
+        (5, "https://d.org/bo?print=1", story("Bo")), (6, "https://e.org/ada", story("Ada")), (7, "https://e.org/ada?x", story("Ada")),
+    ]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    ada, bo = texts["Ada"].strip(), texts["Bo"].strip()
+    whole = f"Our site\n{ada}\nAll rights reserved"
+    assert found == {1: ada, 2: ada, 3: f"{ada}\nShort", 4: bo, 5: bo, 6: whole, 7: whole}
+
+
 def test_alignment_keeps_lines_outside_the_common_subsequence():
     assert page_text.unshared(["a", "x", "b", "c"], ["a", "c", "b", "y"]).count(True) == 2
     assert page_text.unshared([], ["a"]) == [] and page_text.unshared(["a"], []) == [True]

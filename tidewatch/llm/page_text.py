@@ -4,11 +4,13 @@ Pages of one site share their furniture.  Markup settles most lines: what
 stands in an ``article`` or ``main`` element is text, what stands in menus,
 footers, forms, adverts or comment sections is not.  The lines that markup
 leaves open are settled by differencing: every page that has some is paired
-with the page whose URL path comes next to its own on the same host, the lines
-of both are aligned by their longest common subsequence, and shared lines go.
+with the nearest page by URL path on the same host that is not a copy of it, the
+lines of both are aligned by their longest common subsequence, and shared lines go.
 
-Differencing never touches lines inside an article.  Copied or syndicated
-articles would lose their text to it otherwise.
+Copies, such as print versions or one path with several query strings, share
+their text as well as their furniture, so pages that have only copies keep their
+open lines.  Differencing never touches lines inside an article.  Articles copied
+to other pages would lose their text to it otherwise.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.session import materialize
@@ -41,6 +43,8 @@ _MARKED = re.compile(
 )
 _ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert menu menubar toolbar".split())
 _SPACE = re.compile(r"\s+")
+# Two pages are copies when so much of the shorter one's text, by characters, is in the other.
+COPIED = 0.95
 
 
 class _Lines(HTMLParser):
@@ -124,28 +128,55 @@ def unshared(lines: list[str], other: list[str]) -> list[bool]:
     return alone
 
 
+def _copies(lines: Column, others: Column) -> Column:
+    """Whether two pages, given by ``_line_keys``, are the same or nearly the same, or one is within the other."""
+
+    def characters(keys: Column) -> Column:
+        return F.aggregate(keys, F.lit(0).cast("bigint"), lambda n, key: n + key.bitwiseAND(F.lit((1 << 20) - 1)))
+
+    return characters(F.array_intersect(lines, others)) >= F.least(characters(lines), characters(others)) * COPIED
+
+
+def _line_keys(lines: Column) -> Column:
+    """A number for each different line: a hash above, its length in the lower 20 bits."""
+    return F.array_distinct(F.transform(
+        lines, lambda x: F.shiftleft(F.xxhash64(x), 20).bitwiseOR(F.least(F.char_length(x), F.lit((1 << 20) - 1)).cast("bigint"))
+    ))
+
+
 def _paired(pages: DataFrame) -> DataFrame:
-    """(id, other): for each page with open lines the page next to it by URL path on its host.
+    """(id, other): for each page with open lines the nearest page by URL path on its host that is no copy of it.
 
-    That is the page before it, or for a host's first page the one after it.
-    Pages are cut into ranges of the whole order, and each range gets the last
-    page before it and the first one after it, so a host of any size is spread
-    over many tasks and every page still meets its true neighbour.
+    In the order of paths, pages that are copies of the page before them form a
+    run.  A page's partner is the last page before its run, or for a host's first
+    run the page after it.  The order is cut into ranges, and each range gets what
+    it needs of earlier and later ones, so a host of any size is spread over many
+    tasks with the same result.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    keys = pages.filter("has_open and url is not null").select(host.alias("host"), path.alias("path"), "id")
+    keys = pages.filter("has_open and url is not null").select(host.alias("host"), path.alias("path"), "id", _line_keys(F.col("lines")).alias("keys"))
     ranged = materialize(keys.repartitionByRange("host", "path", "id").withColumn("range", F.spark_partition_id()), "page-order")
-    page = F.struct("host", "path", "id")
-    ranges = Window.orderBy("range")  # one row per range
-    edges = ranged.groupBy("range").agg(F.min(page).alias("first"), F.max(page).alias("last")).select(
-        "range", F.lag("last").over(ranges).alias("earlier"), F.lead("first").over(ranges).alias("later")
+    page = F.struct("host", "path", "id", "keys")
+    edges = ranged.groupBy("range").agg(F.max(page).alias("last")).select(
+        "range", F.lag("last").over(Window.orderBy("range")).alias("earlier")  # one row per range
+    )
+    order = Window.partitionBy("range").orderBy("host", "path", "id", "keys")
+    before = F.coalesce(F.lag(page).over(order), F.col("earlier"))
+    near = ranged.join(edges, "range").withColumn("before", before)
+    begins = (F.col("before.host") == F.col("host")) & ~_copies(F.col("keys"), F.col("before.keys"))
+    runs = materialize(near.select("range", "host", "path", "id", F.when(begins, F.col("before.id")).alias("apart")), "page-runs")
+
+    place = F.when(F.col("apart").isNotNull(), F.struct("path", "id"))
+    by_range = Window.partitionBy("host").orderBy("range")  # one row per host and range
+    carried = runs.groupBy("host", "range").agg(F.max_by("apart", place).alias("newest"), F.min_by("id", place).alias("second")).select(
+        "host", "range", F.last("newest", True).over(by_range.rowsBetween(Window.unboundedPreceding, -1)).alias("newest"),
+        F.first("second", True).over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("second"),
     )
-    order = Window.partitionBy("range").orderBy("host", "path", "id")
-    near = ranged.withColumn("before", F.lag(page).over(order)).withColumn("after", F.lead(page).over(order)).join(edges, "range")
-    sides = [F.coalesce("before", "earlier"), F.coalesce("after", "later")]
-    other = F.coalesce(*[F.when(side["host"] == F.col("host"), side["id"]) for side in sides])
-    return near.select("id", other.alias("other")).filter("other is not null and other <> id").dropDuplicates(["id"])
+    upto = Window.partitionBy("host", "range").orderBy("path", "id").rowsBetween(Window.unboundedPreceding, 0)
+    found = runs.withColumn("own", F.last("apart", True).over(upto)).join(carried, ["host", "range"])
+    other = F.coalesce("own", "newest", "second")
+    return found.select("id", other.alias("other")).filter("other is not null and other <> id").dropDuplicates(["id"])
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -153,7 +184,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
 
     Character references are decoded, white space inside a line becomes one
     space, and lines are joined by a newline.  Null or empty html gives an empty
-    text.  A page without a URL, or alone on its host, keeps its open lines.
+    text.  A page without a URL, or with nothing but copies on its host, keeps its open lines.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
