@@ -89,6 +89,18 @@ def test_articles_lose_their_surroundings_only(spark):
     assert found[1]["n_chars"] == len(expected)
 
 
+@pytest.mark.parametrize("body, text", [
+    ('<div class="layout has-sidebar"><p>Text</p></div>', "Text"),
+    ('<div class="sidebar layout"><p>Side</p><article><p>Text</p></article></div>', "Text"),
+    ('<form id="page"><input><p>Field</p><main><p>Text</p></main></form>', "Text"),
+    ('<article><header class="header entry-header"><h1>Head</h1></header><p>Text</p></article>', "Head\nText"),
+    ('<article><p>Text</p><div class="comments"><article><p>First!</p></article></div></article>', "Text"),
+    ('<div class="related"><article class="promo"><p>Buy</p></article></div><nav><article>Menu</article></nav><p>Text</p>', "Text"),
+])
+def test_marked_wrappers_do_not_hide_articles(body, text):
+    assert "\n".join(line for line, _ in page_text.page_lines(page(body))) == text
+
+
 def test_lines_shared_with_the_neighbouring_page_go(spark):
     frame = "<div>Our site</div><div>{}</div><div>{}</div><div>All rights reserved</div>"
     rows = [(i, f"https://c.org/news/{i}?x=1", page(frame.format(f"Story {i}", f"More {i}"))) for i in range(6)]

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tidewatch.session import materialize
 
 ARTICLE, OPEN = "article", "open"
+# Inside a form or an element marked as furniture, where an article may still follow.
+WRAPPED = "wrapped"
 # Elements whose content is never part of an article.
 FURNITURE = frozenset(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
@@ -35,11 +37,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class and id values that mark furniture inside ordinary elements.
+# Class names and ids, as a whole, that mark furniture inside ordinary elements.
 _MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE,
+    r"sponsor\w*|subscribe|toolbar|widget)(?!\S)", re.IGNORECASE,
 )
 _ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert menu menubar toolbar".split())
 _SPACE = re.compile(r"\s+")
@@ -62,7 +64,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.pieces)).strip()
         if text:
-            self.lines.append((text, self.place() or OPEN))
+            self.lines.append((text, ARTICLE if self.place() == ARTICLE else OPEN))
         self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,13 +77,19 @@ class _Lines(HTMLParser):
         place = self.place()
         values = dict(attrs)
         marks = f"{values.get('class') or ''} {values.get('id') or ''}"
-        inside_article = place == ARTICLE
-        if place is None or (tag in FURNITURE and not (tag == "header" and inside_article)):
-            place = None
-        elif tag not in ("html", "body", "article", "main") and (_MARKED.search(marks) or (values.get("role") or "") in _ROLES):
-            place = None
+        marked = bool(_MARKED.search(marks)) or (values.get("role") or "") in _ROLES
+        if place is None:
+            pass
         elif tag in ("article", "main"):
-            place = ARTICLE
+            # A wrapper around the page's article hides nothing of it; a marked one around comments or teasers does.
+            place = None if place == WRAPPED and marked else ARTICLE
+        elif tag == "header" and place == ARTICLE:
+            pass  # an article's headline, whatever its class
+        elif tag == "form" or (marked and tag not in FURNITURE and tag not in ("html", "body")):
+            # Articles below furniture within an article are comments or teasers.
+            place = None if any(name == "article" and kind == ARTICLE for name, kind in self.stack) else WRAPPED
+        elif tag in FURNITURE:
+            place = None
         self.stack.append((tag, place))
 
     def handle_endtag(self, tag: str) -> None:
@@ -93,7 +101,7 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.place() is not None:
+        if self.place() in (ARTICLE, OPEN):
             self.pieces.append(data)
 
 
