@@ -116,3 +116,19 @@ def test_one_camera_is_tracked_in_blocks_whatever_lands_at_once(spark, small, tm
     spans = [r[0] for r in blocks.agg({"tick": "max"}).join(blocks.agg({"tick": "min"}), ["location", "batch_id", "turn"])
              .selectExpr("`max(tick)` - `min(tick)`").collect() if r[0] is not None]
     assert len(spans) > 2 and max(spans) < 40
+
+
+def test_a_long_burst_is_tracked_in_blocks_with_the_same_ids(spark, monkeypatch):
+    from tidewatch.operators import tracking
+
+    boxes = [("A", t, 100.0 + t, 200.0, 140.0 + t, 230.0, 0.9, 8) for t in range(1, 41)]
+    boxes += [("A", t, 500.0, 200.0, 540.0, 230.0, 0.9, 8) for t in range(18, 41)]
+    dets = spark.createDataFrame(boxes, "location string, tick long, x1 double, y1 double, x2 double, y2 double, "
+                                        "score double, class_id int")
+    whole = sorted((tuple(r) for r in track_boats(dets, _frames(spark, range(1, 45))).collect()), key=repr)
+    seen, track = [], tracking.track_in_blocks
+    monkeypatch.setattr(tracking, "BLOCK_TICKS", 10)
+    monkeypatch.setattr(tracking, "track_in_blocks", lambda *a, **b: seen.append(track(*a, **b)) or seen[0])
+    assert sorted((tuple(r) for r in track_boats(dets, _frames(spark, range(1, 45))).collect()), key=repr) == whole
+    assert {r.track_id for r in track_boats(dets, _frames(spark, range(1, 45))).collect()} == {None, 1, 2}
+    assert seen[0].select("turn").distinct().count() == 4
