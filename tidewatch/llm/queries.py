@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import byte_bpe, exact_dedup, mixing, near_dedup, neighbours, page_text, quality, sharding, toxicity
+from tidewatch.llm import (
+    byte_bpe, exact_dedup, mixing, near_dedup, neighbours, page_text, quality, sharding, toxicity, url_filter, whitening,
+)
 
 SHARD_BYTES = 32 << 20
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +94,40 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the 32 leading components, with how much each explains.
+
+    Entries are taken as whole 64ths, so that means are exact.  ``deviation`` is null
+    where it needs more than 64 bits.
+    """
+    vectors = _table(spark, folder, "embeddings").filter(whitening.finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("bigint") + 1_000_000)
+    vectors = vectors.select("vec_id", steps.alias("x"))
+    fitted = whitening.fit_whitening(vectors, "x", components=32)
+    whitened = whitening.whiten(vectors, fitted, "x")
+    error = whitening.identity_error(whitened, "whitened", fitted.count)
+    away = F.zip_with("x", F.array(*[F.lit(int(total)) for total in fitted.sums]).cast("array<bigint>"), lambda x, total: x * fitted.count - total)
+    roughly = F.aggregate(away, F.lit(0.0), lambda held, d: held + d.cast("double") * d)
+    exactly = F.aggregate(away, F.lit(0).cast("bigint"), lambda held, d: held + d * d)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
+    return whitened.select(
+        "vec_id", F.when(roughly < 2.0**62, exactly).alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take every page, by fixed rules and by how many bad documents its host has brought.
+
+    A page's URL ends with the id of its document; a page is bad if that is labelled toxic or of poor quality.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    number = F.regexp_extract(url_filter.url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    named = pages.select(url_filter.url_host(F.col("url")).alias("host"), number.try_cast("bigint").alias("doc_id"))
+    labelled = named.join(labels, "doc_id").select("host", "bad")
+    return url_filter.filter_urls(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
