@@ -112,9 +112,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     roughly = F.aggregate(away, F.lit(0.0), lambda held, d: held + d.cast("double") * d)
     exactly = F.aggregate(away, F.lit(0).cast("bigint"), lambda held, d: held + d * d)
     shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
-    return whitened.select(
-        "vec_id", F.when(roughly < 2.0**62, exactly).alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
-    ).select(
+    # In a step of its own, before each vector becomes 32 rows.
+    whitened = whitened.select("vec_id", F.when(roughly < 2.0**62, exactly).alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
     )
