@@ -1,33 +1,33 @@
 """Streaming gate: frames and tracker boxes in, entry and exit events out.
 
 Frames and boxes land in any order and in different micro-batches, and nothing
-tells when a tick is complete.  The gate therefore keeps *presence segments* as
-its state: one row per unbroken run of a track at a harbor, with the zones it
-saw.  Every micro-batch
-
-1. adds its frames and boxes to the landed items;
-2. finds the boxes whose tick it touched, and the known segments next to them;
-3. summarizes only those rows again and writes the segments that result, along
-   with a mark for each segment they replace.
-
-A batch writes below its own id, so a replay replaces its rows.  ``events`` reads
-the segments in force and gives the same events as the batch gate on everything
-that has landed so far; a row that arrives late changes only its own segment.
+tells when a tick is complete.  The gate therefore keeps, as its state, the
+*presence segments* of every camera and span of ticks: one row per unbroken run
+of a track within the span, with the zones it saw.  Every micro-batch
+
+1. adds its frames and boxes to the landed items, which are stored by span;
+2. reads the spans that it touched, and no others;
+3. summarizes the segments of the touched cameras there anew.
+
+A batch writes below its own id, so a replay replaces its rows.  ``events`` takes
+the newest segments of every camera and span, joins those that go on across the
+border of two spans and gives the same events as the batch gate on everything
+that has landed so far.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import gate
 from tidewatch.operators.frames import distinct_frames
-from tidewatch.operators.sequences import DEFAULT_BLOCK
+from tidewatch.operators.sequences import run_starts
 from tidewatch.session import use_utc
 from tidewatch.sources.tables import BOAT_TRACKS, CAMERA_FRAMES, HARBOR_ZONES, has_data, read_table
-from tidewatch.streaming import topics
+from tidewatch.streaming import spans, topics
 from tidewatch.streaming.reports import await_all
 
 ITEM_SCHEMA = (
@@ -35,11 +35,10 @@ ITEM_SCHEMA = (
     "x1 double, y1 double, x2 double, y2 double, score double"
 )
 SEGMENT_SCHEMA = (
-    "location string, track_id int, first_tick long, last_tick long, first_known_zone string, "
+    "location string, span long, track_id int, first_tick long, last_tick long, first_known_zone string, "
     "last_known_zone string, visited_inner boolean, first_inner_tick long"
 )
-SEGMENT_KEYS = [*gate.TRACK_KEYS, "first_tick"]
-SEGMENT_VALUES = ["last_tick", "first_known_zone", "last_known_zone", "visited_inner", "first_inner_tick"]
+SEGMENT_COLUMNS = [f.split(" ")[0] for f in SEGMENT_SCHEMA.split(", ")]
 EVENT_COLUMNS = gate.EVENT_COLUMNS
 
 
@@ -60,53 +59,52 @@ def items_stream(frames: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def _block(tick: Column) -> Column:
-    return F.floor(tick / DEFAULT_BLOCK).cast("long")
-
-
-def _by_block(segments: DataFrame) -> DataFrame:
-    """Segments once per block of ticks that they, or the ticks next to them, lie in."""
-    blocks = F.sequence(_block(F.col("first_tick") - 1), _block(F.col("last_tick") + 1))
-    return segments.select(*gate.TRACK_KEYS, "first_tick", "last_tick", F.explode(blocks).alias("block"))
-
-
-def segments_in_force(spark: SparkSession, paths: GatePaths, before: int | None = None) -> DataFrame:
-    """The latest version of every segment, without replaced ones; ``before`` looks at earlier batches only."""
-    if not has_data(spark, paths.segments):
-        return spark.createDataFrame([], SEGMENT_SCHEMA)
-    written = spark.read.schema(f"{SEGMENT_SCHEMA}, batch_id long").parquet(paths.segments)
-    if before is not None:
-        written = written.where(F.col("batch_id") < before)
-    # Within a batch a new segment outranks the mark that replaces an old one with the same start.
-    version = F.struct("batch_id", F.col("last_tick").isNotNull())
-    latest = written.groupBy(*SEGMENT_KEYS).agg(F.max_by(F.struct(*SEGMENT_VALUES), version).alias("latest"))
-    return latest.select(*SEGMENT_KEYS, "latest.*").where(F.col("last_tick").isNotNull())
+def touched_items(batch: DataFrame, batch_id: int, paths: GatePaths) -> DataFrame:
+    """Everything landed for the cameras and spans that a stored micro-batch touched."""
+    touched = batch.select("location", spans.span_of(F.col("tick")).alias("span")).distinct()
+    landed = spans.read_spans(batch.sparkSession, paths.items, ITEM_SCHEMA, spans.touched_spans(batch))
+    return landed.where(F.col("batch_id") <= batch_id).join(touched, on=["location", "span"], how="left_semi")
 
 
 def update_segments(batch: DataFrame, batch_id: int, zones: DataFrame, paths: GatePaths) -> None:
     """Add a micro-batch of frames and boxes to the landed items and the segments."""
-    spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{paths.items}/batch_id={batch_id}")
-    landed = spark.read.schema(f"{ITEM_SCHEMA}, batch_id long").parquet(paths.items).where(
-        F.col("batch_id") <= batch_id)
-    ticks = landed.where(F.col("batch_id") == batch_id).select("location", "tick").distinct()
-    boxes = landed.where(~F.col("is_frame")).drop("ts", "width").withColumn("block", _block(F.col("tick")))
-    # A frame that lands after its boxes tells their width, so it touches them too.
-    touched = boxes.join(ticks, on=["location", "tick"], how="left_semi")
-
-    known = _by_block(segments_in_force(spark, paths, before=batch_id))
-    adjacent = F.col("tick").between(F.col("first_tick") - 1, F.col("last_tick") + 1)
-    replaced = known.join(touched.select(*gate.TRACK_KEYS, "block", "tick"), on=[*gate.TRACK_KEYS, "block"]).where(
-        adjacent).select(*gate.TRACK_KEYS, "first_tick", "last_tick").distinct()
-    within = F.col("tick").between(F.col("first_tick"), F.col("last_tick"))
-    earlier = boxes.join(_by_block(replaced), on=[*gate.TRACK_KEYS, "block"]).where(within).select(*boxes.columns)
-
-    widths = distinct_frames(landed.where("is_frame"), ["location", "tick", "width"])
-    points = gate.rescale_to_display(gate.foot_points(touched.unionByName(earlier)), widths)
-    segments = gate.segment_summaries(gate.with_segments(gate.classify_tracks(points, zones)))
-    marks = replaced.select(*SEGMENT_KEYS)
-    segments.select(*SEGMENT_KEYS, *SEGMENT_VALUES).unionByName(marks, allowMissingColumns=True).write.mode(
-        "overwrite").parquet(f"{paths.segments}/batch_id={batch_id}")
+    spans.add_rows(batch, batch_id, paths.items)
+    items = touched_items(batch, batch_id, paths)
+    widths = distinct_frames(items.where("is_frame"), ["location", "tick", "width"])
+    points = gate.rescale_to_display(gate.foot_points(items.where(~F.col("is_frame"))), widths)
+    placed = gate.classify_tracks(points, zones).withColumn("span", spans.span_of(F.col("tick")))
+    runs = run_starts(placed, [*gate.TRACK_KEYS, "span"], "tick", name="segment")
+    segments = gate.segment_summaries(runs).withColumn("span", spans.span_of(F.col("first_tick")))
+    segments.select(*SEGMENT_COLUMNS).write.mode("overwrite").parquet(f"{paths.segments}/batch_id={batch_id}")
+
+
+def segments_in_force(spark: SparkSession, paths: GatePaths) -> DataFrame:
+    """The newest segments of every camera and span; a span's older ones are all replaced."""
+    if not has_data(spark, paths.segments):
+        return spark.createDataFrame([], f"{SEGMENT_SCHEMA}, batch_id long")
+    written = spark.read.schema(f"{SEGMENT_SCHEMA}, batch_id long").parquet(paths.segments)
+    newest = written.groupBy("location", "span").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, on=["location", "span", "batch_id"], how="left_semi")
+
+
+def joined_segments(parts: DataFrame) -> DataFrame:
+    """Presence segments from their parts in neighbouring spans."""
+    from_start = F.col("first_tick") == F.col("span") * spans.TICKS_PER_SPAN
+    to_end = F.col("last_tick") == (F.col("span") + 1) * spans.TICKS_PER_SPAN - 1
+    # Four places per span: a part up to the span's end takes the last, one from its start the first,
+    # one across the whole span all of them.  Parts of one segment then have successive places.
+    place = F.col("span") * 4
+    places = F.when(from_start & to_end, F.sequence(place, place + 3)).when(from_start, F.array(place)).otherwise(F.array(place + 3))
+    at_border = parts.where(from_start | to_end)
+    linked = run_starts(at_border.withColumn("place", F.explode(places)), gate.TRACK_KEYS, "place", name="run")
+    first_known, last_known = (F.when(F.col(c).isNotNull(), F.col("first_tick")) for c in ("first_known_zone", "last_known_zone"))
+    joined = linked.groupBy(*gate.TRACK_KEYS, "run").agg(
+        F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"),
+        F.min_by("first_known_zone", first_known).alias("first_known_zone"),
+        F.max_by("last_known_zone", last_known).alias("last_known_zone"),
+        F.bool_or("visited_inner").alias("visited_inner"), F.min("first_inner_tick").alias("first_inner_tick"),
+    ).drop("run")
+    return parts.where(~(from_start | to_end)).select(*joined.columns).unionByName(joined)
 
 
 def run_gate(spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None,
@@ -117,9 +115,15 @@ def run_gate(spark: SparkSession, folder: str, out_dir: str, trigger: dict | Non
     zones = read_table(spark, folder, HARBOR_ZONES)
     frames = topics.landed_stream(spark, folder, CAMERA_FRAMES, max_files_per_trigger=max_files_per_trigger)
     boxes = topics.landed_stream(spark, folder, BOAT_TRACKS, max_files_per_trigger=max_files_per_trigger)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with topics.kept(batch) as items:
+            if not items.isEmpty():
+                update_segments(items, batch_id, zones, paths)
+
     query = (
         items_stream(frames, boxes).writeStream
-        .foreachBatch(lambda batch, batch_id: update_segments(batch, batch_id, zones, paths))
+        .foreachBatch(update)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
         .start()
@@ -132,4 +136,4 @@ def events(spark: SparkSession, paths: GatePaths) -> DataFrame:
     """Entry and exit events of everything landed so far, with running totals per harbor."""
     landed = spark.read.schema(ITEM_SCHEMA).parquet(paths.items)
     ticks = distinct_frames(landed.where("is_frame"), ["location", "tick", "ts"])
-    return gate.segment_events(segments_in_force(spark, paths), ticks)
+    return gate.segment_events(joined_segments(segments_in_force(spark, paths)), ticks)
