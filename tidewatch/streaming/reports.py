@@ -115,8 +115,8 @@ def start_analysis(ships_raw: DataFrame, paths: ReportPaths, trigger: dict,
     def analyze(batch: DataFrame, batch_id: int) -> None:
         with topics.kept(batch) as rows:
             # Maxima alone need no de-duplication.
-            once = rows if parts == ("occupancy",) or rows.isEmpty() else topics.new_records(
-                rows, batch_id, f"{paths.analysis_checkpoint}-seen")
+            once = rows if parts == ("occupancy",) else topics.new_records(
+                rows, batch_id, f"{paths.analysis_checkpoint}-offsets")
             analyze_batch(topics.decoded_ship_stream(once), batch_id, paths, parts)
 
     return (

@@ -3,9 +3,9 @@
 A topic arrives either from the broker (``sources.sinks.read_topic_stream``)
 or, offline, as Parquet files landing in a folder with the same columns.
 Landed copies of one broker record (same partition and offset) are dropped
-exactly, however late they arrive: every micro-batch writes the keys it brought
-to a table, by partition and block of offsets, and later batches look their own
-keys up in the blocks they touch.
+exactly, however late they arrive: every micro-batch leaves a table of the offsets
+seen so far for the next one.  It holds intervals, not single offsets, so its size
+follows the number of gaps in the topics instead of the number of messages.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +33,9 @@ LANDED_TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# Broker offsets whose keys are looked up together.
-OFFSETS_PER_BLOCK = 1_000_000
-SEEN_SCHEMA = "topic string, kafka_partition int, kafka_offset long, batch_id long, offset_block long"
+# Intervals end at multiples of this many offsets, so that one task never handles a whole broker partition.
+OFFSETS_PER_BLOCK = 100_000
+SEEN_SCHEMA = "topic string, kafka_partition int, offset_block long, kafka_offset long, last_offset long"
 
 SHIP_ARCHIVE_COLUMNS = [*msg.SHIP_COLUMNS, "ts"]
 WEATHER_ARCHIVE_COLUMNS = [*msg.WEATHER_COLUMNS, "ts"]
@@ -72,25 +72,40 @@ def _topic(stream: DataFrame) -> list[str]:
     return ["topic"] if "topic" in stream.columns else []
 
 
+def seen_offsets(spark: SparkSession, seen: str, batch_id: int) -> DataFrame:
+    """Intervals (``kafka_offset`` to ``last_offset``) that micro-batches up to ``batch_id`` brought."""
+    if batch_id < 0:
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{seen}/batch_id={batch_id}")
+
+
 def new_records(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """The records of a micro-batch that no earlier batch brought, each once.
 
-    Their keys are written below ``seen`` under the batch's id, which a replay
-    of the batch replaces and otherwise ignores.
+    Must see every micro-batch of its stream, empty ones too, since each starts
+    from the intervals below ``seen`` that the one before left.  A replay of a
+    batch writes the same intervals again.
     """
-    spark = batch.sparkSession
-    block = F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK).cast("bigint").alias("offset_block")
-    message_keys = [*_topic(batch), *msg.MESSAGE_KEYS]  # offsets count per topic and partition
-    records = batch.dropDuplicates(message_keys)
-    if has_data(spark, seen):
-        known = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("batch_id") != batch_id)
-        # Batches cover few blocks: broker partitions times the blocks between their offsets.
-        touched = [row.offset_block for row in batch.select(block).distinct().collect()]
-        known = known.where(F.col("offset_block").isin(touched))
-        records = records.join(known.select(*message_keys).distinct(), on=message_keys, how="left_anti")
-    keys = records.select(*message_keys, block)
-    keys.write.mode("overwrite").partitionBy("offset_block").parquet(f"{seen}/batch_id={batch_id}")
-    return records
+    known = seen_offsets(batch.sparkSession, seen, batch_id - 1)
+    if not _topic(batch):
+        known = known.drop("topic")
+    keys = [*_topic(batch), "kafka_partition", "offset_block"]  # offsets count per topic and partition
+    block = F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK).cast("bigint")
+    arrived = batch.withColumns({"offset_block": block, "last_offset": F.col("kafka_offset"), "_arrived": F.lit(True)})
+    both = arrived.unionByName(known.withColumn("_arrived", F.lit(False)), allowMissingColumns=True)
+    # How far everything before a row reaches; known intervals come first, and so does the first of several copies.
+    in_order = Window.partitionBy(*keys).orderBy("kafka_offset", "_arrived")
+    reach = F.max("last_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    offsets = both.select(*keys, "kafka_offset", "last_offset", "_arrived").withColumn("_reach", reach)
+    begins = F.col("_reach").isNull() | (F.col("kafka_offset") > F.col("_reach") + 1)
+    interval = F.last(F.when(begins, F.col("kafka_offset")), ignorenulls=True).over(in_order)
+    offsets.withColumn("_first", interval).groupBy(*keys, "_first").agg(F.max("last_offset").alias("last_offset")).withColumnRenamed(
+        "_first", "kafka_offset").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+
+    fresh = both.withColumn("_reach", reach).where(
+        F.col("_arrived") & (F.col("_reach").isNull() | (F.col("_reach") < F.col("kafka_offset"))))
+    return fresh.select(*batch.columns)
 
 
 def decoded_ship_stream(stream: DataFrame) -> DataFrame:
@@ -117,8 +132,8 @@ def start_archive(stream: DataFrame, decode, columns: list[str], path: str, chec
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         with kept(batch) as rows:
+            fresh = decode(new_records(rows, batch_id, f"{checkpoint}-offsets"))
             if not rows.isEmpty():
-                fresh = decode(new_records(rows, batch_id, f"{checkpoint}-seen"))
                 _archive_rows(fresh, columns).write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch_id={batch_id}")
 
     return stream.writeStream.foreachBatch(archive).option("checkpointLocation", checkpoint).trigger(**trigger).start()
