@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from tidewatch.operators.detection import boxes_only, detect_frames, failed_frames
 from tidewatch.operators.tracking import TrackerSettings, track_boats
 from tidewatch.operators.vision import merge_tile_detections
@@ -103,19 +107,49 @@ def test_batch_tracking_equals_the_streaming_tracker(spark, small):
     assert batch == streamed
 
 
-def test_one_camera_is_tracked_in_blocks_whatever_lands_at_once(spark, small, tmp_path, monkeypatch):
-    from tidewatch.operators import tracking
+def test_tracks_are_the_same_for_items_landing_in_any_order(spark, small, tmp_path, monkeypatch):
     from tidewatch.plans import camera
-    from tidewatch.streaming import tracker
+    from tidewatch.streaming import spans, tracker
 
     expected = sorted((tuple(r) for r in camera.track_boats(spark, small).collect()), key=repr)
-    monkeypatch.setattr(tracking, "BLOCK_TICKS", 40)
-    paths = tracker.run_tracker(spark, small, str(tmp_path), {"availableNow": True})
+    monkeypatch.setattr(spans, "TICKS_PER_SPAN", 40)
+    landing = tmp_path / "landing"
+    # Late rows fall into every span, frames with resets among them.
+    for table, part in (("camera_frames", F.pmod(F.xxhash64("tick", "location"), F.lit(3))), ("boat_detections", F.pmod(F.xxhash64("tick", "x1"), F.lit(3)))):
+        rows = spark.read.parquet(os.path.join(small, f"{table}.parquet"))
+        for i in range(3):
+            rows.where(part == i).coalesce(1).write.mode("append").parquet(str(landing / f"{table}.parquet"))
+    paths = tracker.run_tracker(spark, str(landing), str(tmp_path / "out"), {"availableNow": True}, max_files_per_trigger=1)
+    assert spark.read.parquet(paths.tracks).select("batch_id").distinct().count() == 3
     assert sorted((tuple(r) for r in tracker.tracks(spark, paths).collect()), key=repr) == expected
-    blocks = spark.read.parquet(paths.tracks).where("turn >= 0").groupBy("location", "batch_id", "turn")
-    spans = [r[0] for r in blocks.agg({"tick": "max"}).join(blocks.agg({"tick": "min"}), ["location", "batch_id", "turn"])
-             .selectExpr("`max(tick)` - `min(tick)`").collect() if r[0] is not None]
-    assert len(spans) > 2 and max(spans) < 40
+    groups = spark.read.parquet(paths.tracks).where("tick is not null").groupBy("location", "batch_id", "turn")
+    lengths = [r[0] for r in groups.agg(F.max("tick") - F.min("tick")).select(F.col("(max(tick) - min(tick))")).collect()]
+    assert len(lengths) > 2 and max(lengths) < 40
+
+
+def test_a_late_reset_renumbers_what_follows(spark, tmp_path, monkeypatch):
+    from tidewatch.operators.tracking import TrackerSettings
+    from tidewatch.streaming import spans, tracker
+
+    monkeypatch.setattr(spans, "TICKS_PER_SPAN", 8)
+    paths, settings = tracker.TrackerPaths(str(tmp_path)), TrackerSettings()
+
+    def items(frames, boxes, resets=()):
+        rows = [("A", t, "frame", t in resets, *[None] * 5) for t in frames]
+        rows += [("A", t, "box", None, x, 0.0, x + 40.0, 30.0, 0.9) for t in boxes for x in (0.0, 200.0)]
+        return spark.createDataFrame(rows, tracker.ITEM_SCHEMA)
+
+    def ids():
+        return {(r["tick"], r["x1"]): r["track_id"] for r in tracker.tracks(spark, paths).collect()}
+
+    ticks = [t for t in range(1, 40) if t != 12]
+    tracker._track_batch(items(ticks, range(1, 40), resets=(1,)), 0, paths, settings)
+    assert ids()[(39, 200.0)] == 2 and ids()[(12, 0.0)] is None
+    tracker._track_batch(items([12], [], resets=(12,)), 1, paths, settings)
+    found = ids()
+    assert len(found) == 2 * 39 and {found[(t, 0.0)] for t in range(1, 40)} == {1} and None not in found.values()
+    tracker._track_batch(items([], [1], resets=()).withColumn("x1", F.col("x1") + 400).withColumn("x2", F.col("x2") + 400), 2, paths, settings)
+    assert spark.read.parquet(f"{paths.tracks}/batch_id=2").select("turn").distinct().count() == 2  # up to the span with the reset
 
 
 def test_a_long_burst_is_tracked_in_blocks_with_the_same_ids(spark, monkeypatch):

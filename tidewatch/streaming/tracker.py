@@ -1,43 +1,40 @@
 """Streaming tracker: tracker state carried between micro-batches per camera.
 
 Frames (with their ``reset`` flag) and detector boxes are unioned into one item
-stream.  Every micro-batch adds the items that still waited, tracks the ticks
-that are closed now and writes the rest to a table for the next one, as well as
-a row per camera with its tracker and last tick.  However much lands at once,
-cameras are tracked side by side in blocks of ticks, so a task never holds more
-than one block of one camera.
-
-Tracking follows the order of frames, so a tick has to be closed at some point:
-once a later frame and a later box have arrived, or ``MAX_WAIT`` later frames'
-worth of ticks where a camera sees no boats, or an ``end`` item that finishes the
-feed.  A box that lands after that, or whose frame does, comes out without a
-track id instead of being lost.
+stream and stored by span of ticks, together with every camera's tracker as it
+was at the end of each span.  A micro-batch tracks the spans that it touched once
+more, each from the tracker that the span before left, so frames, boxes and resets
+count however late they land.  Where that leaves another tracker than before, the
+next span is tracked again too; it stops at the latest at the end of the span that
+holds the next reset.  All cameras are tracked side by side, and a task never holds
+more than one span of one camera.
+
+A camera without a single frame in a whole span begins anew after it.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import tracking
-from tidewatch.operators.tracking import TRACK_COLUMNS, TRACK_SCHEMA, TrackerSettings
+from tidewatch.operators.tracking import TRACK_COLUMNS, TRACK_SCHEMA, BoxTracker, TrackerSettings, track_block
 from tidewatch.operators.vision_filters import filter_detections
 from tidewatch.session import materialize, ship_package, use_utc
-from tidewatch.sources.tables import BOAT_DETECTIONS, CAMERA_FRAMES, has_data
-from tidewatch.streaming import topics
+from tidewatch.sources.tables import BOAT_DETECTIONS, CAMERA_FRAMES, has_data, path_exists
+from tidewatch.streaming import spans, topics
 from tidewatch.streaming.reports import await_all
 
 ITEM_SCHEMA = (
     "location string, tick long, kind string, reset boolean, x1 double, y1 double, x2 double, y2 double, "
     "score double"
 )
-ITEM_COLUMNS = [f.split(" ")[0] for f in ITEM_SCHEMA.split(", ")]
-CAMERA_SCHEMA = "location string, last long, newest_box long, state string"
+TRACKER_SCHEMA = "location string, tick long, state string"
+SPAN_SCHEMA = f"{TRACK_SCHEMA}, state string, span long"
 
-# Ticks that a frame waits for later boxes: an hour at 15 frames per second.
-MAX_WAIT = 54_000
 # Landed files of each table that one micro-batch takes.
 FILES_PER_BATCH = 64
 
@@ -46,74 +43,68 @@ class TrackerPaths:
     def __init__(self, root: str):
         self.tracks = os.path.join(root, "tracks")
         self.checkpoint = os.path.join(root, "checkpoints", "tracker")
-        self.control = os.path.join(root, "control")
-        self.waiting = os.path.join(root, "waiting")
-        self.cameras = os.path.join(root, "cameras")
-
-
-def _left_by(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """What the micro-batch ``batch_id`` left in a table for the next one."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
-
-
-def _closed(items: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Per camera: the ``last`` tick tracked so far, the ``first`` and ``upto``, the last, to track now, and ``newest_box``."""
-    none = F.lit(None).cast("long")
-    seen = items.select(
-        "location", F.when(F.col("kind") == "frame", F.col("tick")).alias("newest"),
-        F.when(F.col("kind") == "box", F.col("tick")).alias("newest_box"), (F.col("kind") == "end").alias("ended"), none.alias("last"),
-    ).unionByName(cameras.select("location", none.alias("newest"), "newest_box", F.lit(False).alias("ended"), "last"))
-    marks = seen.groupBy("location").agg(*[F.max(c).alias(c) for c in ("newest", "newest_box", "ended", "last")])
-    newest, newest_box = F.coalesce("newest", F.lit(-1)), F.coalesce("newest_box", F.lit(-1))
-    horizon = F.greatest(F.least(newest, newest_box), newest - MAX_WAIT)
-    marks = marks.withColumn("horizon", F.when(F.col("ended"), newest + 1).otherwise(horizon)).withColumnRenamed("location", "_location")
-    ready = (F.col("kind") == "frame") & (F.col("tick") > F.coalesce("last", F.lit(-1))) & (F.col("tick") < F.col("horizon"))
-    tick = F.when(ready, F.col("tick"))
-    # Marks have one row per camera, and a camera without new items keeps its own.
-    return marks.join(items, F.col("location").eqNullSafe(F.col("_location")), "left").groupBy("_location").agg(
-        F.first("last").alias("last"), F.first("newest_box").alias("newest_box"), F.min(tick).alias("first"),
-        F.coalesce(F.max(tick), F.first("last")).alias("upto"),
+        self.items = os.path.join(root, "items")
+        self.trackers = os.path.join(root, "trackers")
+
+
+def _saved_trackers(spark: SparkSession, paths: TrackerPaths, numbers: list[int], upto: int) -> DataFrame:
+    """Each camera's tracker at the end of the given spans, as micro-batches up to ``upto`` left it."""
+    saved = spans.read_spans(spark, paths.trackers, TRACKER_SCHEMA, numbers).where(F.col("batch_id") <= upto)
+    return saved.groupBy("location", "span").agg(F.max_by("state", "batch_id").alias("state"))
+
+
+def _track_spans(now: DataFrame, batch_id: int, turn: int, paths: TrackerPaths, settings: TrackerSettings) -> DataFrame:
+    """Track one span per camera and return the spans after those whose tracker has changed."""
+    spark = now.sparkSession
+    numbers = [row["span"] for row in now.select("span").distinct().collect()]
+    items = spans.read_spans(spark, paths.items, ITEM_SCHEMA, numbers).where(F.col("batch_id") <= batch_id)
+    items = items.join(now, on=["location", "span"], how="left_semi").select(
+        "location", "span", "tick", (F.col("kind") == "frame").alias("is_frame"),
+        F.coalesce("reset", F.lit(False)).alias("reset"), "x1", "y1", "x2", "y2", "score",
     )
+    before = _saved_trackers(spark, paths, [n - 1 for n in numbers], batch_id).withColumn("span", F.col("span") + 1)
+    columns = [f.split(" ")[0] for f in SPAN_SCHEMA.split(", ")]
+
+    def run(key: tuple, span: pd.DataFrame, saved: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(span):
+            tracker = BoxTracker.from_dict(json.loads(saved["state"].iloc[0])) if len(saved) else BoxTracker(settings)
+            tracked, tracker = track_block(span, tracker, settings)
+            rows = [(key[0], *row, None, key[1]) for row in tracked]
+            rows.append((key[0], *[None] * (len(TRACK_COLUMNS) - 1), json.dumps(tracker.to_dict()), key[1]))
+        out = pd.DataFrame(rows, columns=columns)
+        return out.astype({"tick": "Int64", "track_id": "Int32", "class_id": "Int32"})
+
+    keys = ["location", "span"]
+    out = f"{paths.tracks}/batch_id={batch_id}/turn={turn}"
+    items.groupBy(*keys).cogroup(before.groupBy(*keys)).applyInPandas(run, SPAN_SCHEMA).write.mode("overwrite").parquet(out)
+    after = spark.read.schema(SPAN_SCHEMA).parquet(out).where("state is not null").select(*keys, "state")
+    old = _saved_trackers(spark, paths, numbers, batch_id - 1).withColumnRenamed("state", "old_state")
+    changed = after.join(old, on=keys, how="left").where(~F.col("state").eqNullSafe(F.col("old_state")))
+    changed = materialize(changed.select("location", (F.col("span") + 1).alias("span")), "tracker-changed")
+    spans.add_rows(after.select("location", (F.col("span") * spans.TICKS_PER_SPAN).alias("tick"), "state"), batch_id, paths.trackers)
+    return changed
 
 
 def _track_batch(batch: DataFrame, batch_id: int, paths: TrackerPaths, settings: TrackerSettings) -> None:
-    """Track the ticks that a micro-batch closes; a replay writes the same folders again."""
+    """Track what a micro-batch touches; a replay writes the same folders again."""
     spark = batch.sparkSession
-    items = batch.unionByName(_left_by(spark, paths.waiting, batch_id - 1, ITEM_SCHEMA))
-    before = _left_by(spark, paths.cameras, batch_id - 1, CAMERA_SCHEMA)
-    closed = materialize(_closed(items, before), "tracker-closed")
-    placed = items.where("kind <> 'end'").join(closed, F.col("location").eqNullSafe(F.col("_location")))
-    waiting = placed.where("upto is null or tick > upto")
-    waiting.select(*ITEM_COLUMNS).write.mode("overwrite").parquet(f"{paths.waiting}/batch_id={batch_id}")
-
-    out = f"{paths.tracks}/batch_id={batch_id}"
-    late = placed.where("kind = 'box' and tick <= last").select(
-        "location", "tick", F.lit(None).cast("int").alias("track_id"), "x1", "y1", "x2", "y2", "score",
-        F.lit(settings.class_id).alias("class_id"),
-    )
-    late.write.mode("overwrite").parquet(f"{out}/turn=-1")
-    now = placed.where("tick <= upto and (last is null or tick > last)").select(
-        "location", "tick", (F.col("kind") == "frame").alias("is_frame"), F.coalesce("reset", F.lit(False)).alias("reset"),
-        "x1", "y1", "x2", "y2", "score",
-        # Boxes from before the first frame go with it.
-        F.floor(F.greatest(F.col("tick") - F.col("first"), F.lit(0)) / tracking.BLOCK_TICKS).alias("block"),
-    )
-    states = before.where("state is not null").select("location", "state")
-    tracked = tracking.track_in_blocks(now, ["location"], settings, out, states)
-    # The newest tracker of every camera, the one from before where it had no turn.
-    trackers = tracked.where("state is not null").select("location", "state", "turn").unionByName(
-        states.withColumn("turn", F.lit(-1))
-    ).groupBy("location").agg(F.max_by("state", "turn").alias("state"))
-    cameras = closed.join(trackers, F.col("location").eqNullSafe(F.col("_location")), "left")
-    cameras.select(F.col("_location").alias("location"), F.col("upto").alias("last"), "newest_box", "state").write.mode(
-        "overwrite").parquet(f"{paths.cameras}/batch_id={batch_id}")
+    spans.add_rows(batch, batch_id, paths.items)
+    waiting = materialize(batch.select("location", spans.span_of(F.col("tick")).alias("span")).distinct(), "tracker-spans")
+    turn = 0
+    while not waiting.isEmpty():
+        now = materialize(waiting.groupBy("location").agg(F.min("span").alias("span")), "tracker-now")
+        following = _track_spans(now, batch_id, turn, paths, settings)
+        landed = [row["span"] for row in following.select("span").distinct().collect()]
+        landed = [n for n in landed if path_exists(spark, os.path.join(paths.items, f"span={n}"))]
+        following = following.where(F.col("span").isin(landed))
+        rest = waiting.join(now, on=["location", "span"], how="left_anti")
+        waiting = materialize(rest.unionByName(following).distinct(), "tracker-spans")
+        turn += 1
 
 
 def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict | None = None,
-                settings: TrackerSettings = TrackerSettings(), max_files_per_trigger: int | None = FILES_PER_BATCH,
-                finish: bool = True) -> TrackerPaths:
+                settings: TrackerSettings = TrackerSettings(), max_files_per_trigger: int | None = FILES_PER_BATCH) -> TrackerPaths:
     """Track confident boat boxes of the frames landing in ``folder``."""
     ship_package(spark)
     paths = TrackerPaths(out_dir)
@@ -129,31 +120,21 @@ def run_tracker(spark: SparkSession, folder: str, out_dir: str, trigger: dict |
                                 *[v.alias(k) for k, v in nulls.items()])
     box_items = dets.select("location", "tick", F.lit("box").alias("kind"), F.lit(None).cast("boolean").alias("reset"),
                             *[F.col(c).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")], "score")
-    # An empty table makes the folder on any storage.
-    spark.createDataFrame([], ITEM_SCHEMA).write.mode("append").parquet(paths.control)
-    control = spark.readStream.schema(ITEM_SCHEMA).parquet(paths.control)
 
     def track(batch: DataFrame, batch_id: int) -> None:
         with topics.kept(batch) as fresh:
             _track_batch(fresh, batch_id, paths, settings)
 
-    def start() -> None:
-        items = frame_items.unionByName(box_items).unionByName(control)
-        query = items.writeStream.foreachBatch(track).option("checkpointLocation", paths.checkpoint).trigger(**trig).start()
-        await_all(spark, [query])
-
-    start()
-    if finish and "availableNow" in trig:
-        ends = spark.read.parquet(os.path.join(folder, f"{CAMERA_FRAMES}.parquet")).select("location").distinct()
-        ends.select("location", F.lit(None).cast("long").alias("tick"), F.lit("end").alias("kind"),
-                    F.lit(None).cast("boolean").alias("reset"), *[v.alias(k) for k, v in nulls.items()]
-                    ).write.mode("append").parquet(paths.control)
-        start()
+    query = frame_items.unionByName(box_items).writeStream.foreachBatch(track).option(
+        "checkpointLocation", paths.checkpoint).trigger(**trig).start()
+    await_all(spark, [query])
     return paths
 
 
 def tracks(spark: SparkSession, paths: TrackerPaths) -> DataFrame:
+    """The newest tracks of every camera and span; boxes whose frame hasn't landed have no track id."""
     if not has_data(spark, paths.tracks):
         return spark.createDataFrame([], TRACK_SCHEMA)
-    rows = spark.read.schema(f"{TRACK_SCHEMA}, state string").parquet(paths.tracks)
-    return rows.where("state is null").select(*TRACK_COLUMNS)
+    rows = spark.read.schema(f"{SPAN_SCHEMA}, batch_id long").parquet(paths.tracks)
+    newest = rows.where("state is not null").groupBy("location", "span").agg(F.max("batch_id").alias("batch_id"))
+    return rows.where("state is null").join(newest, on=["location", "span", "batch_id"], how="left_semi").select(*TRACK_COLUMNS)
