@@ -18,7 +18,7 @@ DAY = datetime(2026, 6, 1)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["clean_ship_events", "ship_counter_audit", "sailing_windows", "daily_harbor_report"])
+@pytest.mark.parametrize("name", ["clean_ship_events", "ship_counter_audit", "sailing_windows", "daily_harbor_report", "report_corrections"])
 def test_reports_match_reference_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     assert_same(getattr(operations, name)(spark, folder), getattr(operations, f"{name.upper()}_SQL"), folder)

@@ -47,15 +47,25 @@ def reject_reason(harbor: str = "harbor") -> Column:
     )
 
 
+def _clean(values: DataFrame, sites: DataFrame, extra: list[str]) -> DataFrame:
+    decoded = msg.decode_records(values, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS, keep_keys=False, extra=extra)
+    clean = with_harbor(decoded, sites).where(reject_reason().isNull())
+    return clean.withColumn("location", F.col("harbor")).withColumn("event", F.lower("event")).select(*CLEAN_COLUMNS, *extra)
+
+
 def clean_events(messages: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per distinct clean message value, however often it was delivered.
 
     Values are made distinct before they are decoded, which combines copies on
     the map side and shuffles nothing but the values.
     """
-    decoded = msg.decode_records(messages.select("value").distinct(), msg.SHIP_SCHEMA, msg.SHIP_COLUMNS, keep_keys=False)
-    clean = with_harbor(decoded, sites).where(reject_reason().isNull())
-    return clean.withColumn("location", F.col("harbor")).withColumn("event", F.lower("event")).select(*CLEAN_COLUMNS)
+    return _clean(messages.select("value").distinct(), sites, [])
+
+
+def clean_arrivals(messages: DataFrame, sites: DataFrame) -> DataFrame:
+    """Clean events with ``arrived_at``, when the broker first had a message that carries them."""
+    first = messages.groupBy("value").agg(F.min("broker_ts").alias("arrived_at"))
+    return _clean(first, sites, ["arrived_at"])
 
 
 def rejected_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:

@@ -81,6 +81,22 @@ def frame_tiles(frames: DataFrame, tile: int = 256, overlap: float = 0.5) -> Dat
     )
 
 
+def with_clips(rows: DataFrame, frames: DataFrame) -> DataFrame:
+    """Add ``clip``: the first tick of the recording clip that a row's ``tick`` lies in.
+
+    A clip starts at each frame with ``reset``; frames before a camera's first
+    reset form one too.  Rows need no frame of their own; those of a camera
+    without any frames get clip 0.
+    """
+    starts = frames.where("reset").select("location", "tick", (F.col("tick") * 2).alias("_at"))
+    # The first clip also takes what comes before its first frame.
+    first = frames.groupBy("location").agg(F.min("tick").alias("tick")).withColumn("_at", F.lit(-1).cast("long"))
+    marks = starts.distinct().unionByName(first).select("location", "_at", F.col("tick").alias("_start"))
+    placed = rows.withColumns({"_at": F.col("tick") * 2 + 1, "_row": F.lit(True)}).unionByName(marks, allowMissingColumns=True)
+    found = previous_value(placed, ["location"], "_at", "_start", name="clip").where("_row")
+    return found.withColumn("clip", F.coalesce("clip", F.lit(0))).drop("_at", "_row", "_start")
+
+
 def clip_health(frames: DataFrame, exits: DataFrame) -> DataFrame:
     """Per clip: its span, frames, truncated and failed frames, longest gap and exits at failed frames.
 

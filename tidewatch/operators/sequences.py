@@ -54,9 +54,10 @@ def running_sums(df: DataFrame, keys: list[str], order_col: str, weights: dict[s
 
 
 def run_starts(df: DataFrame, keys: list[str], tick_col: str = "tick", name: str = "run_start",
-               block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``name``: the first tick of the maximal run of consecutive integer
-    ticks of the same key that contains the row's tick.
+               block: int = DEFAULT_BLOCK, step: int = 1) -> DataFrame:
+    """Add ``name``: the first tick of the maximal run of integer ticks of the
+    same key that contains the row's tick.  A run's ticks rise by at most
+    ``step``, by default they are consecutive.
 
     Several rows of one key may share a tick; they belong to the same run.
     The rows are shuffled once, by (key, block); the carry table is small.
@@ -67,7 +68,7 @@ def run_starts(df: DataFrame, keys: list[str], tick_col: str = "tick", name: str
     # A start inside the block other than at its first tick.  A repeated
     # tick (prev == tick) continues the run.
     local = tagged.withColumn(
-        "_start", F.when(prev.isNotNull() & (prev < F.col(tick_col) - 1), F.col(tick_col))
+        "_start", F.when(prev.isNotNull() & (prev < F.col(tick_col) - step), F.col(tick_col))
     ).withColumn(
         "_local",
         F.last("_start", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
@@ -76,9 +77,7 @@ def run_starts(df: DataFrame, keys: list[str], tick_col: str = "tick", name: str
         F.min(tick_col).alias("_first"), F.max(tick_col).alias("_last"), F.max("_start").alias("_inner")
     )
     by_block = Window.partitionBy(*keys).orderBy("_blk")
-    continues = (F.col("_first") == F.col("_blk") * block) & (
-        F.lag("_last").over(by_block) == F.col("_first") - 1
-    )
+    continues = F.lag("_last").over(by_block) >= F.col("_first") - step
     summary = summary.withColumn("_continues", F.coalesce(continues, F.lit(False)))
     # The start of the run holding the block's last tick, when it is decided
     # inside this block; null when the whole block continues an earlier run.

@@ -83,7 +83,7 @@ def camera_health_report(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     columns = ["location", "tick", "ts", "reset", "width", "height", "data_len", "detector_error"]
     frames = fr.distinct_frames(read_table(spark, folder, CAMERA_FRAMES), columns)
-    exits = tracks_to_ship_events(spark, folder).where(F.col("event") == "exit").groupBy("location", "tick").agg(
+    exits = _gate_events(spark, folder).where(F.col("event") == "exit").groupBy("location", "tick").agg(
         F.count(F.lit(1)).alias("exits")
     )
     return fr.clip_health(frames, exits)
@@ -109,13 +109,19 @@ def zone_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return gate.zone_transitions(_segmented(spark, folder))
 
 
-def tracks_to_ship_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the gate's entry and exit events, with running totals per harbor, to a table; return it."""
+def _gate_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return materialize(
         gate.gate_events(_segmented(spark, folder, written=True), frame_index(spark, folder)), "ship_events")
 
 
+def tracks_to_ship_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate's entry and exit events with running totals per harbor; they are also written as ship records."""
+    events = _gate_events(spark, folder)
+    materialize(gate.ship_records(events), "ship_records")
+    return events
+
+
 def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
     """Log and publish the gate's events as ship event records in a fresh run folder; return the records."""
     return spark.read.parquet(run_ship_event_records(spark, folder, run_dir(spark, "ship_records"))["records"])
@@ -123,19 +129,24 @@ def ship_event_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ship_event_records(spark: SparkSession, folder: str, out_dir: str, bootstrap: str | None = None,
                            batch_id: int | str = 0) -> dict:
-    """Write the gate's events as ship records, log them, then publish them.
+    """Write, log and publish the gate's events (see ``deliver_ship_records``)."""
+    return deliver_ship_records(_gate_events(spark, folder), read_table(spark, folder, HARBOR_SITES), out_dir, bootstrap, batch_id)
+
+
+def deliver_ship_records(events: DataFrame, sites: DataFrame, out_dir: str, bootstrap: str | None = None,
+                         batch_id: int | str = 0) -> dict:
+    """Write gate events as ship records, log them, then publish them.
 
     Records are written to ``out_dir/ship_records``, appended to the ship
     event log as JSON lines (nulls kept) and published keyed by location to
     the harbor's ship topic.  A publish failure is reported, not raised.
     """
     records_dir = os.path.join(out_dir, "ship_records")
-    gate.ship_records(tracks_to_ship_events(spark, folder)).write.mode("overwrite").parquet(records_dir)
-    records = spark.read.parquet(records_dir)
+    gate.ship_records(events).write.mode("overwrite").parquet(records_dir)
+    records = events.sparkSession.read.parquet(records_dir)
     log_dir = os.path.join(out_dir, "ship_log")
     append_log_lines(records.select(json_line(gate.SHIP_RECORD_COLUMNS).alias("line")), log_dir, batch_id)
-    messages, rejects = route_messages(records, read_table(spark, folder, HARBOR_SITES), gate.SHIP_RECORD_COLUMNS,
-                                       id_col=None)
+    messages, rejects = route_messages(records, sites, gate.SHIP_RECORD_COLUMNS, id_col=None)
     report_rejects(rejects)
     published = publish(messages, bootstrap)
     return {"records": records_dir, "log": log_dir, "published": published}

@@ -8,9 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.rules import present
+from tidewatch.functions.rules import DEFAULT_RULE, present
 from tidewatch.functions.time import MICROS_PER_HOUR, utc_hour
-from tidewatch.operators import cleaning, forecast
+from tidewatch.operators import cleaning, forecast, limits, periods, suitability
+from tidewatch.operators import traffic as tr
 from tidewatch.operators.counters import counter_audit
 from tidewatch.operators.sequences import run_starts
 from tidewatch.operators.traffic import ENTER, EXIT
@@ -115,6 +116,39 @@ def daily_harbor_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_corrections(spark: SparkSession, folder: str, delay_minutes: int = 0) -> DataFrame:
+    """Day sheets whose traffic figures late messages changed, with the published and the final figures.
+
+    A sheet is published ``delay_minutes`` after the harbor's local day ends.
+    """
+    use_utc(spark)
+    sites = read_table(spark, folder, HARBOR_SITES)
+    zones = sites.groupBy("location").agg(F.min("timezone").alias("timezone"))
+    events = cleaning.clean_arrivals(read_table(spark, folder, SHIP_MESSAGES), sites).join(zones, on="location")
+    day = F.from_utc_timestamp("ts", F.col("timezone")).cast("date")
+    published = F.to_utc_timestamp(F.date_add("day", 1).cast("timestamp"), F.col("timezone")) + F.make_dt_interval(mins=F.lit(delay_minutes))
+    judged = events.withColumn("day", day).withColumn("in_time", F.col("arrived_at") < published)
+    figures = {"arrivals": F.col("event") == ENTER, "departures": F.col("event") == EXIT}
+    return judged.groupBy("location", "day").agg(
+        *[F.count_if(kind & F.col("in_time")).alias(f"published_{name}") for name, kind in figures.items()],
+        *[F.count_if(kind).alias(name) for name, kind in figures.items()],
+        F.max("arrived_at").alias("final_at"), F.bool_and("in_time").alias("_right"),
+    ).where("not _right").drop("_right")
+
+
+def traffic_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each harbor's season in periods of steady daily traffic."""
+    return periods.traffic_periods(materialize(_events(spark, folder).select("location", "ts"), "event_times"))
+
+
+def weather_limit_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather values beyond which boats stay in, next to the limits of the small-craft rule."""
+    hours = suitability.hours_with_traffic(
+        harbor.rule_labels(spark, folder), tr.hourly_departures_arrivals(harbor.ships(spark, folder, harbor.TRAFFIC_FIELDS)))
+    hours = hours.select("location", "hour", "departures", *limits.MEASURES)
+    return limits.calibrate_limits(materialize(hours, "measured_hours"), DEFAULT_RULE)
+
+
 def run_departure_forecast(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Learn from the earlier three quarters of hours, forecast the latest quarter, save model and errors."""
     use_utc(spark)
@@ -146,6 +180,17 @@ CLEAN_SHIP_EVENTS_SQL = (
     "WHERE coalesce(e.location, l.harbor) IS NOT NULL AND o.ts IS NOT NULL AND lower(o.event) IN ('enter', 'exit')"
 )
 
+REPORT_CORRECTIONS_SQL = (
+    "WITH e AS (" + CLEAN_SHIP_EVENTS_SQL.replace(
+        "o.exit_total FROM", "o.exit_total, (SELECT min(broker_ts) FROM ship_messages m WHERE m.value = o.value) AS arrived_at FROM")
+    + "), days AS (SELECT e.*, timezone(s.timezone, ts)::DATE AS day, "
+    "timezone(s.timezone, (timezone(s.timezone, ts)::DATE + 1)::TIMESTAMP) AS published_at FROM e JOIN harbor_sites s USING (location)) "
+    "SELECT location, day, count(*) FILTER (WHERE event = 'enter' AND arrived_at < published_at) AS published_arrivals, "
+    "count(*) FILTER (WHERE event = 'exit' AND arrived_at < published_at) AS published_departures, "
+    "count(*) FILTER (WHERE event = 'enter') AS arrivals, count(*) FILTER (WHERE event = 'exit') AS departures, "
+    "max(arrived_at) AS final_at FROM days GROUP BY ALL HAVING bool_or(arrived_at >= published_at)"
+)
+
 SHIP_COUNTER_AUDIT_SQL = (
     "WITH e AS (" + CLEAN_SHIP_EVENTS_SQL + "), "
     "steps AS (SELECT location, ts, max(enter_total) AS n, max(exit_total) AS x FROM e GROUP BY ALL), "
