@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import encounters, gate
+from tidewatch.operators import encounters, gate, routes
 from tidewatch.operators.frames import distinct_frames, with_clips
 from tidewatch.plans import camera
 from tidewatch.session import materialize, run_dir, use_utc
@@ -41,3 +41,10 @@ def run_miscounts(spark: SparkSession, folder: str, out_dir: str, step: int = 16
 def gate_miscounts(spark: SparkSession, folder: str) -> DataFrame:
     """Miscounted boats; the corrected events go to a fresh run folder."""
     return run_miscounts(spark, folder, run_dir(spark, "gate_miscounts"))
+
+
+def typical_routes(spark: SparkSession, folder: str, count: int = 6) -> DataFrame:
+    """The typical routes through each camera's view, with the number of boats on each."""
+    points = camera.display_rescale(spark, folder).where(F.col("track_id").isNotNull())
+    points = points.select("location", "tick", "track_id", "foot_x", "foot_y")
+    return routes.typical_routes(with_clips(points, _frames(spark, folder)), count)

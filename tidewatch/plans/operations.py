@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.rules import DEFAULT_RULE, present
 from tidewatch.functions.time import MICROS_PER_HOUR, utc_hour
-from tidewatch.operators import cleaning, forecast, limits, periods, suitability
+from tidewatch.operators import cleaning, forecast, gap_filling, limits, periods, suitability
 from tidewatch.operators import traffic as tr
 from tidewatch.operators.counters import counter_audit
 from tidewatch.operators.sequences import run_starts
@@ -149,6 +149,12 @@ def weather_limit_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return limits.calibrate_limits(materialize(hours, "measured_hours"), DEFAULT_RULE)
 
 
+def weather_gap_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather of every hour with ship traffic, estimated where the harbor's feed lacks it."""
+    traffic = harbor.hourly_traffic(spark, folder).where(F.col("hour").isNotNull() & F.col("location").isNotNull())
+    return gap_filling.fill_gaps(materialize(traffic.select("hour", "location"), "traffic_hours"), harbor.hourly_weather(spark, folder))
+
+
 def run_departure_forecast(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Learn from the earlier three quarters of hours, forecast the latest quarter, save model and errors."""
     use_utc(spark)
