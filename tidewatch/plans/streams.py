@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.session import run_dir, use_utc
 from tidewatch.streaming import gate as stream_gate
 from tidewatch.streaming import ingest as stream_ingest
-from tidewatch.streaming import reports
+from tidewatch.streaming import reports, stays
 from tidewatch.streaming import tracker as stream_tracker
 
 DRAIN = reports.DRAIN_TRIGGER
@@ -82,3 +82,9 @@ def streaming_tracker(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     paths = stream_tracker.run_tracker(spark, folder, run_dir(spark, "stream_tracker"), DRAIN)
     return stream_tracker.tracks(spark, paths)
+
+
+def streaming_boat_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Boats per camera and how long they stay in view, once frames and boxes are consumed."""
+    use_utc(spark)
+    return stays.combined_figures(spark, stays.run_stays(spark, folder, run_dir(spark, "boat_stays"), DRAIN))
