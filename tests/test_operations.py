@@ -99,7 +99,10 @@ def test_forecast_beats_the_harbor_mean(spark):
 
 def test_values_of_another_type_are_null(spark):
     values = ['{"location": 5, "event": "enter"}', '{"location": "A", "event": {"location": 5}}', '{"location": "\\"event\\": 5"}']
-    decoded = spark.createDataFrame([(v,) for v in values], "value string").select(
-        msg.parse_record(F.col("value"), msg.SHIP_SCHEMA).alias("r")
-    )
-    assert [(r.location, r.event) for r in decoded.select("r.*").collect()] == [(None, "enter"), ("A", None), ('"event": 5', None)]
+    decoded = msg.parse_records(spark.createDataFrame([(v,) for v in values], "value string"), msg.SHIP_SCHEMA, [])
+    assert [(r.location, r.event) for r in decoded.collect()] == [(None, "enter"), ("A", None), ('"event": 5', None)]
+
+
+def test_only_the_fields_of_a_report_are_parsed(spark, small):
+    plan = harbor.harbor_occupancy(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2 and "enter_total" in plan and "zone_from" not in plan and "timestamp" not in plan

@@ -62,7 +62,7 @@ def harbor_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     # Maxima ignore landed copies, so the records need no de-duplication.
     raw = read_table(spark, folder, SHIP_MESSAGES)
-    decoded = msg.decode_records(raw, msg.SHIP_SCHEMA, msg.SHIP_COLUMNS, keep_keys=False)
+    decoded = msg.decode_records(raw, msg.SHIP_SCHEMA, ["location", "enter_total", "exit_total"], keep_keys=False)
     return tr.occupancy(decoded).select("location", "enter_total", "exit_total", "occupancy")
 
 
@@ -115,9 +115,10 @@ def enriched_ships_with_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def departures_in_rule_suitable_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Departing ships in hours the rule marks suitable, with that hour's weather."""
-    return suit.departures_in_hours(
-        enriched_ships_with_hour(spark, folder), rule_labels(spark, folder), "rule_suitable"
-    )
+    good = rule_labels(spark, folder).where(F.col("rule_suitable") == 1).select(*suit.HOUR_KEYS, *msg.WEATHER_MEASURES)
+    fields = ["ts", "location", "event", "track_id", "zone_from", "zone_to"]
+    exits = ships(spark, folder, fields).where(F.col("event") == tr.EXIT)
+    return exits.join(good, on=suit.HOUR_KEYS).select(*suit.DEPARTURE_COLUMNS)
 
 
 def suitable_hours_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,22 +71,29 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 OTHER_JSON_TYPE = r"(?m)^(?:[-+0-9.eE]+$|true$|false$|[-+]?(?:NaN|INF|Infinity)$|[\[{])"
 
 
-def parse_record(value: Column, schema: T.StructType) -> Column:
-    """UTF-8 JSON bytes or text -> struct; malformed input -> nulls.
+def parse_records(messages: DataFrame, schema: T.StructType, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns and the fields of ``value``, UTF-8 JSON bytes or text; malformed input gives nulls.
 
     Spark reads a number or an object into a string field as text.  The few
-    records with such a text are read again with their types.
+    records with such a text are read again with their types.  Parsing is a step
+    of its own, so that every record is read once for all its fields.
     """
-    text = value.cast("string")
-    record = F.from_json(text, schema, JSON_OPTIONS)
     names = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    suspect = F.concat_ws("\n", *[record[n] for n in names]).rlike(OTHER_JSON_TYPE)
-    typed = F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]), JSON_OPTIONS)
-    checked = F.struct(*[
-        (F.when(F.schema_of_variant(typed[f.name]) == "STRING", record[f.name]) if f.name in names else record[f.name]).alias(f.name)
-        for f in schema.fields
-    ])
-    return F.when(suspect, checked).otherwise(record)
+    row = F.struct(*carried, F.col("value").cast("string").alias("_text"))
+    parsed = messages.select(row.alias("_row"), F.from_json(F.col("value").cast("string"), schema, JSON_OPTIONS).alias("_read"))
+    suspect = F.concat_ws("\n", *[F.col(f"_read.{n}") for n in names]).rlike(OTHER_JSON_TYPE)
+    variants = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    typed = F.when(suspect, F.from_json(F.col("_row._text"), variants, JSON_OPTIONS))
+    checked = parsed.select("_row", "_read", typed.alias("_typed"))
+
+    def field(name: str) -> Column:
+        value = F.col(f"_read.{name}")
+        if name in names:
+            other = F.col("_typed").isNotNull() & ~F.schema_of_variant(F.col(f"_typed.{name}")).eqNullSafe("STRING")
+            value = F.when(~other, value)
+        return value.alias(name)
+
+    return checked.select(*[F.col(f"_row.{c}").alias(c) for c in carried], *[field(f.name) for f in schema.fields])
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
@@ -97,17 +104,15 @@ def with_event_time(df: DataFrame) -> DataFrame:
 
 def decode_records(messages: DataFrame, schema: T.StructType, columns: list[str],
                    keep_keys: bool = True, extra: list[str] | None = None) -> DataFrame:
-    """Decode ``value`` into the record fields, one row per message row.
+    """Decode the ``columns`` of the record in ``value``, one row per message row.
 
-    The caller decides about landed copies (see ``distinct_messages``).
+    Only these fields are parsed; ``ts`` and ``hour`` are added if ``timestamp`` is
+    among them.  The caller decides about landed copies (see ``distinct_messages``).
     """
-    rec = parse_record(F.col("value"), schema).alias("rec")
-    keys = MESSAGE_KEYS if keep_keys else []
-    carried = keys + list(extra or [])
-    decoded = messages.select(*carried, rec).select(
-        *carried, *[F.col(f"rec.{c}").alias(c) for c in columns]
-    )
-    return with_event_time(decoded)
+    wanted = T.StructType([f for f in schema.fields if f.name in columns])
+    carried = (MESSAGE_KEYS if keep_keys else []) + list(extra or [])
+    decoded = parse_records(messages, wanted, carried).select(*carried, *columns)
+    return with_event_time(decoded) if "timestamp" in columns else decoded
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -131,7 +136,8 @@ def decode_ship_messages(messages: DataFrame, columns: list[str] | None = None)
     de-duplicating shuffle carries only what the caller uses.
     """
     keep = [c for c in [*SHIP_COLUMNS, "ts"] if columns is None or c in columns]
-    decoded = decode_records(messages, SHIP_SCHEMA, SHIP_COLUMNS).select(
+    parsed = [c for c in SHIP_COLUMNS if c in keep or c == "timestamp"]
+    decoded = decode_records(messages, SHIP_SCHEMA, parsed).select(
         F.col("kafka_partition").cast("int").alias("kafka_partition"),
         F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
         *keep, "hour",
