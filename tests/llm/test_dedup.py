@@ -114,6 +114,18 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components_by_hand(numbered, 4)
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_repeated_ids_with_other_texts_lose_no_link(spark, turned):
+    a, near_a = edited_copies(21, 2, 2)
+    b, near_b = edited_copies(22, 2, 2)
+    rows = [(5, a), (5, b), (6, near_b), (7, near_a), (5, a), (9, "alone in here"), (3, near_b)]
+    table = spark.createDataFrame([(i, t, None, None) for i, t in (rows[::-1] if turned else rows)], SCHEMA).coalesce(1)
+    found = near_dedup.near_duplicates(table, words=4).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (5, 3), (5, 5), (5, 5), (6, 3), (7, 5), (9, 9)]
+    left = near_dedup.drop_near_duplicates(table, words=4).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(3, near_b), (5, a), (5, a), (9, "alone in here")])
+
+
 def test_dropping_near_duplicates(spark):
     table = spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(edited_copies(1, 5, 2) + [None, "alone"])], SCHEMA)
     left = near_dedup.drop_near_duplicates(table)

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
@@ -125,7 +125,7 @@ def _signatures(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(rows: DataFrame, words: int) -> DataFrame:
-    """Per row of (id, text): ``n_shingles``, ``set_hash`` (16 bytes) and ``bands``; the last two null for empty sets."""
+    """Per row of (id, key, text): ``n_shingles``, ``set_hash`` (16 bytes) and ``bands``; the last two null for empty sets."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -140,22 +140,26 @@ def describe_sets(rows: DataFrame, words: int) -> DataFrame:
                 totals = [np.concatenate(([np.uint64(0)], np.cumsum(h, dtype=np.uint64))) for h in (hashes, _mixed(hashes))]
                 starts = ends - sizes
                 names = np.stack([t[ends] - t[starts] for t in totals], axis=1)
-                ids = frame["id"].iloc[at : at + len(texts)]
+                own = frame.iloc[at : at + len(texts)]
                 at += len(texts)
                 yield pd.DataFrame(
                     {
-                        "id": ids.to_numpy(),
+                        "id": own["id"].to_numpy(),
+                        "key": own["key"].to_numpy(),
                         "n_shingles": sizes,
                         "set_hash": [names[i].tobytes() if sizes[i] else None for i in range(len(texts))],
                         "bands": [bands[i].view(np.int64) if sizes[i] else None for i in range(len(texts))],
                     }
                 )
 
-    return rows.mapInPandas(describe, "id long, n_shingles long, set_hash binary, bands array<long>")
+    return rows.mapInPandas(describe, "id long, key long, n_shingles long, set_hash binary, bands array<long>")
 
 
 def _paired_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose shingle sets are similar enough."""
+    """Those of the (a, b) pairs of classes whose shingle sets are similar enough.
+
+    ``row_a`` and ``row_b`` tell the rows of ``texts`` that stand for the classes.
+    """
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -167,9 +171,9 @@ def _paired_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
                     kept.append((a, b))
             yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
+    left = texts.select(_row().alias("row_a"), F.col("text").alias("text_a"))
+    right = texts.select(_row().alias("row_b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "row_a").join(right, "row_b").select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
 
 
 def link_block(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -207,10 +211,11 @@ def link_block(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: i
 def _grouped_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the classes of each group, compared in square blocks.
 
-    ``members`` has ``group`` and ``id``.  A group is dealt into blocks of
+    ``members`` has ``group``, the class as ``id`` and the ``row`` that stands for it.  A group is dealt into blocks of
     bounded number and bytes of texts, and every pair of blocks is one task's work.
     """
-    sized = materialize(members.join(texts, "id"), "grouped-texts")
+    named = texts.select(_row().alias("row"), "text")
+    sized = materialize(members.join(named, "row").select("group", "id", "text"), "grouped-texts")
     blocks = materialize(
         sized.groupBy("group").agg(
             F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
@@ -230,24 +235,22 @@ def _grouped_links(members: DataFrame, texts: DataFrame, words: int, percent: in
     return squares.groupBy("group", "low", "high").applyInPandas(link, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """Per document: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
+def _row() -> Column:
+    """What tells rows apart: ids may repeat with other texts, so the text's hash belongs to it."""
+    return F.struct("id", "key")
 
-    Documents are linked when their sets of ``words``-word shingles have at
-    least ``percent`` per cent of their union in common.  ``component_id`` is the
-    smallest id that links lead to, and the document with that id is the one
-    kept.  Empty and null texts have no shingles and are linked with nothing.
-    Ids are integers; rows without one stay and have no component.  Rows that
-    repeat an id share its component.
-    """
-    texts = documents.select(
-        F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    )
+
+def _components(documents: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """Per document: ``id``, ``key`` (its text's hash), ``n_shingles`` and ``component_id``."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
     sets = materialize(describe_sets(texts, words), "shingle-sets")
     filled = sets.filter(F.col("set_hash").isNotNull() & F.col("id").isNotNull())
-    equal = materialize(filled.groupBy("set_hash").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("members")), "classes")
-    leaders = filled.join(equal.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    # Equal sets form a class, which gets a number here and the row with the smallest id to stand for it.
+    equal = filled.groupBy("set_hash").agg(F.min(_row()).alias("row"), F.count(F.lit(1)).alias("members"))
+    equal = materialize(equal.withColumn("class", F.monotonically_increasing_id()), "classes")
+    standing = filled.withColumn("row", _row()).join(equal.select("row", "class"), "row")
+    leaders = standing.select(F.col("class").alias("id"), "row", "n_shingles", "bands").dropDuplicates(["id"])
     banded = leaders.select("id", F.explode("bands").alias("band"))
     buckets = materialize(
         banded.groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.min("id").alias("low"), F.max("id").alias("high"))
@@ -261,29 +264,49 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b")
     )
     pairs = pairs.unionByName(buckets.filter("classes = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))).distinct()
-    sizes = leaders.select("id", "n_shingles")
-    sized = pairs.join(sizes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a")), "a").join(
-        sizes.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b")), "b"
-    )
+    sized = pairs
+    for side in ("a", "b"):
+        sized = sized.join(leaders.select(
+            F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("row").alias(f"row_{side}")), side)
     # The intersection is no larger than the smaller set, nor the union smaller than the larger one.
     possible = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    links = _paired_links(materialize(sized.filter(possible).select("a", "b"), "candidate-pairs"), texts, words, percent)
+    candidates = materialize(sized.filter(possible).select("a", "b", "row_a", "row_b"), "candidate-pairs")
+    links = _paired_links(candidates, texts, words, percent)
     many = wide.filter(F.col("classes") > PAIRED_CLASSES)
     if not many.isEmpty():
         groups = connected_components(many.select(F.col("id").alias("a"), F.col("low").alias("b")))
         members = groups.select(F.col("component").alias("group"), F.col("node").alias("id"))
+        members = members.join(equal.select(F.col("class").alias("id"), "row"), "id")
         links = links.unionByName(_grouped_links(members, texts, words, percent))
-    components = connected_components(links)
-    joined = equal.join(components.withColumnRenamed("node", "class"), "class", "left").filter("members > 1 or component is not null")
-    moved = materialize(joined.select("set_hash", F.coalesce("component", "class").alias("component_id")), "set-components")
-    return (
-        sets.join(moved, "set_hash", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
-    )
+    components = connected_components(links).withColumnRenamed("node", "class")
+    linked = materialize(components.join(equal.select("class", "set_hash", F.col("row.id").alias("smallest")), "class"), "linked-classes")
+    smallest = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    moved = linked.join(smallest, "component").select("set_hash", "component_id").unionByName(
+        equal.filter("members > 1").join(linked, "set_hash", "left_anti").select("set_hash", F.col("row.id").alias("component_id")))
+    return sets.join(materialize(moved, "set-components"), "set_hash", "left").select(
+        "id", "key", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """Per document: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked when their sets of ``words``-word shingles have at
+    least ``percent`` per cent of their union in common.  ``component_id`` is the
+    smallest id that links lead to, and the document with that id is the one
+    kept.  Empty and null texts have no shingles and are linked with nothing.
+    Ids are integers; rows without one stay and have no component.  Rows that
+    repeat an id with another text are documents of their own.
+    """
+    found = _components(documents, id_col, text_col, words, percent)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id").withColumn(
+        "kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near duplicates, with its own columns."""
-    gone = near_duplicates(documents, words=words, percent=percent).filter("not kept").select("doc_id").distinct()
-    return documents.join(materialize(gone, "near-duplicates"), "doc_id", "left_anti").select(*documents.columns)
+    found = _components(documents, "doc_id", "text", words, percent)
+    gone = materialize(found.filter("id <> component_id").select("id", "key").distinct(), "near-duplicates")
+    key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), key.alias("key"), F.struct(*documents.columns).alias("document"))
+    return rows.join(gone, ["id", "key"], "left_anti").select("document.*")
