@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -101,6 +102,30 @@ def test_marked_wrappers_do_not_hide_articles(body, text):
     assert "\n".join(line for line, _ in page_text.page_lines(page(body))) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>Name</title><p>One<p>Two", "One\nTwo"),
+    ("<head><meta charset=utf-8>Text", "Text"),
+    (page('<article><p class="ad">Buy<p>Two<p>Three</article>'), "Two\nThree"),
+    (page('<article><ul><li class="share">Share<li>Item<ul><li>Inner</ul></ul></article>'), "Item\nInner"),
+    (page('<table><tr><td class="ad">Buy<td>One<tr><td>Two</div></table>'), "One\nTwo"),
+    (page('<p>One <script>var end = "</p>";</script> two <button><div>Go</div></button> three</p>'), "One two three"),
+    (page('<article><p>One <span class="ad">Buy</p><p>Two</p></article>'), "One\nTwo"),
+    (page('<a class="promo"><div>Buy</a></div><p>Text</p>'), "Text"),
+    (page("<div><button>Go</div><p>Text"), "Text"),
+])
+def test_missing_and_misplaced_end_tags_lose_no_text(html, text):
+    assert "\n".join(line for line, _ in page_text.page_lines(html)) == text
+
+
+@pytest.mark.parametrize("name, kept", [
+    ("comment-list", False), ("user-comments", False), ("ad-slot", False), ("cookie-banner", False), ("site-footer", False),
+    ("has-sidebar", True), ("no-ads", True), ("entry-header", True), ("adapted", True), ("loading", True),
+])
+def test_class_names_mark_furniture_by_whole_words(name, kept):
+    lines = page_text.page_lines(page(f'<article><p>Text</p><div class="wide {name}"><p>More</p></div></article>'))
+    assert [line for line, _ in lines] == ["Text"] + ["More"] * kept
+
+
 def test_lines_shared_with_the_neighbouring_page_go(spark):
     frame = "<div>Our site</div><div>{}</div><div>{}</div><div>All rights reserved</div>"
     rows = [(i, f"https://c.org/news/{i}?x=1", page(frame.format(f"Story {i}", f"More {i}"))) for i in range(6)]
@@ -143,6 +168,30 @@ def test_alignment_keeps_lines_outside_the_common_subsequence():
     assert page_text.unshared([], ["a"]) == [] and page_text.unshared(["a"], []) == [True]
 
 
+def longest_common(a, b):
+    """Length of the longest common subsequence by the textbook recurrence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+def test_alignment_is_a_longest_common_subsequence():
+    chance = random.Random(4)
+    for _ in range(300):
+        a, b = ([chance.choice("abcdef") for _ in range(chance.randrange(14))] for _ in range(2))
+        shared = [line for line, alone in zip(a, page_text.unshared(a, b)) if not alone]
+        rest = iter(b)
+        assert len(shared) == longest_common(a, b) and all(line in rest for line in shared)
+
+
+def test_long_pages_are_aligned():
+    lines = [str(i) for i in range(20_000)]
+    assert page_text.unshared(lines, lines[::2]) == [i % 2 == 1 for i in range(20_000)]
+
+
 # Sharding
 
 def test_shards_fit_and_split_only_where_needed(spark):

@@ -16,8 +16,10 @@ to other pages would lose their text to it otherwise.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -30,18 +32,40 @@ ARTICLE, OPEN = "article", "open"
 WRAPPED = "wrapped"
 # Elements whose content is never part of an article.
 FURNITURE = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split()
 )
-# Elements that don't interrupt a line; all others begin a new one.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+# Elements that begin a new line and end a paragraph; all others stand within a line.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "head header hgroup hr html legend li listing main menu nav ol optgroup option p plaintext pre search section summary table tbody td tfoot th "
+    "thead title tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Class names and ids, as a whole, that mark furniture inside ordinary elements.
+# Elements that a head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Tags inside these never end an element outside.
+SCOPES = frozenset("caption html object table td template th".split())
+_ITEM_SCOPES = (BLOCKS | SCOPES) - {"address", "div", "p"}
+_TABLE_SCOPES = frozenset(["table", "template"])
+_ROW_PARTS = frozenset("tbody tfoot thead".split())
+_CELLS = frozenset(["td", "th"])
+# For a start tag, the open elements that it ends although their end tag is missing, and where the search for them stops.
+_IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), _ITEM_SCOPES), **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt"]), _ITEM_SCOPES)),
+    "tr": (frozenset(["tr"]), _TABLE_SCOPES), **dict.fromkeys(_ROW_PARTS, (_ROW_PARTS, _TABLE_SCOPES)),
+    **dict.fromkeys(_CELLS, (_CELLS, _TABLE_SCOPES | {"tr"})),
+}
+# Words that mark furniture where a class name or id begins or ends with them, as in "comment-list" or "user-comments".
+_MARKING = (
+    r"(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|nav|navbar|navigation|newsletter|"
+    r"popup|promo\w*|related|replies|share|sharing|sidebar|sponsor\w*|subscribe)"
+)
 _MARKED = re.compile(
-    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?!\S)", re.IGNORECASE,
+    # These are common in names of an article's own parts, such as "entry-header", so they count as whole names only.
+    r"(?<!\S)(?:(?:site[-_])?(?:banner|footer|header|notice|social|toolbar|widget)|"
+    # Names such as "has-sidebar" or "no-ads" describe the layout around the text.
+    rf"(?!(?:has|hide|no|not|with|without)[-_]|\S*layout)(?:{_MARKING}(?:[-_]\S*)?|\S*[-_]{_MARKING}))(?!\S)", re.IGNORECASE,
 )
 _ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert menu menubar toolbar".split())
 _SPACE = re.compile(r"\s+")
@@ -50,13 +74,21 @@ COPIED = 0.95
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines, each with the kind of place it stands in."""
+    """Collects a page's lines, each with the kind of place it stands in.
+
+    Elements end where browsers end them: a missing ``</p>``, ``</li>`` or
+    ``</head>`` is implied by what follows, and a stray end tag ends nothing outside
+    its table cell.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, str]] = []
         self.pieces: list[str] = []
-        self.stack: list[tuple[str, str | None]] = []  # open elements and what their content is
+        self.kind = OPEN  # where the current line stands
+        # Open elements: name, what their content is, and whether they are within an article.
+        self.stack: list[tuple[str, str | None, bool]] = []
+        self.opened: Counter[str] = Counter()  # how often each name is on the stack
 
     def place(self) -> str | None:
         return self.stack[-1][1] if self.stack else OPEN
@@ -64,17 +96,41 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.pieces)).strip()
         if text:
-            self.lines.append((text, ARTICLE if self.place() == ARTICLE else OPEN))
+            self.lines.append((text, self.kind))
         self.pieces = []
 
+    def end(self, names: frozenset[str], scopes: frozenset[str], alone: bool = False) -> None:
+        """End the innermost open element of ``names`` with all it holds, or leave open the blocks it holds if ``alone``."""
+        if not any(self.opened[name] for name in names):
+            return
+        held = False
+        for depth in range(len(self.stack) - 1, -1, -1):
+            name = self.stack[depth][0]
+            if name in names:
+                ended = slice(depth, depth + 1 if alone and held else None)
+                self.opened.subtract(element[0] for element in self.stack[ended])
+                del self.stack[ended]
+                return
+            if name in scopes:
+                return
+            held = held or name in BLOCKS
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self.end_line()
-        elif tag == "br":
+        if self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.end(frozenset(["head"]), SCOPES)
+        if tag in BLOCKS:
+            # Nothing inside a hidden button or advert breaks the line around it.
+            if self.place() in (ARTICLE, OPEN) or tag in ("article", "main"):
+                self.end_line()
+            if tag in _IMPLIED_ENDS:
+                self.end_implied(*_IMPLIED_ENDS[tag])
+            self.end_implied(frozenset(["p"]), SCOPES | {"button"})
+        elif tag == "br" and self.place() in (ARTICLE, OPEN):
             self.pieces.append(" ")
         if tag in VOID:
             return
         place = self.place()
+        within = bool(self.stack) and self.stack[-1][2]
         values = dict(attrs)
         marks = f"{values.get('class') or ''} {values.get('id') or ''}"
         marked = bool(_MARKED.search(marks)) or (values.get("role") or "") in _ROLES
@@ -87,21 +143,49 @@ class _Lines(HTMLParser):
             pass  # an article's headline, whatever its class
         elif tag == "form" or (marked and tag not in FURNITURE and tag not in ("html", "body")):
             # Articles below furniture within an article are comments or teasers.
-            place = None if any(name == "article" and kind == ARTICLE for name, kind in self.stack) else WRAPPED
+            place = None if within else WRAPPED
         elif tag in FURNITURE:
             place = None
-        self.stack.append((tag, place))
+        self.stack.append((tag, place, within or (tag == "article" and place == ARTICLE)))
+        self.opened[tag] += 1
+
+    def end_implied(self, names: frozenset[str], scopes: frozenset[str]) -> None:
+        """End an element whose end tag is missing, and the line that it holds."""
+        before = len(self.stack)
+        self.end(names, scopes)
+        if len(self.stack) < before:
+            self.end_line()
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        # The slash in <div/> means nothing, except in drawings and formulas.
+        if tag in ("script", "style", "svg", "math") or self.opened["svg"] or self.opened["math"]:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS and self.place() in (ARTICLE, OPEN):
             self.end_line()
-        for depth in range(len(self.stack) - 1, -1, -1):
-            if self.stack[depth][0] == tag:
-                del self.stack[depth:]
-                break
+        if tag in ("html", "body"):
+            return  # what follows still belongs to the page
+        before = len(self.stack)
+        if tag in HEADINGS:
+            self.end(HEADINGS, SCOPES)
+        elif tag in ("table", "tr") or tag in _ROW_PARTS or tag in _CELLS:
+            self.end(frozenset([tag]), _TABLE_SCOPES)
+        elif tag == "li":
+            self.end(frozenset([tag]), SCOPES | {"ol", "ul"})
+        else:
+            self.end(frozenset([tag]), SCOPES, alone=tag == "form" or tag not in BLOCKS)
+        if tag in BLOCKS and len(self.stack) < before and self.place() in (ARTICLE, OPEN):
+            self.end_line()  # a hidden part without end tag ended with its block
 
     def handle_data(self, data: str) -> None:
-        if self.place() in (ARTICLE, OPEN):
+        if self.stack and self.stack[-1][0] == "head" and data.strip():
+            self.end(frozenset(["head"]), SCOPES)
+        place = self.place()
+        if place in (ARTICLE, OPEN):
+            if not self.pieces:
+                self.kind = place
             self.pieces.append(data)
 
 
@@ -114,25 +198,43 @@ def page_lines(html: str) -> list[tuple[str, str]]:
     return parser.lines
 
 
+def _common_lengths(lines: list[str], other: list[str]) -> list[int]:
+    """Length of the longest common subsequence of ``lines`` with every prefix of ``other``.
+
+    One bit per line of ``other`` is unset where the length grows, so a line of
+    ``lines`` is compared with all of them by one addition.
+    """
+    places: dict[str, int] = defaultdict(int)
+    for i, line in enumerate(other):
+        places[line] |= 1 << i
+    every = (1 << len(other)) - 1
+    same = every
+    for line in lines:
+        met = same & places.get(line, 0)
+        same = ((same + met) | (same - met)) & every
+    grows = reversed(f"{same:0{len(other)}b}") if other else ""
+    return list(accumulate((bit == "0" for bit in grows), initial=0))
+
+
 def unshared(lines: list[str], other: list[str]) -> list[bool]:
-    """For each line whether it is outside the longest common subsequence with ``other``."""
+    """For each line whether it is outside the longest common subsequence with ``other``.
+
+    The lines are halved until single ones are left, each half with the part of
+    ``other`` that it shares most with, so memory grows with the number of lines.
+    """
     common = set(lines) & set(other)
-    left = [i for i, line in enumerate(lines) if line in common]
-    right = [line for line in other if line in common]
-    longest = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left) - 1, -1, -1):
-        for j in range(len(right) - 1, -1, -1):
-            same = lines[left[i]] == right[j]
-            longest[i][j] = 1 + longest[i + 1][j + 1] if same else max(longest[i + 1][j], longest[i][j + 1])
-    alone, i, j = [True] * len(lines), 0, 0
-    while i < len(left) and j < len(right):
-        if lines[left[i]] == right[j]:
-            alone[left[i]] = False
-            i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
-            i += 1
-        else:
-            j += 1
+    alone = [True] * len(lines)
+    parts = [([i for i, line in enumerate(lines) if line in common], [line for line in other if line in common])]
+    while parts:
+        left, right = parts.pop()
+        if len(left) == 1:
+            alone[left[0]] = lines[left[0]] not in right
+        elif left and right:
+            half = len(left) // 2
+            first = _common_lengths([lines[i] for i in left[:half]], right)
+            second = _common_lengths([lines[i] for i in reversed(left[half:])], right[::-1])
+            cut = max(range(len(right) + 1), key=lambda k: first[k] + second[len(right) - k])
+            parts += [(left[:half], right[:cut]), (left[half:], right[cut:])]
     return alone
 
 
