@@ -9,8 +9,9 @@
    of slots are candidates.
 3. Candidates are verified on their full shingle sets.  Small buckets are
    checked pair by pair.  Buckets with many classes are joined to groups and
-   compared in square blocks, of which each task sees one; a block returns a
-   spanning forest of its links, never all pairs.
+   compared in blocks, of which each task sees one or two; a block returns a
+   spanning forest of its links, never all pairs.  Blocks meet each other only
+   for classes that are not yet joined to most of their group.
 4. Verified links are joined to components.
 
 With ``BANDS`` bands of ``ROWS`` slots a pair at similarity 0.8 is missed by
@@ -37,6 +38,8 @@ SLOTS = BANDS * ROWS
 PAIRED_CLASSES = 24
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 8 << 20
+# Texts of a large group that are compared with all others of it.
+LEADERS = 8
 # Shingles that draw hash values at the same time; bounds the working memory.
 DEALT_TOGETHER = 100_000
 
@@ -208,31 +211,52 @@ def link_block(ids: np.ndarray, hashes: np.ndarray, ends: np.ndarray, percent: i
     return links
 
 
+def _blocks() -> Column:
+    """How many blocks of bounded number and bytes the grouped texts fill."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
+
+
+def _elsewhere(rows: DataFrame) -> DataFrame:
+    """The rows once for every block of their group but their own."""
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
+    return rows.withColumn("block", F.explode(others))
+
+
 def _grouped_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the classes of each group, compared in square blocks.
+    """Links that join the classes of each group to the components which all its links would give.
 
     ``members`` has ``group``, the class as ``id`` and the ``row`` that stands for it.  A group is dealt into blocks of
-    bounded number and bytes of texts, and every pair of blocks is one task's work.
+    bounded number and bytes of texts.  Each block is compared within itself and with a few leaders, which meet all blocks
+    of their group and so join what is alike across them.  Pairs within one component need no more comparing: only
+    the classes outside their group's largest component meet the other blocks.
     """
-    named = texts.select(_row().alias("row"), "text")
-    sized = materialize(members.join(named, "row").select("group", "id", "text"), "grouped-texts")
-    blocks = materialize(
-        sized.groupBy("group").agg(
-            F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
-            .cast("int").alias("blocks")
-        ), "group-blocks",
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = sized.join(blocks, "group").withColumn("block", block)
-    squares = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "text"
-    )
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         hashes, ends = shingle_sets(frame["text"].tolist(), words)
         return pd.DataFrame(link_block(frame["id"].to_numpy(), hashes, ends, percent), columns=["a", "b"], dtype="int64")
 
-    return squares.groupBy("group", "low", "high").applyInPandas(link, "a long, b long")
+    named = texts.select(_row().alias("row"), "text")
+    sized = materialize(members.join(named, "row").select("group", "id", "text").dropDuplicates(["group", "id"]), "grouped-texts")
+    blocks = materialize(sized.groupBy("group").agg(_blocks().alias("blocks")), "group-blocks")
+    dealt = sized.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    several = dealt.filter("blocks > 1")
+    leaders = several.groupBy("group", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(LEADERS))).agg(F.min("id").alias("id")).select("group", "id")
+    met = dealt.unionByName(_elsewhere(several.join(leaders, ["group", "id"])).select(dealt.columns))
+    links = materialize(met.select("group", "block", "id", "text").groupBy("group", "block").applyInPandas(link, "a long, b long"), "block-links")
+
+    joined = connected_components(links).withColumnRenamed("node", "id")
+    placed = several.select("group", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = materialize(placed, "group-components")
+    largest = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    outside = placed.join(largest, "group").filter("component <> largest").select("group", "id")
+    apart = materialize(several.join(outside, ["group", "id"]), "classes-apart")
+    if apart.isEmpty():
+        return links
+    parts = materialize(apart.groupBy("group").agg(_blocks().alias("parts")), "apart-blocks")
+    visiting = _elsewhere(apart.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id", F.lit(2)), F.col("parts")).cast("int")))
+    visited = several.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    squares = visited.unionByName(visiting.select(visited.columns)).select("group", "part", "block", "id", "text")
+    return links.unionByName(squares.groupBy("group", "part", "block").applyInPandas(link, "a long, b long"))
 
 
 def _row() -> Column:
