@@ -24,6 +24,9 @@ BLOCK_BITS = 8
 BLOCKS = 1 << BLOCK_BITS
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+# Tasks that write a shard: at least so many, and more where each would get more words than this.
+LEAST_PARTS = 64
+PART_WORDS = 1 << 24
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -123,6 +126,10 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     sources = materialize(source_targets(sizes, weights, repeats), "source-targets")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     sources = sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+    # Every shard is written in parts, whose number follows the size of the mix.
+    all_words = F.sum("target").over(Window.partitionBy())
+    parts = F.greatest(F.lit(LEAST_PARTS), F.ceil(all_words / (PART_WORDS << shard_levels)))
+    sources = sources.withColumn("parts", parts.cast("bigint"))
     blocks = sizes.groupBy("source", "block").agg(F.sum("size").alias("words")).withColumnRenamed("source", "_source")
     before = Window.partitionBy("_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -142,15 +149,18 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     dealt = numbered.join(places, ["nr", "draw"]).groupBy("nr", "block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("copy", "shard"))), lambda c: c["shard"]).alias("shards")
     )
-    within = Window.partitionBy("source", "block").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sizes.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    limits = planned.select(F.col("source").alias("_source"), "nr", "block", "before", "rest")
-    same = placed["source"].eqNullSafe(limits["_source"]) & (placed["block"] == limits["block"])
-    # In the partial pass a document is in when most of it lies before the target.
+    # The partial pass takes whole blocks before the target and part of the one that the target falls into.
+    limits = planned.filter("before < rest and rest < before + words").select(F.col("source").alias("_source"), "nr", F.col("block").alias("_block"), "before", "rest")
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    within = Window.partitionBy("nr", "block").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.join(limits, same).withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    # There a document is in when most of it lies before the target.
     reached = F.col("before") + F.col("earlier") + F.col("size") / 2 < F.col("rest")
-    cuts = placed.join(limits, same).filter(reached).groupBy("nr", limits["block"]).agg(F.max("place").alias("cut"))
+    cuts = placed.filter(reached).groupBy("nr", "block").agg(F.max("place").alias("last"))
     plan = planned.join(dealt, ["nr", "block"], "left").join(cuts, ["nr", "block"], "left")
-    return materialize(plan.select("source", "block", "source_size", "target", "passes", "cut", "shards"), "mixing-plan")
+    cut = F.when(F.expr("before < rest and before + words <= rest"), F.lit((1 << 63) - 1)).otherwise(F.col("last"))
+    plan = plan.select("source", "block", "source_size", "target", "parts", "passes", cut.alias("cut"), "shards")
+    return materialize(plan, "mixing-plan")
 
 
 def _with_shards(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -183,8 +193,8 @@ def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFram
     """
     plan = mixing_plan(materialize(document_sizes(documents, seed), "document-sizes"), seed=seed, **options)
     rows = documents.select(F.struct(*documents.columns).alias("_row"), "source", "doc_id", *_position(seed))
-    drawn = _with_shards(rows, plan).select("_row", "doc_id", F.posexplode("shards").alias("_copy", "_shard"))
+    drawn = _with_shards(rows, plan).select("_row", "doc_id", "parts", F.posexplode("shards").alias("_copy", "_shard"))
     # Each shard is spread over several tasks by the copies' hashes.
     order = F.xxhash64(F.lit(seed), "doc_id", "_copy")
-    spread = drawn.withColumn("_order", order).repartition("_shard", F.pmod("_order", F.lit(64)))
+    spread = drawn.withColumn("_order", order).repartition("_shard", F.pmod("_order", "parts"))
     return spread.sortWithinPartitions("_shard", "_order").select("_row.*")
