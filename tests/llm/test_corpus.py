@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tidewatch.llm import byte_bpe, chat_format, mixing, neighbours, page_text, quality, queries, sharding, toxicity
+from tidewatch.llm import byte_bpe, chat_format, mixing, neighbours, page_text, quality, queries, sharding, texts, toxicity
 
 
 # Tokens
@@ -359,3 +359,11 @@ def test_odd_rows_get_scores(spark, module, score, label):
         found = score(table, known).collect()
         assert len(found) == 5 and all(0 <= r["score"] <= 1 for r in found)
     assert score(table.limit(0), labels).count() == 0
+
+
+def test_repeated_ids_and_huge_texts_bring_no_more_to_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(texts, "TEACHING_CHARACTERS", 50)
+    rows = spark.range(3000).selectExpr("1L as doc_id", "concat('copy ', id) as text").unionByName(
+        spark.createDataFrame([(2, "two"), (3, "x" * 51), (4, None)], "doc_id long, text string"))
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, 1)], "doc_id long, toxic int")
+    assert texts.labelled_sample(rows, labels, "doc_id", "text", "toxic", 10) == (["copy 0", "two", ""], [1, 0, 0])
