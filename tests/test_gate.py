@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import gate_reference
 from tidewatch.operators import gate, sequences
-from tidewatch.operators.zones import classify_points
+from tidewatch.operators.zones import calibration_mismatches, classify_points
 from tidewatch.plans import camera
 
 # Hand-traced zone sequences for one camera, ticks 1 to 5.  M is mouth, I is
@@ -164,3 +164,19 @@ def test_ship_records_are_logged_and_publish_failure_is_reported(spark, medium,
     assert list(lines[0]) == ["stream", "location", "timestamp", "event", "track_id", "zone_from", "zone_to",
                               "enter_total", "exit_total"]
     assert all(line["stream"] == "ships" and line["timestamp"].endswith("+00:00") for line in lines)
+
+
+def test_calibration_points_in_other_zones_are_reported(spark):
+    def square(left):
+        return [{"x": float(x), "y": float(y)} for x, y in [(left, 0), (left + 10, 0), (left + 10, 10), (left, 10)]]
+
+    zones = spark.createDataFrame([("A", 0, "mouth", square(0)), ("A", 1, "inner", square(20))],
+                                  "location string, priority int, zone string, vertices array<struct<x double, y double>>")
+    points = [("A", 5.0, 5.0, "mouth"), ("A", 5.0, 5.0, "inner"), ("A", 5.0, 5.0, "inner"), ("A", 25.0, 5.0, "inner"),
+              ("A", 25.0, 5.0, "Inner"), ("A", 25.0, 5.0, None)]
+    checkpoints = spark.createDataFrame(points, "location string, x double, y double, expected_zone string")
+    found = [tuple(r) for r in calibration_mismatches(checkpoints, zones).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("A", 5.0, 5.0, "inner", "mouth"), ("A", 5.0, 5.0, "inner", "mouth"),
+        ("A", 25.0, 5.0, "Inner", "inner"), ("A", 25.0, 5.0, None, "inner"),
+    ], key=str)

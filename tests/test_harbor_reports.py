@@ -119,3 +119,14 @@ def test_envelope_defaults(spark):
     now = F.lit(datetime(2026, 6, 1, 12, 0, 0)).cast("timestamp")
     got = sorted((r.stream, r.timestamp) for r in envelope_defaults(df, "weather", now).collect())
     assert got == [("ships", "2026-06-01T10:00:00+00:00"), ("weather", "2026-06-01T12:00:00+00:00")]
+
+
+def test_report_preview_is_in_order_of_time(spark, small, tmp_path, capsys):
+    written = H.run_batch_report(spark, small, str(tmp_path / "report"), show=True)
+    lines = [[cell.strip() for cell in line.strip("|").split("|")] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    headers = [spark.read.parquet(written[name]).columns for name in ("hourly_traffic", "occupancy", "ship_weather")]
+    first, second, _ = places = [lines.index(header) for header in headers]
+    assert places == sorted(places)
+    hours = [(r.hour is None, r.hour or "", r.location is None, r.location or "") for r in spark.read.parquet(written["hourly_traffic"]).collect()]
+    expected = [["NULL" if no_hour else str(hour), "NULL" if no_place else place] for no_hour, hour, no_place, place in sorted(hours)]
+    assert [row[:2] for row in lines[first + 1 : second]] == expected[:20]

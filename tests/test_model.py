@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.rules import FEATURES
 from tidewatch.functions.time import utc_hour
 from tidewatch.operators import model as tree
-from tidewatch.operators.suitability import hour_features, label_hours, stratified_split
+from tidewatch.operators.suitability import hour_features, label_hours, select_present, stratified_split
 from tidewatch.plans import harbor
 from tidewatch.plans import suitability as S
 
@@ -129,3 +129,17 @@ def test_report_writes_tables(spark, small, tmp_path):
     assert hourly.columns == S.HOURLY_SUITABILITY_COLUMNS
     assert hourly.count() == harbor.hourly_weather(spark, small).count()
     spark.read.parquet(out["departures"])  # written even when empty
+
+
+def test_explanation_names_the_deciding_feature(spark):
+    hours = _hours(spark, [(f"h{i}", "A", 0.2 if i % 2 else 2.0, 20.0, 0.0, 1, 20000.0, 3.0, "day", 5.0) for i in range(12)])
+    rows = tree.explain(tree.fit_tree(hours), spark).collect()
+    importances = {r.feature: r.importance for r in rows if r.section == "importance"}
+    assert importances == {name: float(name == "wave_height") for name in FEATURES}
+    rules = [r.text for r in rows if r.section == "rules"]
+    assert len(rules) == 1 and "If (feature" in rules[0] and "Predict: 1.0" in rules[0]
+
+
+def test_absent_columns_are_left_out(spark):
+    events = spark.createDataFrame([("A", "exit")], "location string, event string")
+    assert select_present(events, ["event", "wave_height", "location"]).collect() == [("exit", "A")]
