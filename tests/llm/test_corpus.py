@@ -350,6 +350,23 @@ def test_misspelt_insults_score_like_known_ones():
     assert scores[0] > 0.5 > max(scores[1:])
 
 
+def test_long_texts_score_the_same_in_slices():
+    chance = np.random.default_rng(5)
+    toxic, good = toxicity.ToxicityModel(chance.normal(size=toxicity.BUCKETS), -0.3), quality.train([], [])
+    good = quality.QualityModel(*[chance.normal(0, 0.5, p.shape) for p in good.parameters()], 0.1)
+    alphabet = list("abcdeABC12 .,!\n") + ["é", "漢", "  "]
+    for length in (1, 7, 150, 3000):
+        for text in ("".join(chance.choice(alphabet, length)), "x" * length, "?!" * length, "word " * length):
+            whole = np.log(toxic.scores([text]) / (1 - toxic.scores([text])))
+            assert [toxic.long_text_logit(text, size) for size in (1, 5, 64, 10_000)] == pytest.approx([whole[0]] * 4)
+            assert [good.long_text_score(text, size) for size in (1, 3, 100)] == pytest.approx([good.scores([text])[0]] * 3, rel=1e-4)
+
+
+def test_scores_do_not_depend_on_the_texts_beside():
+    model = quality.train(["Fine words here.", "BAD!! BAD!!"] * 9, [1, 0] * 9)
+    assert model.scores(["ab", "", "CD!", "ef"]) == pytest.approx([model.scores([t])[0] for t in ("ab", "", "CD!", "ef")], rel=1e-5)
+
+
 @pytest.mark.parametrize("module, score, label", [(toxicity, toxicity.score_toxicity, "toxic"), (quality, quality.score_quality, "quality")])
 def test_odd_rows_get_scores(spark, module, score, label):
     rows = [(1, None, "x"), (2, "", "x"), (3, "word " * 50_000, None), (3, "twice", None), (None, "no id", "y")]

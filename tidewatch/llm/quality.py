@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.texts import in_batches, labelled_sample
+from tidewatch.llm.texts import BATCH_CHARACTERS, in_batches, labelled_sample
 
 MAX_TRAINING_ROWS = 1000
 PASSAGE_BYTES = 400
@@ -65,14 +65,19 @@ def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     An empty text has one passage of zeros.
     """
-    coded = [t.encode("utf-8", "replace") for t in texts]
+    return _encode([t.encode("utf-8", "replace") for t in texts], b"  ")
+
+
+def _encode(coded: list[bytes], behind: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of texts that the two bytes ``behind`` follow."""
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
-    owner = np.repeat(np.arange(len(texts)), counts)
+    owner = np.repeat(np.arange(len(coded)), counts)
     first = np.cumsum(counts) - counts
-    kinds = _KINDS[np.frombuffer(b"".join(coded) + b"  ", dtype=np.uint8)]
+    kinds = _KINDS[np.frombuffer(behind.join(coded) + behind, dtype=np.uint8)]
     code = (kinds[:-2] * np.uint32(16381) + kinds[1:-1]) * np.uint32(16381) + kinds[2:]
     bucket = ((code * np.uint32(0x9E3779B1)) >> np.uint32(22)).astype(np.int64)
+    bucket = bucket[np.arange(lengths.sum()) + np.repeat(2 * np.arange(len(coded)), lengths)]
     start = np.cumsum(lengths) - lengths
     offset = np.arange(len(bucket)) - np.repeat(start, lengths)
     passage = np.repeat(first, lengths) + offset // PASSAGE_BYTES
@@ -95,22 +100,49 @@ class QualityModel:
     def parameters(self) -> list[np.ndarray]:
         return [self.encoder, self.gate_tanh, self.gate_sigmoid, self.attention, self.output]
 
-    def forward(self, passages: np.ndarray, owner: np.ndarray) -> dict[str, np.ndarray]:
-        """All intermediate values for passages whose texts are numbered ascending from 0."""
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
+    def attend(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Encoding, both gates and the attention logit of every passage."""
         hidden = np.tanh(passages @ self.encoder)
         left = np.tanh(hidden @ self.gate_tanh)
         right = 1 / (1 + np.exp(-(hidden @ self.gate_sigmoid)))
-        logits = (left * right) @ self.attention
+        return hidden, left, right, (left * right) @ self.attention
+
+    def forward(self, passages: np.ndarray, owner: np.ndarray) -> dict[str, np.ndarray]:
+        """All intermediate values for passages whose texts are numbered ascending from 0."""
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        hidden, left, right, logits = self.attend(passages)
         weight = np.exp(logits - np.maximum.reduceat(logits, first)[owner])
         weight /= np.add.reduceat(weight, first)[owner]
         pooled = np.add.reduceat(hidden * weight[:, None], first)
-        score = 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.bias, -30, 30)))
-        return {"hidden": hidden, "left": left, "right": right, "weight": weight, "pooled": pooled, "score": score}
+        return {"hidden": hidden, "left": left, "right": right, "weight": weight, "pooled": pooled, "score": self.rate(pooled)}
+
+    def rate(self, pooled: np.ndarray) -> np.ndarray:
+        """Scores of texts from the weighted means of their passages."""
+        return 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.bias, -30, 30)))
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of good quality per text."""
-        return self.forward(*encode_passages(texts))["score"] if texts else np.zeros(0)
+        if not texts:
+            return np.zeros(0)
+        long = [i for i, text in enumerate(texts) if len(text) > BATCH_CHARACTERS]
+        found = self.forward(*encode_passages(["" if len(text) > BATCH_CHARACTERS else text for text in texts] if long else texts))["score"]
+        for i in long:
+            found[i] = self.long_text_score(texts[i])
+        return found
+
+    def long_text_score(self, text: str, slice_passages: int = BATCH_CHARACTERS // PASSAGE_BYTES) -> float:
+        """The score of a text from slices of whole passages, whose attention is summed up."""
+        coded, step = text.encode("utf-8", "replace"), slice_passages * PASSAGE_BYTES
+        peak, weights, pooled = -np.inf, 0.0, np.zeros(HIDDEN)
+        for start in range(0, len(coded), step):
+            behind = coded[start + step : start + step + 2].ljust(2)
+            hidden, _, _, logits = self.attend(_encode([coded[start : start + step]], behind)[0])
+            highest = max(peak, float(logits.max()))
+            weight, earlier = np.exp(logits - highest), np.exp(peak - highest)
+            weights = weights * earlier + weight.sum(dtype=np.float64)
+            pooled = pooled * earlier + weight @ hidden
+            peak = highest
+        return float(self.rate(pooled / weights))
 
 
 def train(texts: list[str], labels: list[int], seed: int = 11) -> QualityModel:

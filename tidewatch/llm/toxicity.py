@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.texts import in_batches, labelled_sample
+from tidewatch.llm.texts import BATCH_CHARACTERS, in_batches, labelled_sample
 
 MAX_TRAINING_ROWS = 2000
 PASSAGE_WORDS = 4
@@ -72,8 +72,17 @@ def split_passages(texts: list[str]) -> Passages:
     word = np.repeat(np.arange(len(begins)), lengths)
     place = np.flatnonzero(inside)  # one n-gram of each size may start just before each byte of a word
     left = np.repeat(stops, lengths) - place  # bytes of the word from here on
-    grams, owners = [], []
-    mixed = np.zeros(len(marked) + max(GRAM_SIZES), dtype=np.uint32)[: len(marked)]
+    grams, at = _hash_grams(marked, place, left)
+    return Passages(grams, passage[word[at]], text[opens])
+
+
+def _hash_grams(marked: np.ndarray, place: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams that start at ``place`` and end at most one byte behind their word, and which place each has.
+
+    ``left`` counts the bytes of the word from the n-gram's second byte on.
+    """
+    grams, places = [], []
+    mixed = np.zeros(len(marked), dtype=np.uint32)
     for size in range(1, max(GRAM_SIZES) + 1):
         mixed = mixed[: len(marked) - size + 1] * np.uint32(0x01000193) + marked[size - 1 :]
         if size in GRAM_SIZES:
@@ -82,8 +91,8 @@ def split_passages(texts: list[str]) -> Passages:
             value = mixed[place[at]] * np.uint32(0x9E3779B1) + np.uint32(size)
             value ^= value >> np.uint32(15)
             grams.append((value * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BUCKET_BITS))
-            owners.append(passage[word[at]])
-    return Passages(np.concatenate(grams).astype(np.int64), np.concatenate(owners), text[opens])
+            places.append(at)
+    return np.concatenate(grams).astype(np.int64), np.concatenate(places)
 
 
 def _means(values: np.ndarray, parts: Passages) -> np.ndarray:
@@ -102,13 +111,48 @@ class ToxicityModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of being toxic per text; one without words has nothing toxic in it."""
         logits = np.full(len(texts), WORDLESS_LOGIT)
-        parts = split_passages(texts)
+        long = [i for i, text in enumerate(texts) if len(text) > BATCH_CHARACTERS]
+        for i in long:
+            logits[i] = self.long_text_logit(texts[i])
+        parts = split_passages(["" if len(text) > BATCH_CHARACTERS else text for text in texts] if long else texts)
         if len(parts.text):
             passage = self.bias + _means(self.weights[parts.grams], parts)
             first = np.flatnonzero(np.diff(parts.text, prepend=-1))
             logits[parts.text[first]] = np.maximum.reduceat(passage, first)
         return 1.0 / (1.0 + np.exp(-np.clip(logits, -30, 30)))
 
+    def long_text_logit(self, text: str, slice_bytes: int = BATCH_CHARACTERS) -> float:
+        """The logit of the most toxic passage, from slices of the text.
+
+        Slices may cut words and passages: each sees the bytes around it, and the
+        sums of a passage go on in the next slice.
+        """
+        beyond = max(GRAM_SIZES)
+        data = np.frombuffer(b"\n" + text.lower().encode("utf-8", "replace") + b"\n" * beyond, dtype=np.uint8)
+        words, total, count, top = 0, 0.0, 0, -np.inf
+        for start in range(1, len(data) - beyond, slice_bytes):
+            size = min(slice_bytes, len(data) - beyond - start)
+            around = data[start - 1 : start + size + beyond]
+            inside = _WORD_BYTE[around]
+            place = np.flatnonzero(inside[1 : size + 1])
+            if not len(place):
+                continue
+            word = words + np.cumsum(inside[1 : size + 1] & ~inside[:size])[place] - 1
+            left, going = np.ones(len(place), dtype=np.int64), np.ones(len(place), dtype=bool)
+            for ahead in range(2, beyond - 1):
+                going &= inside[place + ahead]
+                left += going
+            grams, at = _hash_grams(np.where(inside, around, 32).astype(np.uint32), place, left)
+            # The open passage comes first, with what earlier slices added to it.
+            current = max(words - 1, 0) // PASSAGE_WORDS
+            passage = word[at] // PASSAGE_WORDS - current
+            totals, counts = np.bincount(passage, self.weights[grams]), np.bincount(passage)
+            totals[0] += total
+            counts[0] += count
+            top = max(top, (totals[:-1] / np.maximum(counts[:-1], 1)).max(initial=-np.inf))
+            words, total, count = int(word[-1]) + 1, totals[-1], counts[-1]
+        return self.bias + max(top, total / count) if words else WORDLESS_LOGIT
+
 
 def train(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax jointly; classes weigh the same in total.
