@@ -51,6 +51,19 @@ def shingles(text, words):
     return {tuple(split[i : i + words]) for i in range(max(1, len(split) - words + 1))}
 
 
+def test_long_texts_have_the_same_shingles_in_slices(monkeypatch):
+    chance = random.Random(3)
+    texts = ["", " \n ", "one", "one two\t", "x" * 90, "a b c d " * 30, "a b c d e  \n"]
+    texts += [" ".join(chance.choice(["ab", "c", "dé", "E\n"]) for _ in range(n)) + " " * (n % 5) for n in range(40)]
+    for words in (1, 4, 5):
+        whole, ends = near_dedup.shingle_sets(texts, words)
+        for size in (1, 9, 50):
+            with monkeypatch.context() as patch:
+                patch.setattr(near_dedup, "SLICE_BYTES", size)
+                found, stops = near_dedup.shingle_sets(texts, words)
+            assert found.tolist() == whole.tolist() and stops.tolist() == ends.tolist()
+
+
 def components_by_hand(texts, words, percent=80):
     sets = {i: shingles(t, words) for i, t in texts.items()}
     parent = {i: i for i in texts}

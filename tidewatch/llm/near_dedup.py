@@ -20,6 +20,7 @@ all bands in about one of 10^5 cases, more similar pairs far less often.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +43,10 @@ BLOCK_BYTES = 8 << 20
 LEADERS = 8
 # Shingles that draw hash values at the same time; bounds the working memory.
 DEALT_TOGETHER = 100_000
+# Bytes of a text whose shingles are hashed at a time; a word is never cut.
+SLICE_BYTES = 4 << 20
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _BYTE_VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
@@ -54,6 +58,12 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is many times faster here than numpy's hash table."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the distinct shingles of all texts, and where each text's set ends.
 
@@ -61,7 +71,29 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     with fewer words than a shingle has one, its whole sequence; a text without
     words has none.
     """
-    split = [t.encode("utf-8", "replace").lower().split() for t in texts]
+    coded = [t.encode("utf-8", "replace").lower() for t in texts]
+    if all(len(c) <= SLICE_BYTES for c in coded):
+        return _hashed_sets([c.split() for c in coded], words)
+    sets = [_sliced_set(c, words) for c in coded]
+    return np.concatenate(sets), np.cumsum([len(s) for s in sets], dtype=np.int64)
+
+
+def _sliced_set(coded: bytes, words: int) -> np.ndarray:
+    """The set of one text from slices that share the words of the shingles between them."""
+    found, held, at = [], [], 0
+    while at < len(coded):
+        space = _SPACE.search(coded, at + SLICE_BYTES)
+        stop = space.start() if space else len(coded)
+        held += coded[at:stop].split()
+        at = stop
+        if len(held) >= words or (at == len(coded) and not found):
+            found.append(_hashed_sets([held], words)[0])
+            held = held[len(held) - words + 1 :]
+    return _distinct(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
+
+
+def _hashed_sets(split: list[list[bytes]], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of texts that are split into words."""
     data = np.frombuffer(b" ".join(b" ".join(w) for w in split if w) or b" ", dtype=np.uint8)
     counts = np.fromiter(map(len, split), np.int64, len(split))
     ends = np.append(np.flatnonzero(data == 32), len(data)) if counts.sum() else np.zeros(0, np.int64)
@@ -70,7 +102,7 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * powers, dtype=np.uint64)))
     inverse = np.full(len(data), _INVERSE, dtype=np.uint64).cumprod()
     shingles = np.where(counts >= words, counts - words + 1, np.minimum(counts, 1))
-    owner = np.repeat(np.arange(len(texts)), shingles)
+    owner = np.repeat(np.arange(len(split)), shingles)
     first_word, first_shingle = np.cumsum(counts) - counts, np.cumsum(shingles) - shingles
     word = np.arange(len(owner)) - first_shingle[owner] + first_word[owner]
     last = word + np.minimum(words, counts[owner]) - 1
@@ -78,7 +110,7 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = _mixed((sums[ends[last]] - sums[starts[word]]) * inverse[starts[word]])
     else:
         hashes = np.zeros(0, dtype=np.uint64)
-    sets = [np.unique(hashes[a : a + n]) for a, n in zip(first_shingle, shingles)]
+    sets = [_distinct(hashes[a : a + n]) for a, n in zip(first_shingle, shingles)]
     return (np.concatenate(sets) if sets else hashes), np.cumsum([len(s) for s in sets], dtype=np.int64)
 
 
@@ -169,7 +201,7 @@ def _paired_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
             kept = []
             for a, b, left, right in zip(frame["a"], frame["b"], frame["text_a"], frame["text_b"]):
                 hashes, ends = shingle_sets([left, right], words)
-                common = len(hashes) - len(np.unique(hashes))
+                common = len(hashes) - len(_distinct(hashes))
                 if 100 * common >= percent * (len(hashes) - common):
                     kept.append((a, b))
             yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
