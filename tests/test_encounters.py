@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import encounters, gate
 from tidewatch.operators.frames import with_clips
+from tidewatch.session import materialize
 
 NOON = datetime(2026, 6, 1, 12)
 
@@ -75,3 +76,20 @@ def test_bridging_a_short_break_corrects_the_count(spark):
     assert counts(3) == {1: (1, 0), 2: (1, 1), 3: (0, 0)}
     events = gate.segment_events(gate.bridged_segments(clipped, 3), frames)
     assert sorted((r["track_id"], r["event"], r["tick"]) for r in events.collect()) == [(1, "enter", 5), (2, "enter", 2), (2, "exit", 4)]
+
+
+def test_points_and_frames_never_pass_through_the_driver(spark):
+    points = spark.createDataFrame([("A", t, b, 10.0 * b, 5.0, "inner") for t in range(9) for b in (1, 2)],
+                                   "location string, tick long, track_id int, foot_x double, foot_y double, zone string")
+    # Written tables: Spark goes by the size of their files.
+    found = encounters.close_encounters(materialize(points, "points"), materialize(_frames(spark, range(9)), "frames"))
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_across_cell_edges_are_found(spark):
+    # Cells are 80 wide: these boats are exactly 20 apart on both sides of an edge, also below zero.
+    places = [(1, 70.0, 0.0), (2, 90.0, 0.0), (3, -10.0, 300.0), (4, 10.0, 300.0), (5, 200.0, 79.0), (6, 200.0, 99.5)]
+    points = spark.createDataFrame([("A", 1, b, x, y, "inner") for b, x, y in places],
+                                   "location string, tick long, track_id int, foot_x double, foot_y double, zone string")
+    assert {(r["boat_a"], r["boat_b"], r["distance"]) for r in encounters.close_pairs(points, 20.0).collect()} == {(1, 2, 20.0), (3, 4, 20.0)}
