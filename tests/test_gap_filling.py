@@ -54,3 +54,11 @@ def test_withheld_hours_beat_the_last_known_value(spark):
             errors.append((r["temperature_2m"] - truth[r["location"], h]) ** 2)
             last.append((truth[r["location"], before] - truth[r["location"], h]) ** 2)
     assert len(errors) > 200 and np.mean(errors) < 0.8 * np.mean(last)
+
+
+def test_tables_by_hour_never_pass_through_the_driver(spark):
+    rows = [(START + timedelta(hours=h), "A", 1.0, 5.0, 6.0, 20.0) for h in range(0, 9, 2)]
+    filled = fill_gaps(_asked(spark, [(h, "A") for h in range(9)]), spark.createDataFrame(rows, SCHEMA))
+    assert filled.count() == 9
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "h#" in line]

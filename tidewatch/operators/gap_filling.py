@@ -4,6 +4,9 @@ An estimate starts from the harbor's mean and what the other harbors measure abo
 or below theirs in that hour, as far as the harbors' weather goes together at all.
 How far the harbor itself was off that before and after the gap is then added, the
 nearer observation counting more and both fading with time.
+
+Tables by hour are merged, never broadcast: they compress so well that Spark would take
+them for small and send them to its driver.  Those by harbor or measure are small.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def fill_gaps(wanted: DataFrame, weather: DataFrame) -> DataFrame:
     off = known.join(means, on=["location", "measure"]).withColumn("off", F.col("value") - F.col("mean"))
     hourly = materialize(off.groupBy("measure", "h").agg(F.sum("off").alias("sum"), F.count(F.lit(1)).alias("n")), "hourly-weather")
     elsewhere = F.when(F.col("n") > 1, (F.col("sum") - F.col("off")) / (F.col("n") - 1))
-    off = materialize(off.join(hourly, on=["measure", "h"]).select("location", "measure", "h", "off", elsewhere.alias("elsewhere")), "weather-offsets")
+    off = materialize(off.join(hourly.hint("merge"), on=["measure", "h"]).select("location", "measure", "h", "off", elsewhere.alias("elsewhere")), "weather-offsets")
     # 1 where all harbors share their weather, 0 where it has nothing in common.
     shared = F.least(F.greatest(F.coalesce(F.regr_slope("off", "elsewhere"), F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
     common = materialize(overall.join(off.groupBy("measure").agg(shared.alias("shared")), on="measure"), "common-weather")
@@ -58,7 +61,7 @@ def fill_gaps(wanted: DataFrame, weather: DataFrame) -> DataFrame:
         "location", "measure", "h", F.struct("h", (F.col("off") - F.col("shared") * F.coalesce("elsewhere", F.lit(0.0))).alias("off")).alias("known"))
     keys = ["location", "measure", "h"]
     asked = _by_measure(wanted.select("hour", "location", *[F.lit(None).cast("double").alias(m) for m in ESTIMATED])).drop("value")
-    missing = asked.join(known, on=keys, how="left_anti")
+    missing = asked.join(known.hint("merge"), on=keys, how="left_anti")
     around = _nearest(_nearest(missing.withColumn("missing", F.lit(True)).unionByName(left, allowMissingColumns=True), 1), -1).where("missing")
 
     def weight(side: str) -> Column:
@@ -67,10 +70,11 @@ def fill_gaps(wanted: DataFrame, weather: DataFrame) -> DataFrame:
     fading = sum((weight(s) * F.coalesce(f"{s}.off", F.lit(0.0)) for s in ("before", "after")), F.lit(0.0)) / (
         weight("before") + weight("after") + FADED)
     level = F.coalesce("mean", "overall") + F.col("shared") * F.coalesce(F.col("sum") / F.col("n"), F.lit(0.0)) + fading
-    placed = around.join(common, on="measure").join(means, on=["location", "measure"], how="left").join(hourly, on=["measure", "h"], how="left")
+    placed = around.join(common, on="measure").join(means, on=["location", "measure"], how="left").join(
+        hourly.hint("merge"), on=["measure", "h"], how="left")
     estimate = F.when(F.col("measure") == "temperature_2m", level).otherwise(F.greatest(level, F.lit(0.0)))
     values = placed.select(*keys, estimate.alias("value"), F.lit(True).alias("filled")).unionByName(
-        known.join(asked, on=keys, how="left_semi").withColumn("filled", F.lit(False)))
+        known.join(asked.hint("merge"), on=keys, how="left_semi").withColumn("filled", F.lit(False)))
 
     wide = values.groupBy("location", "h").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in ESTIMATED],
@@ -78,5 +82,5 @@ def fill_gaps(wanted: DataFrame, weather: DataFrame) -> DataFrame:
     hour = F.call_function("div", F.unix_micros("hour"), F.lit(MICROS_PER_HOUR))
     names = F.array(*[F.lit(m) for m in ESTIMATED])
     observed = F.coalesce("_observed", F.array().cast("array<string>"))
-    return wanted.select("hour", "location", hour.alias("h")).join(wide, on=["location", "h"], how="left").select(
+    return wanted.select("hour", "location", hour.alias("h")).join(wide.hint("merge"), on=["location", "h"], how="left").select(
         "hour", "location", *ESTIMATED, F.array_except(names, observed).alias("estimated"))
