@@ -58,6 +58,10 @@ def test_a_failing_frame_has_no_boxes(spark):
     errors = {r.tick: r.error for r in failed_frames(found).collect()}
     assert errors.keys() == {1, 2} and "overexposed" in errors[1]
 
+    # The same pixels, fetched by a reader in the task instead of a column.
+    fetched = detect_frames(frames.drop("data"), BrightTile, read_pixels=lambda frame: pixels[frame.tick])
+    assert sorted(map(str, fetched.collect())) == sorted(map(str, found.collect()))
+
 
 def _frames(spark, ticks, resets=(1,)):
     return spark.createDataFrame([("A", t, t in resets) for t in ticks], "location string, tick long, reset boolean")
