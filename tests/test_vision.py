@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidewatch.operators.detection import boxes_only, detect_frames, failed_frames
 from tidewatch.operators.tracking import TrackerSettings, track_boats
 from tidewatch.operators.vision import merge_tile_detections
+from tidewatch.plans.camera import frames_to_events
 
 DET = "location string, tick long, tile_x int, tile_y int, x1 double, y1 double, x2 double, y2 double, " \
       "score double, class_id int, label string"
@@ -156,6 +159,20 @@ def test_a_late_reset_renumbers_what_follows(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{paths.tracks}/batch_id=2").select("turn").distinct().count() == 2  # up to the span with the reset
 
 
+def test_spans_with_resets_are_tracked_side_by_side(spark, tmp_path, monkeypatch):
+    from tidewatch.operators.tracking import TrackerSettings
+    from tidewatch.streaming import spans, tracker
+
+    monkeypatch.setattr(spans, "TICKS_PER_SPAN", 8)
+    paths, resets = tracker.TrackerPaths(str(tmp_path)), (1, 10, 18, 26, 34)
+    rows = [("A", t, "frame", t in resets, *[None] * 5) for t in range(1, 40)]
+    rows += [("A", t, "box", None, x, 0.0, x + 40.0, 30.0, 0.9) for t in range(1, 40) for x in (0.0, 200.0)]
+    tracker._track_batch(spark.createDataFrame(rows, tracker.ITEM_SCHEMA), 0, paths, TrackerSettings())
+    found = {(r["tick"], r["x1"]): r["track_id"] for r in tracker.tracks(spark, paths).collect()}
+    assert found == {(t, x): 1 if x == 0 else 2 for t in range(1, 40) for x in (0.0, 200.0)}
+    assert spark.read.parquet(f"{paths.tracks}/batch_id=0").select("turn").distinct().count() == 2
+
+
 def test_a_long_burst_is_tracked_in_blocks_with_the_same_ids(spark, monkeypatch):
     from tidewatch.operators import tracking
 
@@ -170,3 +187,24 @@ def test_a_long_burst_is_tracked_in_blocks_with_the_same_ids(spark, monkeypatch)
     assert sorted((tuple(r) for r in track_boats(dets, _frames(spark, range(1, 45))).collect()), key=repr) == whole
     assert {r.track_id for r in track_boats(dets, _frames(spark, range(1, 45))).collect()} == {None, 1, 2}
     assert seen[0].select("turn").distinct().count() == 4
+
+
+def test_pixels_fetched_by_a_reader_become_ship_events(spark):
+    class BrightBox:
+        def predict(self, tile):
+            rows, cols = tile[:, :, 0].nonzero()
+            return [(cols.min(), rows.min(), cols.max() + 1, rows.max() + 1, 0.9, 8, "boat")] if len(cols) else []
+
+    def read(frame):  # made-up pixels: a boat that moves 4 pixels a frame to the right
+        pixels = np.zeros((20, 60, 3), dtype=np.uint8)
+        pixels[5:15, 4 * frame.tick:4 * frame.tick + 10] = 255
+        return pixels.reshape(-1)
+
+    noon = datetime(2026, 6, 1, 12)
+    frames = spark.createDataFrame([("A", t, noon + timedelta(seconds=t), t == 1, 60, 20, 3600) for t in range(1, 12)],
+                                   "location string, tick long, ts timestamp, reset boolean, width int, height int, data_len long")
+    zones = spark.createDataFrame(
+        [("A", i, zone, [(x, 0.0), (x + 30, 0.0), (x + 30, 20.0), (x, 20.0)]) for i, (zone, x) in enumerate([("mouth", 0.0), ("inner", 30.0)])],
+        "location string, priority int, zone string, vertices array<struct<x double, y double>>")
+    events = frames_to_events(frames, zones, BrightBox, frame_index=frames, read_pixels=read).collect()
+    assert [(e.event, e.track_id, e.enter_total, e.timestamp[:19]) for e in events] == [("enter", 1, 1, "2026-06-01T12:00:07")]

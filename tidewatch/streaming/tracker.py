@@ -4,7 +4,9 @@ Frames (with their ``reset`` flag) and detector boxes are unioned into one item
 stream and stored by span of ticks, together with every camera's tracker as it
 was at the end of each span.  A micro-batch tracks the spans that it touched once
 more, each from the tracker that the span before left, so frames, boxes and resets
-count however late they land.  Where that leaves another tracker than before, the
+count however late they land.  The tracker after a reset doesn't depend on what came
+before, so all spans with a reset are tracked side by side first, and then those that
+needed their trackers; only spans without resets wait for one another.  Where that leaves another tracker than before, the
 next span is tracked again too; it stops at the latest at the end of the span that
 holds the next reset.  All cameras are tracked side by side, and a task never holds
 more than one span of one camera.
@@ -49,7 +51,7 @@ class TrackerPaths:
 
 def _saved_trackers(spark: SparkSession, paths: TrackerPaths, numbers: list[int], upto: int) -> DataFrame:
     """Each camera's tracker at the end of the given spans, as micro-batches up to ``upto`` left it."""
-    saved = spans.read_spans(spark, paths.trackers, TRACKER_SCHEMA, numbers).where(F.col("batch_id") <= upto)
+    saved = spans.read_spans(spark, paths.trackers, f"{TRACKER_SCHEMA}, turn int", numbers).where(F.col("batch_id") <= upto)
     return saved.groupBy("location", "span").agg(F.max_by("state", "batch_id").alias("state"))
 
 
@@ -82,7 +84,11 @@ def _track_spans(now: DataFrame, batch_id: int, turn: int, paths: TrackerPaths,
     old = _saved_trackers(spark, paths, numbers, batch_id - 1).withColumnRenamed("state", "old_state")
     changed = after.join(old, on=keys, how="left").where(~F.col("state").eqNullSafe(F.col("old_state")))
     changed = materialize(changed.select("location", (F.col("span") + 1).alias("span")), "tracker-changed")
-    spans.add_rows(after.select("location", (F.col("span") * spans.TICKS_PER_SPAN).alias("tick"), "state"), batch_id, paths.trackers)
+    # Cameras come to the same span in different turns, so each turn has a folder of its own there.
+    numbered = after.select("location", (F.col("span") * spans.TICKS_PER_SPAN).alias("tick"), "state", "span",
+                            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(turn).alias("turn"))
+    numbered.repartition("span").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "span", "batch_id", "turn").parquet(paths.trackers)
     return changed
 
 
@@ -90,11 +96,20 @@ def _track_batch(batch: DataFrame, batch_id: int, paths: TrackerPaths, settings:
     """Track what a micro-batch touches; a replay writes the same folders again."""
     spark = batch.sparkSession
     spans.add_rows(batch, batch_id, paths.items)
-    waiting = materialize(batch.select("location", spans.span_of(F.col("tick")).alias("span")).distinct(), "tracker-spans")
+    keys = ["location", "span"]
+    touched = batch.groupBy("location", spans.span_of(F.col("tick")).alias("span")).agg(F.bool_or("reset").alias("resets"))
+    touched = materialize(touched, "tracker-touched")
+    waiting, resets = touched.select(*keys), touched.where("resets").select(*keys)
+    after_resets = resets.withColumn("span", F.col("span") + 1)
     turn = 0
     while not waiting.isEmpty():
-        now = materialize(waiting.groupBy("location").agg(F.min("span").alias("span")), "tracker-now")
+        # First the spans with a reset, then those after them, whose tracker to begin with is final by then.
+        ready = waiting.join(after_resets if turn else resets, on=keys, how="left_semi")
+        first = waiting.groupBy("location").agg(F.min("span").alias("span"))
+        now = materialize(first.unionByName(ready).distinct(), "tracker-now")
         following = _track_spans(now, batch_id, turn, paths, settings)
+        if turn:
+            following = following.join(after_resets, on=keys, how="left_anti")
         landed = [row["span"] for row in following.select("span").distinct().collect()]
         landed = [n for n in landed if path_exists(spark, os.path.join(paths.items, f"span={n}"))]
         following = following.where(F.col("span").isin(landed))
@@ -135,6 +150,7 @@ def tracks(spark: SparkSession, paths: TrackerPaths) -> DataFrame:
     """The newest tracks of every camera and span; boxes whose frame hasn't landed have no track id."""
     if not has_data(spark, paths.tracks):
         return spark.createDataFrame([], TRACK_SCHEMA)
-    rows = spark.read.schema(f"{SPAN_SCHEMA}, batch_id long").parquet(paths.tracks)
-    newest = rows.where("state is not null").groupBy("location", "span").agg(F.max("batch_id").alias("batch_id"))
-    return rows.where("state is null").join(newest, on=["location", "span", "batch_id"], how="left_semi").select(*TRACK_COLUMNS)
+    rows = spark.read.schema(f"{SPAN_SCHEMA}, batch_id long, turn int").parquet(paths.tracks)
+    newest = rows.where("state is not null").groupBy("location", "span").agg(F.max(F.struct("batch_id", "turn")).alias("last"))
+    newest = newest.select("location", "span", "last.*")
+    return rows.where("state is null").join(newest, on=["location", "span", "batch_id", "turn"], how="left_semi").select(*TRACK_COLUMNS)
